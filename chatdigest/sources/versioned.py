@@ -1,0 +1,46 @@
+"""Tables kept as numbered versions in one folder, for idempotent upserts.
+
+Each merge writes the complete new state as the next version, ``v=00000001``,
+``v=00000002`` and so on; readers take the highest version.  A write that
+fails midway leaves the previous version intact, and nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_versions(spark: SparkSession, path: str) -> list[int]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(int(name[2:]))
+    return sorted(found)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    versions = list_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path.rstrip('/')}/v={versions[-1]:08d}")
+
+
+def commit(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version and return it read back."""
+    spark = df.sparkSession
+    versions = list_versions(spark, path)
+    nxt = (versions[-1] + 1) if versions else 1
+    target = f"{path.rstrip('/')}/v={nxt:08d}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

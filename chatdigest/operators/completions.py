@@ -59,9 +59,15 @@ def token_usage_by_day(responses: DataFrame) -> DataFrame:
 
 
 def summary_success_by_channel(usage: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per channel: stored requests that got a summary, a fallback or no call."""
+    """Per channel: stored requests that got a summary, a fallback or no call.
+
+    A request's channel is that of its earliest-ingested document, preferring
+    a copy with a channel when copies were ingested at the same instant.
+    """
     requests = (usage.filter(F.col("request_id").isNotNull())
-                .groupBy("request_id").agg(F.min(F.struct("ingested_at", "channel")).alias("first"))
+                .groupBy("request_id")
+                .agg(F.min(F.struct("ingested_at", F.col("channel").isNull().alias("no_channel"),
+                                    "channel")).alias("first"))
                 .select("request_id", F.col("first.channel").alias("channel"))
                 .filter(F.col("channel").isNotNull()))
     outcomes = completion_outcomes(responses).select("request_id", "status")

@@ -236,13 +236,24 @@ def reingested_requests(usage: DataFrame) -> DataFrame:
 
 def dedupe_usage(usage: DataFrame) -> DataFrame:
     """One document per request_id: the earliest ingested, plus the copy count."""
-    first = F.min(F.struct("ingested_at", "channel", "author", "ingest_date", "raw")).alias("first")
     return (usage.filter(F.col("request_id").isNotNull())
-            .groupBy("request_id").agg(first, F.count(F.lit(1)).alias("copies"))
+            .groupBy("request_id").agg(earliest_document().alias("first"), F.count(F.lit(1)).alias("copies"))
             .select("request_id", "first.channel", "first.author", "first.ingested_at",
                     "first.ingest_date", "first.raw", "copies"))
 
 
+def earliest_document():
+    """Aggregate picking a request's earliest-ingested document.
+
+    Copies ingested at the same instant share their raw line; among them the
+    one with a channel, then with an author, is preferred, so the choice is
+    deterministic and never loses a known field to a null.
+    """
+    return F.min(F.struct(
+        "ingested_at", F.col("channel").isNull().alias("no_channel"), "channel",
+        F.col("author").isNull().alias("no_author"), "author", "ingest_date", "raw"))
+
+
 def top_chat_participants(usage: DataFrame, k: int = 10) -> DataFrame:
     """The k authors with the most messages inside requests' chats."""
     counts = (usage.select(F.explode("chat").alias("m"))

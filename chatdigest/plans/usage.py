@@ -126,8 +126,8 @@ class CleanUsageStore:
         current = self.current()
         if current is not None:
             both = current.unionByName(fresh)
-            first = F.min(F.struct("ingested_at", "channel", "author", "ingest_date", "raw")).alias("first")
-            fresh = (both.groupBy("request_id").agg(first, F.sum("copies").alias("copies"))
+            fresh = (both.groupBy("request_id")
+                     .agg(us.earliest_document().alias("first"), F.sum("copies").alias("copies"))
                      .select("request_id", "first.channel", "first.author", "first.ingested_at",
                              "first.ingest_date", "first.raw", "copies"))
         result = versioned.commit(fresh, f"{self.path}/docs")

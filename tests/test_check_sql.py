@@ -1,10 +1,13 @@
 """Every job that ships a DuckDB statement returns exactly its rows."""
 
+import os
+
 import pytest
 
 from chatdigest import plans
 from chatdigest.plans import history, requests, service, usage
 
+from .conftest import data_dir
 from .rows import diff, duck_connection, duck_rows, spark_rows
 
 JOBS = {}
@@ -14,13 +17,15 @@ for module in (history, requests, usage, service):
             JOBS[name] = getattr(module, name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    return duck_connection(sf001)
+_DUCK = {}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_check_sql(spark, sf001, duck, name):
-    columns, actual = spark_rows(JOBS[name](spark, sf001))
-    expected = duck_rows(duck, plans.check_sql(name), columns)
+def test_matches_check_sql(spark, name, folder):
+    path = os.path.join(data_dir(), folder)
+    if path not in _DUCK:
+        _DUCK[path] = duck_connection(path)
+    columns, actual = spark_rows(JOBS[name](spark, path))
+    expected = duck_rows(_DUCK[path], plans.check_sql(name), columns)
     assert actual == expected, diff(expected, actual)

@@ -14,6 +14,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(folder: str, name: str) -> str:
+    """Path for streaming table ``name`` of a folder with Spark's file source.
+
+    The file source watches a folder or a glob, not a bare file, so a
+    single-file table is named by a glob that matches exactly that file.
+    """
+    return f"{folder.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one known table with its declared schema (never inferred)."""
     prepare(spark)

@@ -69,7 +69,7 @@ def message_line(message: Column) -> Column:
     )
 
 
-def message_lines(chat: Column) -> Column:
+def format_message_lines(chat: Column) -> Column:
     """Transcript lines of a chat array, in array order."""
     return F.transform(chat, lambda m: F.coalesce(
         message_line(m), F.lit(f"[{NULL_TEXT}]{NULL_TEXT}: {NULL_TEXT}")))
@@ -77,7 +77,7 @@ def message_lines(chat: Column) -> Column:
 
 def build_prompt(chat: Column) -> Column:
     """The model prompt: transcript lines joined by newlines, then the summary cue."""
-    return F.concat(F.array_join(message_lines(chat), "\n"), F.lit(SUMMARY_CUE))
+    return F.concat(F.array_join(format_message_lines(chat), "\n"), F.lit(SUMMARY_CUE))
 
 
 def words(content: Column) -> Column:

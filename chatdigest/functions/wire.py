@@ -59,7 +59,7 @@ def integer_text_sql(variant_sql: str, raw_sql: str, path: str) -> str:
             f"THEN get_json_object({raw_sql}, '{path}') END")
 
 
-def parse_request_text(df, text_col: str, prefix: str = "req_"):
+def parse_request_json(df, text_col: str, prefix: str = "req_"):
     """Add the parsed request fields of a JSON text column to ``df``.
 
     Adds ``{prefix}reason`` (null when the text is a usable request, else the
@@ -125,7 +125,7 @@ def decode_utf8(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def add_completion(df, body_col: str = "body"):
+def extract_completion(df, body_col: str = "body"):
     """Add ``text`` and ``finish_reason`` parsed from a completion body column."""
     b = f"`{body_col}`"
     arr = "cmp_arr"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import commands as cmd
 from ..functions.text import words
-from .history import find_commands, number_history, numbered_commands, unique_messages, validate_commands
+from .history import filter_commands, number_history, unique_messages, validate_count
 
 DAY_MICROS = 86_400_000_000
 
@@ -69,7 +69,7 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 86_400) -> DataF
 
 def command_rejections_by_reason(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:
     """Rejected commands per channel and reason (missing, not_digits, too_large)."""
-    return (validate_commands(find_commands(messages, command))
+    return (validate_count(filter_commands(messages, command))
             .filter(~F.col("valid"))
             .groupBy("channel", "reason").agg(F.count(F.lit(1)).alias("commands")))
 

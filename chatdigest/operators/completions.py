@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.wire import add_completion, add_token_usage
+from ..functions.wire import extract_completion, add_token_usage
 from .summarize import FALLBACK_TEXT
 
 
 def extract_completions(responses: DataFrame) -> DataFrame:
     """Rows whose body has a first choice with string text, that text stripped."""
-    return (add_completion(responses, "body").filter(F.col("text").isNotNull())
+    return (extract_completion(responses, "body").filter(F.col("text").isNotNull())
             .select("request_id", "attempt", "text", "finish_reason"))
 
 
 def completion_outcomes(responses: DataFrame, fallback: str = FALLBACK_TEXT) -> DataFrame:
     """One final summary per request: its last attempt's text, else the fallback."""
-    parsed = add_completion(responses.select("request_id", "attempt", "body"), "body")
+    parsed = extract_completion(responses.select("request_id", "attempt", "body"), "body")
     final = F.max(F.struct("attempt", "text")).alias("final")
     grouped = parsed.groupBy("request_id").agg(F.count(F.lit(1)).alias("attempts"), final)
     ok = F.col("final.text").isNotNull()
@@ -29,7 +29,7 @@ def completion_outcomes(responses: DataFrame, fallback: str = FALLBACK_TEXT) ->
 
 def response_retry_stats(responses: DataFrame) -> DataFrame:
     """Daily health of the completion service."""
-    parsed = add_completion(responses.select("request_id", "attempt", "status", "body", "received_at"), "body")
+    parsed = extract_completion(responses.select("request_id", "attempt", "status", "body", "received_at"), "body")
     day = F.to_date("received_at")
     daily = parsed.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),

@@ -43,7 +43,7 @@ def upsert_history(history: DataFrame | None, updates: DataFrame) -> DataFrame:
             .select("message_id", "row.channel", "row.author", "row.content", "row.ts", "row.fetched_at"))
 
 
-def find_commands(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:
+def filter_commands(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:
     """Summary commands with their raw argument (null when none follows).
 
     The cheap prefix test runs first and is pushed into the Parquet scan; only
@@ -55,7 +55,7 @@ def find_commands(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> Da
                     cmd.command_argument(F.col("content"), command).alias("argument")))
 
 
-def validate_commands(commands: DataFrame) -> DataFrame:
+def validate_count(commands: DataFrame) -> DataFrame:
     """Add valid, n (the requested count) and reason to commands."""
     arg = F.col("argument")
     return commands.select(
@@ -66,7 +66,7 @@ def validate_commands(commands: DataFrame) -> DataFrame:
     )
 
 
-def rejection_replies(validated: DataFrame, reject_text: str = REJECT_TEXT) -> DataFrame:
+def reject_invalid(validated: DataFrame, reject_text: str = REJECT_TEXT) -> DataFrame:
     """One reply per invalid command, asking its channel for a whole number."""
     return (validated.filter(~F.col("valid"))
             .select("channel", "message_id", F.lit(reject_text).alias("text")))
@@ -114,7 +114,7 @@ def numbered_commands(numbered: DataFrame, command: str = cmd.DEFAULT_COMMAND) -
     """Commands of a numbered history, validated, with their history position."""
     commands = (numbered.filter(cmd.is_command(F.col("content"), command))
                 .withColumn("argument", cmd.command_argument(F.col("content"), command)))
-    return validate_commands(commands).withColumn(
+    return validate_count(commands).withColumn(
         "request_id", F.concat(F.col("channel"), F.lit(":"), F.col("message_id").cast("string")))
 
 
@@ -177,4 +177,4 @@ def build_requests(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND):
              .select("request_id", "channel", "author", "n",
                      F.array().cast("array<struct<author:string,content:string,date:timestamp>>").alias("chat")))
     requests = nested.unionByName(empty)
-    return requests, rejection_replies(commands)
+    return requests, reject_invalid(commands)

@@ -56,6 +56,11 @@ def number_outbox(routed: DataFrame) -> DataFrame:
     return delivered.unionByName(others)
 
 
+def project_reply(summaries: DataFrame) -> DataFrame:
+    """Reply records from summaries: the channel becomes the key, the summary the value."""
+    return summaries.select(F.col("channel").alias("key"), F.col("summary").alias("value"))
+
+
 def dedupe_replies(records: DataFrame) -> DataFrame:
     """One row per distinct (key, value) bytes: the earliest record and the copy count."""
     first = F.min(F.struct("partition", "offset")).alias("first")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
-from ..functions.wire import decode_utf8, encode_request_json, parse_request_text
+from ..functions.wire import decode_utf8, encode_request_json, parse_request_json
 
 SCHEMA_VERSION = "1"
 DEFAULT_STREAM = ("logs", "chat.requests", "default")
@@ -24,7 +24,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     is an array of objects without null elements.  Unknown fields are ignored
     and a date that does not parse is kept as null.
     """
-    return parse_request_text(lines, line_col, prefix="line_").withColumnRenamed("line_reason", "reason")
+    return parse_request_json(lines, line_col, prefix="line_").withColumnRenamed("line_reason", "reason")
 
 
 def parse_request_lines(lines: DataFrame) -> DataFrame:
@@ -33,6 +33,11 @@ def parse_request_lines(lines: DataFrame) -> DataFrame:
             .select("source_path", "line_no", "channel", "author", "chat"))
 
 
+def project_request(parsed: DataFrame) -> DataFrame:
+    """The request fields of parsed records or lines: channel, author, chat."""
+    return parsed.select("channel", "author", "chat")
+
+
 def request_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot become requests, each with the first rule it fails."""
     return (parse_lines(lines).filter(F.col("reason").isNotNull())
@@ -54,7 +59,7 @@ def decode_request_records(records: DataFrame) -> DataFrame:
     """
     text = decode_utf8(F.col("value"))
     staged = records.withColumn("value_text", text)
-    parsed = parse_request_text(staged, "value_text", prefix="rec_")
+    parsed = parse_request_json(staged, "value_text", prefix="rec_")
     reason = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("empty"))
               .when(F.col("value_text").isNull(), F.lit("bad_utf8"))
               .otherwise(F.col("rec_reason")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import build_prompt, words
-from ..functions.wire import add_completion
+from ..functions.wire import extract_completion
 
 FALLBACK_TEXT = "Too many messages were requested, please try a smaller number."
 
@@ -188,29 +188,40 @@ def _call_model(backend: Backend) -> Callable[[Iterator[pd.DataFrame]], Iterator
 
 
 def summarize(prompts: DataFrame, key: str, backend: Backend, budget: int | None = None,
-              fallback: str = FALLBACK_TEXT, partitions: int | None = None) -> DataFrame:
-    """One model call per prompt, with the fallback text on failure.
-
-    ``prompts`` has a unique string ``key`` column and a ``prompt`` column.
-    Prompts longer than ``budget`` characters are not sent (status
-    ``too_long``).  Calls run in ``mapInPandas``, one client per task and
-    ``partitions`` tasks at a time, which bounds the load on the service.
-    Returns (key, prompt, summary, status, attempts, body, error) with status
-    ``ok``, ``too_long`` or ``backend_error``.  Model calls are paid side
-    effects: write the result out before using it twice.
+              partitions: int | None = None) -> DataFrame:
+    """One model call per prompt: (key, call_status, attempts, body, error).
+
+    ``prompts`` has a unique ``key`` column and a ``prompt`` column.  Prompts
+    longer than ``budget`` characters are not sent (call_status ``too_long``).
+    Calls run in ``mapInPandas`` with one client per task; ``partitions``
+    bounds how many tasks, and so how many clients, call the service at once.
+    Retryable failures are retried up to ``backend.max_attempts`` times.
+    Model calls are paid side effects: write the result out before using it
+    in more than one action.
     """
     ship_by_value()
     skip = (F.length("prompt") > F.lit(budget)) if budget is not None else F.lit(False)
     calls = prompts.select(F.col(key).cast("string").alias("call_key"), "prompt", skip.alias("skip"))
     if partitions:
         calls = calls.repartition(partitions, "call_key")
-    responses = add_completion(calls.mapInPandas(_call_model(backend), _RESPONSE_SCHEMA), "body")
+    return (calls.mapInPandas(_call_model(backend), _RESPONSE_SCHEMA)
+            .withColumnRenamed("call_key", key))
+
+
+def summarize_with_fallback(prompts: DataFrame, key: str, backend: Backend, budget: int | None = None,
+                            fallback: str = FALLBACK_TEXT, partitions: int | None = None) -> DataFrame:
+    """Model summaries with a fixed fallback text when a call does not succeed.
+
+    Returns the prompts with ``summary``, ``status`` (``ok``, ``too_long`` or
+    ``backend_error``), ``attempts``, ``body`` and ``error``.  A failure of one
+    request never affects another.
+    """
+    responses = extract_completion(summarize(prompts, key, backend, budget, partitions), "body")
     status = (F.when(F.col("call_status") == "too_long", F.lit("too_long"))
               .when(F.col("text").isNotNull(), F.lit("ok"))
               .otherwise(F.lit("backend_error")))
     out = responses.select(
-        F.col("call_key").alias(key), "attempts", "body", "error",
-        status.alias("status"),
+        key, "attempts", "body", "error", status.alias("status"),
         F.when(F.col("text").isNotNull(), F.col("text")).otherwise(F.lit(fallback)).alias("summary"))
     return prompts.join(out, key)
 
@@ -246,11 +257,11 @@ def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: i
     (key, rounds, status, summary); status is ``ok``, ``backend_error`` or
     ``too_long`` when ``max_rounds`` were not enough.
     """
-    from ..functions.text import SUMMARY_CUE, message_lines
+    from ..functions.text import SUMMARY_CUE, format_message_lines
 
     spark = requests.sparkSession
     piece = max(1, (budget - len(SUMMARY_CUE)) // 2)
-    lines = requests.select(F.col(key).alias("k"), F.posexplode(message_lines(F.col("chat"))).alias("idx", "text"))
+    lines = requests.select(F.col(key).alias("k"), F.posexplode(format_message_lines(F.col("chat"))).alias("idx", "text"))
     parts = F.greatest(F.ceil(F.length("text") / F.lit(piece)).cast("int"), F.lit(1))
     items = (lines.select("k", "idx", "text", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
              .select("k", (F.col("idx") * F.lit(1 << 20) + F.col("part")).cast("long").alias("idx"),
@@ -272,7 +283,7 @@ def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: i
         calls = chunks.join(counts, "k").withColumn(
             "call_key", F.concat_ws("#", "k", F.col("chunk").cast("string")))
         answered = materialize_to(
-            summarize(calls.select("call_key", "prompt"), "call_key", backend, fallback=fallback)
+            summarize_with_fallback(calls.select("call_key", "prompt"), "call_key", backend, fallback=fallback)
             .join(calls.select("call_key", "k", "chunk", "chunks"), "call_key"),
             f"{workdir}/round-{rnd}")
         done = (answered.filter(F.col("chunks") == 1)

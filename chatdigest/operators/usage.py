@@ -89,7 +89,7 @@ def top_channels(week: DataFrame, k: int = 5) -> DataFrame:
             .unionByName(rest))
 
 
-def top_requesters(week: DataFrame, k: int = 5) -> DataFrame:
+def top_authors(week: DataFrame, k: int = 5) -> DataFrame:
     """The k most frequent requesters; no Other row."""
     counts = (week.filter(F.col("author").isNotNull())
               .groupBy("author").agg(F.count(F.lit(1)).alias("requests")))

@@ -31,19 +31,19 @@ def message_history_upsert(spark: SparkSession, folder: str, history_path: str |
 
 def find_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Every summary command with its raw argument."""
-    return hist.find_commands(scan_messages(spark, folder))
+    return hist.filter_commands(scan_messages(spark, folder))
 
 
 def validate_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Every command with validity, requested count and rejection reason."""
-    return (hist.validate_commands(hist.find_commands(scan_messages(spark, folder)))
+    return (hist.validate_count(hist.filter_commands(scan_messages(spark, folder)))
             .select("message_id", "channel", "argument", "valid", "n", "reason"))
 
 
 def rejection_replies(spark: SparkSession, folder: str, reject_text: str = hist.REJECT_TEXT) -> DataFrame:
     """The reply to every invalid command, addressed to its channel."""
-    validated = hist.validate_commands(hist.find_commands(scan_messages(spark, folder)))
-    return hist.rejection_replies(validated, reject_text)
+    validated = hist.validate_count(hist.filter_commands(scan_messages(spark, folder)))
+    return hist.reject_invalid(validated, reject_text)
 
 
 def last_n_messages(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

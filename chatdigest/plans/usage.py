@@ -44,7 +44,7 @@ def top_channels(spark: SparkSession, folder: str, as_of=None, k: int = 5) -> Da
 
 
 def top_requesters(spark: SparkSession, folder: str, as_of=None, k: int = 5) -> DataFrame:
-    return us.top_requesters(_week(spark, folder, as_of), k)
+    return us.top_authors(_week(spark, folder, as_of), k)
 
 
 def weekly_usage_dashboard(spark: SparkSession, folder: str, as_of=None, k: int = 5) -> DataFrame:

@@ -96,12 +96,24 @@ def parse_request_json(df, text_col: str, prefix: str = "req_"):
         m["author"].alias("author"), m["content"].alias("content"),
         parse_log_timestamp(m["date"]).alias("date")))
     usable = reason.isNull()
-    return (staged
-            .withColumn(f"{prefix}reason", reason)
-            .withColumn("channel", F.when(usable, F.col(f"{prefix}channel")))
-            .withColumn("author", F.when(usable, F.col(f"{prefix}author")))
-            .withColumn("chat", F.when(usable, chat))
-            .drop(arr, v, f"{prefix}channel", f"{prefix}author", f"{prefix}raw_chat"))
+    parsed = F.struct(
+        reason.alias(f"{prefix}reason"),
+        F.when(usable, F.col(f"{prefix}channel")).alias("channel"),
+        F.when(usable, F.col(f"{prefix}author")).alias("author"),
+        F.when(usable, chat).alias("chat"))
+    keep = [c for c in df.columns if c not in ("channel", "author", "chat")]
+    return once_per_row(staged, keep, parsed)
+
+
+def once_per_row(df, keep: list[str], fields: Column):
+    """Select ``keep`` plus the fields of the struct ``fields``, computed once per row.
+
+    The fields come out of a generator (``inline`` of a one-element array).
+    Catalyst does not push filters on generated columns below the generator,
+    so a later filter such as ``reason IS NULL`` cannot be rewritten into a
+    copy of the whole parsing expression evaluated again at the scan.
+    """
+    return df.select(*keep, F.inline(F.array(fields)))
 
 
 def chat_with_text_dates(chat: Column) -> Column:
@@ -135,10 +147,9 @@ def extract_completion(df, body_col: str = "body"):
     raw_text = F.expr(f"CASE WHEN {json_kind(first_text)} = 'STRING' THEN variant_get({first_text}, '$', 'string') END")
     finish = F.expr(f"CASE WHEN {first_text} IS NOT NULL OR variant_get({v}, '$.choices[0]') IS NOT NULL "
                     f"THEN try_variant_get({v}, '$.choices[0].finish_reason', 'string') END")
-    return (staged
-            .withColumn("text", strip_python_space(raw_text))
-            .withColumn("finish_reason", F.when(raw_text.isNotNull(), finish))
-            .drop(arr, v))
+    fields = F.struct(strip_python_space(raw_text).alias("text"),
+                      F.when(raw_text.isNotNull(), finish).alias("finish_reason"))
+    return once_per_row(staged, [c for c in df.columns if c not in ("text", "finish_reason")], fields)
 
 
 def add_token_usage(df, body_col: str = "body"):
@@ -148,9 +159,9 @@ def add_token_usage(df, body_col: str = "body"):
     v = "tok_v"
     staged = _single_object(df, body_col, arr, v)
     usage_v = f"variant_get({v}, '$.usage')"
-    staged = staged.withColumn("has_usage", F.expr(f"coalesce({json_kind(usage_v)} LIKE 'OBJECT%', false)"))
+    cols = [F.expr(f"coalesce({json_kind(usage_v)} LIKE 'OBJECT%', false)").alias("has_usage")]
     for field in ("prompt_tokens", "completion_tokens", "total_tokens"):
         fv = f"variant_get({v}, '$.usage.{field}')"
-        staged = staged.withColumn(field, F.expr(
-            f"coalesce(try_cast({integer_text_sql(fv, b, '$.usage.' + field)} AS bigint), 0)"))
-    return staged.drop(arr, v)
+        cols.append(F.expr(f"coalesce(try_cast({integer_text_sql(fv, b, '$.usage.' + field)} AS bigint), 0)")
+                    .alias(field))
+    return once_per_row(staged, list(df.columns), F.struct(*cols))

@@ -40,31 +40,39 @@ DEFAULT_PARAMS = {
 
 
 def extractive_summaries(requests: DataFrame, keys: list[str], chat_col: str = "chat",
-                         picks: int = 2) -> DataFrame:
-    """(keys..., summary) for every row of ``requests`` (keys must be unique)."""
+                         picks: int = 2, keep: list[str] | None = None) -> DataFrame:
+    """(keys..., *keep, summary) for every row of ``requests`` (keys must be unique).
+
+    Shuffles: word occurrences by (request, word) for the weights, scores by
+    (request, message), the best ``picks`` per request (a group limit keeps at
+    most that many rows per request and task before the shuffle), and the
+    requests themselves for the final join, which takes the picked contents
+    from the request's own chat so message text is never shuffled on its own.
+    """
+    keep = keep or []
     msgs = (requests.select(*keys, F.posexplode(chat_col).alias("pos", "m"))
-            .select(*keys, "pos", F.col("m.content").alias("content"), F.col("m.date").alias("date")))
-    msg_words = msgs.select(*keys, "pos", F.explode(words(F.col("content"))).alias("word"))
-    weights = msg_words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("weight"))
-    scores = (msg_words.join(weights, [*keys, "word"])
-              .groupBy(*keys, "pos")
+            .select(*keys, "pos", F.col("m.date").alias("date"), F.col("m.content").alias("content")))
+    occurrences = msgs.select(*keys, "pos", "date", F.explode(words(F.col("content"))).alias("word"))
+    weighted = occurrences.withColumn(
+        "weight", F.count(F.lit(1)).over(Window.partitionBy(*keys, "word")))
+    scores = (weighted.groupBy(*keys, "pos", "date")
               .agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("n_words"))
               .withColumn("score", F.expr("(1000 * total) div n_words")))
     order = Window.partitionBy(*keys).orderBy(
         F.col("score").desc(), F.col("date").desc_nulls_last(), F.col("pos"))
-    best = (scores.join(msgs, [*keys, "pos"])
-            .withColumn("pick", F.row_number().over(order))
-            .filter(F.col("pick") <= picks))
-    # Joined in the reverse of the tie order (date desc nulls last, position
-    # asc): oldest first, null dates first, then the higher position first.
-    order_key = F.struct(
+    # Output order is the reverse of the tie order (date desc nulls last,
+    # position asc): oldest first, null dates first, then the higher position.
+    out_key = F.struct(
         F.coalesce(F.unix_micros("date"), F.lit(-(2 ** 63)).cast("long")).alias("d"),
-        (-F.col("pos")).alias("p"), F.col("content").alias("content"))
-    joined = (best.groupBy(*keys)
-              .agg(F.sort_array(F.collect_list(order_key)).alias("chosen"))
-              .select(*keys, F.array_join(F.transform("chosen", lambda x: x["content"]), "\n").alias("summary")))
-    return (requests.select(*keys).join(joined, keys, "left")
-            .select(*keys, F.coalesce("summary", F.lit("")).alias("summary")))
+        (-F.col("pos")).alias("p"), F.col("pos").alias("pos"))
+    winners = (scores.withColumn("pick", F.row_number().over(order))
+               .filter(F.col("pick") <= picks)
+               .groupBy(*keys).agg(F.sort_array(F.collect_list(out_key)).alias("winners")))
+    chat = F.col(chat_col)
+    summary = F.array_join(F.transform(
+        "winners", lambda w: F.element_at(chat, w["pos"] + 1)["content"]), "\n")
+    return (requests.select(*keys, *keep, chat_col).join(winners, keys, "left")
+            .select(*keys, *keep, F.coalesce(summary, F.lit("")).alias("summary")))
 
 
 # ---------------------------------------------------------------------------

@@ -112,7 +112,10 @@ def channel_digest(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
              .select("channel", F.transform("items", lambda x: F.struct(
                  x["author"].alias("author"), x["content"].alias("content"),
                  x["date"].alias("date"))).alias("chat")))
-    summaries = extractive_summaries(chats, ["channel"])
-    return (chats.join(summaries, "channel")
-            .select("channel", F.size("chat").alias("n_messages"),
-                    build_prompt(F.col("chat")).alias("prompt"), "summary"))
+    # One small row per channel: written once so the summary's two passes
+    # over it do not each recompute the history scan.
+    chats = materialize(chats, new_run_dir(spark, "channel-digest"))
+    chats = chats.select("channel", "chat", F.size("chat").alias("n_messages"),
+                         build_prompt(F.col("chat")).alias("prompt"))
+    return (extractive_summaries(chats, ["channel"], keep=["n_messages", "prompt"])
+            .select("channel", "n_messages", "prompt", "summary"))

@@ -30,10 +30,9 @@ def stream_summaries(records: DataFrame, out_dir: str, reply_transport: Transpor
         decoded = rq.decode_request_records(batch).persist()
         valid = decoded.filter(F.col("reason").isNull()).select("partition", "offset", "channel", "chat")
         if backend is None:
-            summaries = sm.extractive_summaries(valid, ["partition", "offset"])
-            replies = (valid.join(summaries, ["partition", "offset"])
-                       .select("partition", "offset", F.col("channel").alias("key"),
-                               F.col("summary").alias("value"), F.lit("ok").alias("status")))
+            summaries = sm.extractive_summaries(valid, ["partition", "offset"], keep=["channel"])
+            replies = summaries.select("partition", "offset", F.col("channel").alias("key"),
+                                       F.col("summary").alias("value"), F.lit("ok").alias("status"))
         else:
             keyed = valid.withColumn("call_key", F.concat_ws(":", F.col("partition").cast("string"),
                                                              F.col("offset").cast("string")))

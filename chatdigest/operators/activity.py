@@ -20,7 +20,7 @@ DAY_MICROS = 86_400_000_000
 def command_activity_by_channel(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:
     """Messages, commands, valid and rejected commands, and messages requested
     versus delivered (min(n, k) per valid command), per channel."""
-    numbered = number_history(unique_messages(messages))
+    numbered = number_history(messages)
     flagged = numbered.withColumn("is_cmd", cmd.is_command(F.col("content"), command))
     arg = cmd.command_argument(F.col("content"), command)
     n = F.when(F.col("is_cmd"), cmd.message_count(arg))
@@ -37,7 +37,7 @@ def command_activity_by_channel(messages: DataFrame, command: str = cmd.DEFAULT_
 
 def channel_daily_activity(messages: DataFrame) -> DataFrame:
     """Messages, distinct authors and first/last time per channel and UTC day."""
-    return (unique_messages(messages)
+    return (unique_messages(messages, ("channel", "author", "ts"))
             .groupBy("channel", F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.countDistinct("author").alias("authors"),
@@ -47,7 +47,7 @@ def channel_daily_activity(messages: DataFrame) -> DataFrame:
 
 def top_message_authors(messages: DataFrame, k: int = 5) -> DataFrame:
     """The k most active authors of every channel, ties by author (code points)."""
-    counts = unique_messages(messages).groupBy("channel", "author").agg(F.count(F.lit(1)).alias("messages"))
+    counts = unique_messages(messages, ("channel", "author")).groupBy("channel", "author").agg(F.count(F.lit(1)).alias("messages"))
     w = Window.partitionBy("channel").orderBy(F.col("messages").desc(), F.col("author"))
     return (counts.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
@@ -59,7 +59,7 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 86_400) -> DataF
     after creation, and the largest delay in whole seconds (rounded down)."""
     lag = F.unix_micros("fetched_at") - F.unix_micros("ts")
     lag_seconds = F.floor(lag / F.lit(1_000_000)).cast("long")
-    return (unique_messages(messages)
+    return (unique_messages(messages, ("ts", "fetched_at"))
             .select(F.to_date("ts").alias("day"), lag.alias("lag"), lag_seconds.alias("lag_s"))
             .groupBy("day").agg(
                 F.count(F.lit(1)).alias("messages"),
@@ -76,7 +76,7 @@ def command_rejections_by_reason(messages: DataFrame, command: str = cmd.DEFAULT
 
 def message_words(messages: DataFrame) -> DataFrame:
     """(channel, message_id, word) for every distinct word of every message."""
-    return (unique_messages(messages)
+    return (unique_messages(messages, ("channel", "content"))
             .select("channel", "message_id", F.explode(words(F.col("content"))).alias("word")))
 
 
@@ -97,7 +97,7 @@ def approx_channel_authors(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     de-duplication; the message count does.
     """
     authors = messages.groupBy("channel").agg(F.approx_count_distinct("author", rsd).alias("authors"))
-    counts = unique_messages(messages.select("message_id", "channel")).groupBy("channel").agg(
+    counts = unique_messages(messages, ("channel",)).groupBy("channel").agg(
         F.count(F.lit(1)).alias("messages"))
     return authors.join(counts, "channel").select("channel", "authors", "messages")
 
@@ -110,7 +110,7 @@ def approx_heavy_channels(messages: DataFrame, share: float = 0.01) -> DataFrame
     those counts, not a second scan.  The counts are exact, which is within
     any error the report allows.
     """
-    per_channel = (unique_messages(messages.select("message_id", "channel"))
+    per_channel = (unique_messages(messages, ("channel",))
                    .groupBy("channel").agg(F.count(F.lit(1)).alias("messages")))
     total = Window.partitionBy(F.lit(1))
     return (per_channel.withColumn("total", F.sum("messages").over(total))

@@ -20,14 +20,20 @@ REJECT_TEXT = "Please enter a whole number."
 HISTORY_BLOCK = 4096
 
 
-def unique_messages(messages: DataFrame) -> DataFrame:
-    """One row per message_id.
+MESSAGE_COLUMNS = ("message_id", "channel", "author", "content", "ts")
 
-    Copies of a message are identical, so any one represents it.  The shuffle
-    is on message_id, which spreads evenly even when one channel is hot, and
-    partial aggregation drops most copies before the shuffle.
+
+def unique_messages(messages: DataFrame, columns=MESSAGE_COLUMNS) -> DataFrame:
+    """One row per message_id, keeping ``columns``.
+
+    Rows that share a message_id are copies, so de-duplicating on the kept
+    columns is de-duplicating on message_id.  Distinct rows plan as a hash
+    aggregate: partial aggregation drops copies inside every task, and the
+    shuffle is hashed on whole rows, which spreads evenly even when one
+    channel is hot.
     """
-    return messages.dropDuplicates(["message_id"])
+    cols = list(dict.fromkeys(["message_id", *columns]))
+    return messages.select(*cols).distinct()
 
 
 def upsert_history(history: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -91,18 +97,21 @@ def last_n_messages(messages: DataFrame, n: int = 5) -> DataFrame:
 
 
 def number_history(messages: DataFrame) -> DataFrame:
-    """Add ``seq``: 1 for the oldest message of a channel, counting up in time.
+    """One row per message with ``seq``: 1 for the oldest message of its
+    channel, counting up in (ts, message_id) order.
 
     Numbering a whole channel in one sort would put a hot channel into one
     task.  Messages are numbered within (channel, UTC day) instead, and each
     day is shifted by the number of messages on the channel's earlier days.
-    Expects one row per message.
+    Those day counts come from a distinct count over three narrow columns, so
+    the second pass over the input reads no message text.
     """
-    days = messages.withColumn("day", F.to_date("ts"))
+    days = unique_messages(messages).withColumn("day", F.to_date("ts"))
     in_day = Window.partitionBy("channel", "day").orderBy("ts", "message_id")
     numbered = days.withColumn("in_day", F.row_number().over(in_day))
     earlier = Window.partitionBy("channel").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (days.groupBy("channel", "day").agg(F.count(F.lit(1)).alias("day_count"))
+    offsets = (messages.select("channel", F.to_date("ts").alias("day"), "message_id")
+               .groupBy("channel", "day").agg(F.countDistinct("message_id").alias("day_count"))
                .withColumn("before", F.coalesce(F.sum("day_count").over(earlier), F.lit(0)))
                .select("channel", "day", "before"))
     return (numbered.join(offsets, ["channel", "day"])
@@ -142,12 +151,16 @@ def request_pairs(numbered: DataFrame, commands: DataFrame, block: int = HISTORY
                     "message_id", "author", "content", "ts"))
 
 
-def attach_history(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:
+def attach_history(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND,
+                   numbered: DataFrame | None = None) -> DataFrame:
     """Every valid command paired with the messages its request holds.
 
     Position 1 is the command itself, counting up toward older messages.
+    ``numbered`` may pass an already computed ``number_history(messages)``;
+    it is read twice (commands and messages), so callers running at scale
+    should hand in a written copy.
     """
-    numbered = number_history(unique_messages(messages))
+    numbered = numbered if numbered is not None else number_history(messages)
     commands = numbered_commands(numbered, command)
     return request_pairs(numbered, commands).select("request_id", "position", "message_id")
 
@@ -163,14 +176,16 @@ def nest_requests(pairs: DataFrame) -> DataFrame:
                         x["date"].alias("date"))).alias("chat")))
 
 
-def build_requests(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND):
+def build_requests(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND,
+                   numbered: DataFrame | None = None):
     """Requests for every valid command, and replies for the invalid ones.
 
     Returns (requests, rejections).  A request holds the latest min(n, k)
     messages of its channel, newest first and starting at the command, where
     k counts the command and every older message; n = 0 gives an empty chat.
+    ``numbered`` is as in ``attach_history``.
     """
-    numbered = number_history(unique_messages(messages))
+    numbered = numbered if numbered is not None else number_history(messages)
     commands = numbered_commands(numbered, command)
     nested = nest_requests(request_pairs(numbered, commands))
     empty = (commands.filter(F.col("valid") & (F.col("n") == 0))

@@ -51,9 +51,16 @@ def last_n_messages(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return hist.last_n_messages(scan_messages(spark, folder), n)
 
 
+def numbered_history(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The de-duplicated history with per-channel sequence numbers, written
+    once under ``out`` because request assembly reads it twice."""
+    return materialize(hist.number_history(scan_messages(spark, folder)), f"{out}/numbered-history")
+
+
 def attach_history(spark: SparkSession, folder: str) -> DataFrame:
     """(request_id, position, message_id) for every valid command's request."""
-    return hist.attach_history(scan_messages(spark, folder))
+    numbered = numbered_history(spark, folder, new_run_dir(spark, "attach-history"))
+    return hist.attach_history(None, numbered=numbered)
 
 
 def command_activity_by_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +103,7 @@ def build_requests(spark: SparkSession, folder: str, out_dir: str | None = None)
     for invalid commands.  Returns the requests.
     """
     out = out_dir or new_run_dir(spark, "build-requests")
-    requests, rejections = hist.build_requests(scan_messages(spark, folder))
+    requests, rejections = hist.build_requests(None, numbered=numbered_history(spark, folder, out))
     saved = materialize(requests, f"{out}/requests")
     sinks.write_request_log(saved, f"{out}/request-log", "batch-00000001")
     rejections.write.mode("overwrite").parquet(f"{out}/rejection-replies")

@@ -69,7 +69,7 @@ def scan_request_log(spark: SparkSession, path: str, source_root: str | None = N
     prefix in ``source_path`` (for example the path the bots wrote to).
     """
     prepare(spark)
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     return lines_of_files(files, path, source_root)
 
 

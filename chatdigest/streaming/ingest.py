@@ -34,7 +34,7 @@ def line_stream(spark: SparkSession, path: str, kind: str = "files", source_root
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if kind == "table":
         return reader.schema(schemas.REQUEST_LINES).parquet(path)
-    files = reader.option("wholetext", "true").text(path)
+    files = reader.text(path, wholetext=True)
     return lines_of_files(files, path, source_root)
 
 

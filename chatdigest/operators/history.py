@@ -96,27 +96,41 @@ def last_n_messages(messages: DataFrame, n: int = 5) -> DataFrame:
             .select("channel", "position", "message_id", "author", "content", "ts"))
 
 
+def number_in_buckets(df: DataFrame, group: list[str], bucket: list[str], order: list[str],
+                      counts: DataFrame | None = None, name: str = "seq") -> DataFrame:
+    """Number rows 1, 2, ... within each ``group`` in ``order``, without one
+    task ever sorting a whole group.
+
+    ``bucket`` columns cut each group into consecutive ranges of that order
+    (a day, a block of offsets); rows are numbered inside their bucket and
+    shifted by the number of rows in the group's earlier buckets.  ``counts``
+    may supply (group, bucket, bucket_count) computed more cheaply elsewhere.
+    """
+    inside = Window.partitionBy(*group, *bucket).orderBy(*order)
+    numbered = df.withColumn("_in_bucket", F.row_number().over(inside))
+    if counts is None:
+        counts = df.groupBy(*group, *bucket).agg(F.count(F.lit(1)).alias("bucket_count"))
+    earlier = Window.partitionBy(*group).orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.withColumn("_before", F.coalesce(F.sum("bucket_count").over(earlier), F.lit(0)))
+               .select(*group, *bucket, "_before"))
+    return (numbered.join(offsets, [*group, *bucket])
+            .withColumn(name, (F.col("_before") + F.col("_in_bucket")).cast("long"))
+            .drop("_in_bucket", "_before"))
+
+
 def number_history(messages: DataFrame) -> DataFrame:
     """One row per message with ``seq``: 1 for the oldest message of its
     channel, counting up in (ts, message_id) order.
 
-    Numbering a whole channel in one sort would put a hot channel into one
-    task.  Messages are numbered within (channel, UTC day) instead, and each
-    day is shifted by the number of messages on the channel's earlier days.
-    Those day counts come from a distinct count over three narrow columns, so
-    the second pass over the input reads no message text.
+    Numbering goes by (channel, UTC day) buckets (see ``number_in_buckets``),
+    so a hot channel is spread over its days.  The day counts come from a
+    distinct count over three narrow columns, so the second pass over the
+    input reads no message text.
     """
     days = unique_messages(messages).withColumn("day", F.to_date("ts"))
-    in_day = Window.partitionBy("channel", "day").orderBy("ts", "message_id")
-    numbered = days.withColumn("in_day", F.row_number().over(in_day))
-    earlier = Window.partitionBy("channel").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (messages.select("channel", F.to_date("ts").alias("day"), "message_id")
-               .groupBy("channel", "day").agg(F.countDistinct("message_id").alias("day_count"))
-               .withColumn("before", F.coalesce(F.sum("day_count").over(earlier), F.lit(0)))
-               .select("channel", "day", "before"))
-    return (numbered.join(offsets, ["channel", "day"])
-            .withColumn("seq", (F.col("before") + F.col("in_day")).cast("long"))
-            .drop("in_day", "before"))
+    counts = (messages.select("channel", F.to_date("ts").alias("day"), "message_id")
+              .groupBy("channel", "day").agg(F.countDistinct("message_id").alias("bucket_count")))
+    return number_in_buckets(days, ["channel"], ["day"], ["ts", "message_id"], counts)
 
 
 def numbered_commands(numbered: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:

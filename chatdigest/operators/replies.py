@@ -47,13 +47,24 @@ def route_replies(records: DataFrame, directory: DataFrame) -> DataFrame:
         "outcome")
 
 
+# Offsets per numbering bucket when positions are assigned (see number_outbox).
+OUTBOX_BLOCK = 1 << 16
+
+
 def number_outbox(routed: DataFrame) -> DataFrame:
-    """Add ``position``: delivered rows numbered per channel by (partition, offset)."""
-    w = Window.partitionBy("channel").orderBy("partition", "offset")
-    delivered = routed.filter(F.col("outcome") == "delivered").withColumn(
-        "position", F.row_number().over(w).cast("long"))
+    """Add ``position``: delivered rows numbered per channel by (partition, offset).
+
+    Numbering goes by buckets of (partition, block of offsets) with
+    cumulative bucket counts, so a busy channel is numbered by many tasks.
+    """
+    from .history import number_in_buckets
+
+    delivered = (routed.filter(F.col("outcome") == "delivered")
+                 .withColumn("_block", F.floor(F.col("offset") / F.lit(OUTBOX_BLOCK)).cast("long")))
+    numbered = number_in_buckets(delivered, ["channel"], ["partition", "_block"], ["partition", "offset"],
+                                 name="position").drop("_block")
     others = routed.filter(F.col("outcome") != "delivered").withColumn("position", F.lit(None).cast("long"))
-    return delivered.unionByName(others)
+    return numbered.unionByName(others)
 
 
 def project_reply(summaries: DataFrame) -> DataFrame:

@@ -96,12 +96,16 @@ def top_authors(week: DataFrame, k: int = 5) -> DataFrame:
     return _top_k(counts, "author", k).select("rank", "author", "requests")
 
 
-def dashboard_by_week(usage: DataFrame, k: int = 5, week_start: str = "sunday") -> DataFrame:
+def dashboard_by_week(usage: DataFrame, k: int = 5, week_start: str = "sunday",
+                      workdir: str | None = None) -> DataFrame:
     """The four panels for every week with documents: (week, panel, rank, key, n).
 
-    One scan and one aggregation with grouping sets computes the day, channel
-    and author counts of every week together; totals and Other rows are
-    derived from those counts rather than from another pass over the store.
+    One aggregation with grouping sets computes the day, channel and author
+    counts of every week; totals and Other rows are derived from those counts
+    rather than from another pass over the store.  The panels read the counts
+    several times, so with a ``workdir`` the counts (one row per week and key,
+    far smaller than the store) are written there once and the store is
+    scanned once; without it Spark evaluates each panel's share separately.
     """
     first = WEEKDAYS.index(week_start.lower())
     # Spark's dayofweek is 1 for Sunday; WEEKDAYS index 6 is Sunday.
@@ -122,26 +126,32 @@ def dashboard_by_week(usage: DataFrame, k: int = 5, week_start: str = "sunday")
            .otherwise(F.col("author")))
     rows = (counts.select("week", panel.alias("panel"), key.alias("key"), "n")
             .filter(F.col("key").isNotNull()))
-    order = (F.when(F.col("panel") == "day", F.lit(0)).otherwise(-F.col("n")))
-    ranked = rows.withColumn("rank", F.row_number().over(
-        Window.partitionBy("week", "panel").orderBy(order, F.col("key"))).cast("int"))
-    kept = ranked.filter((F.col("panel") == "day") | (F.col("rank") <= k))
-    totals = (rows.filter(F.col("panel") == "day").groupBy("week")
-              .agg(F.sum("n").alias("n"))
+    if workdir is not None:
+        rows.write.mode("overwrite").parquet(workdir)
+        rows = rows.sparkSession.read.parquet(workdir)
+    days = rows.filter(F.col("panel") == "day").withColumn("rank", F.row_number().over(
+        Window.partitionBy("week").orderBy("key")).cast("int"))
+    # Ranking with a plain rank bound lets Spark keep k rows per (week, panel)
+    # in every task before the shuffle.
+    tops = (rows.filter(F.col("panel") != "day")
+            .withColumn("rank", F.row_number().over(
+                Window.partitionBy("week", "panel").orderBy(F.col("n").desc(), F.col("key"))).cast("int"))
+            .filter(F.col("rank") <= k))
+    totals = (days.groupBy("week").agg(F.sum("n").alias("n"))
               .select("week", F.lit("total").alias("panel"), F.lit(1).alias("rank"),
                       F.lit(None).cast("string").alias("key"), "n"))
-    channel_rows = ranked.filter(F.col("panel") == "channel")
-    other = (channel_rows.groupBy("week")
-             .agg(F.sum(F.when(F.col("rank") > k, F.col("n"))).alias("n"))
-             .filter(F.col("n") > 0)
+    channel_total = rows.filter(F.col("panel") == "channel").groupBy("week").agg(F.sum("n").alias("all_n"))
+    channel_top = tops.filter(F.col("panel") == "channel").groupBy("week").agg(F.sum("n").alias("top_n"))
+    other = (channel_total.join(channel_top, "week")
              .select("week", F.lit("channel").alias("panel"), F.lit(k + 1).alias("rank"),
-                     F.lit("Other").alias("key"), "n"))
-    return (totals.unionByName(kept.select("week", "panel", "rank", "key", "n"))
-            .unionByName(other))
+                     F.lit("Other").alias("key"), (F.col("all_n") - F.col("top_n")).alias("n"))
+             .filter(F.col("n") > 0))
+    cols = ["week", "panel", "rank", "key", "n"]
+    return totals.unionByName(days.select(*cols)).unionByName(tops.select(*cols)).unionByName(other)
 
 
 def usage_dashboard(usage: DataFrame, as_of, k: int = 5, week_start: str = "sunday",
-                    tz: str = "UTC") -> DataFrame:
+                    tz: str = "UTC", workdir: str | None = None) -> DataFrame:
     """The four panels of one week: (panel, rank, key, n).
 
     ``total`` (rank 1, key null; 0 for an empty week), ``day`` (key
@@ -149,7 +159,7 @@ def usage_dashboard(usage: DataFrame, as_of, k: int = 5, week_start: str = "sund
     """
     week = filter_time_range(usage.select("ingested_at", "ingest_date", "channel", "author"),
                              as_of, week_start, tz)
-    panels = dashboard_by_week(week, k, week_start).drop("week")
+    panels = dashboard_by_week(week, k, week_start, workdir).drop("week")
     spark = usage.sparkSession
     zero = spark.createDataFrame([("total", 1, None, 0)], "panel string, rank int, key string, n bigint")
     missing_total = zero.join(panels.filter(F.col("panel") == "total").select("panel"), "panel", "left_anti")

@@ -51,12 +51,13 @@ def weekly_usage_dashboard(spark: SparkSession, folder: str, as_of=None, k: int
     """The four dashboard panels for one week: (panel, rank, key, n)."""
     usage = usage_docs(spark, folder).select(*COUNT_COLUMNS)
     as_of = as_of if as_of is not None else us.latest_ingest_date(usage)
-    return us.usage_dashboard(usage, as_of, k)
+    return us.usage_dashboard(usage, as_of, k, workdir=new_run_dir(spark, "weekly-dashboard"))
 
 
 def weekly_dashboard_backfill(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The four panels for every week in the store: (week, panel, rank, key, n)."""
-    return us.dashboard_by_week(usage_docs(spark, folder).select(*COUNT_COLUMNS), k)
+    return us.dashboard_by_week(usage_docs(spark, folder).select(*COUNT_COLUMNS), k,
+                                workdir=new_run_dir(spark, "dashboard-backfill"))
 
 
 def daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:

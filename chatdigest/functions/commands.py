@@ -28,10 +28,18 @@ def argument_pattern(command: str = DEFAULT_COMMAND) -> str:
     return rf"^{_quoted(command)}[{ws}]+([^{ws}]+)"
 
 
+def command_filter(content: Column, command: str = DEFAULT_COMMAND) -> Column:
+    """Filter condition for command messages (null for null content).
+
+    The prefix test is a plain ``startsWith`` so Spark pushes it into the
+    Parquet scan, where row groups without any command can be skipped.
+    """
+    return content.startswith(command) & content.rlike(command_pattern(command))
+
+
 def is_command(content: Column, command: str = DEFAULT_COMMAND) -> Column:
     """True for messages that invoke the command; false for null content."""
-    return F.coalesce(content.startswith(command) & content.rlike(command_pattern(command)),
-                      F.lit(False))
+    return F.coalesce(command_filter(content, command), F.lit(False))
 
 
 def command_argument(content: Column, command: str = DEFAULT_COMMAND) -> Column:

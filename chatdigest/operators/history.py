@@ -55,7 +55,7 @@ def filter_commands(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND) ->
     The cheap prefix test runs first and is pushed into the Parquet scan; only
     command rows reach the de-duplication shuffle.
     """
-    commands = messages.filter(cmd.is_command(F.col("content"), command))
+    commands = messages.filter(cmd.command_filter(F.col("content"), command))
     return (unique_messages(commands)
             .select("message_id", "channel", "author", "ts",
                     cmd.command_argument(F.col("content"), command).alias("argument")))
@@ -135,7 +135,7 @@ def number_history(messages: DataFrame) -> DataFrame:
 
 def numbered_commands(numbered: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:
     """Commands of a numbered history, validated, with their history position."""
-    commands = (numbered.filter(cmd.is_command(F.col("content"), command))
+    commands = (numbered.filter(cmd.command_filter(F.col("content"), command))
                 .withColumn("argument", cmd.command_argument(F.col("content"), command)))
     return validate_count(commands).withColumn(
         "request_id", F.concat(F.col("channel"), F.lit(":"), F.col("message_id").cast("string")))

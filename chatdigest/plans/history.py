@@ -92,7 +92,8 @@ def approx_channel_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_channels(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    return activity.approx_heavy_channels(scan_messages(spark, folder), share)
+    return activity.approx_heavy_channels(scan_messages(spark, folder), share,
+                                          workdir=new_run_dir(spark, "channel-counts"))
 
 
 def build_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -79,3 +79,18 @@ def dedupe_replies(records: DataFrame) -> DataFrame:
     return grouped.select(
         F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
         decode_utf8(F.col("key")).alias("key"), decode_utf8(F.col("value")).alias("value"), "copies")
+
+
+def unroutable_reply_channels(records: DataFrame, directory: DataFrame) -> DataFrame:
+    """Channel ids that replies were keyed to but that the directory does not list.
+
+    One row per such channel: replies, and the first and last publish time.
+    Deleted or mistyped channels show up here before users notice missing
+    summaries.
+    """
+    decoded = decode_reply(records).filter(F.col("key_channel").isNotNull())
+    known = directory.select(F.col("channel").alias("key_channel"))
+    return (decoded.join(known, "key_channel", "left_anti")
+            .groupBy(F.col("key_channel").alias("channel"))
+            .agg(F.count(F.lit(1)).alias("replies"),
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))

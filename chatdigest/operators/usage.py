@@ -289,3 +289,19 @@ def top_channels_named(top: DataFrame, directory: DataFrame) -> DataFrame:
     names = directory.select("channel", "name")
     return (top.join(names, (top["channel"] == names["channel"]) & ~top["is_other"], "left")
             .select("rank", top["channel"], "name", "requests", "is_other"))
+
+
+def requests_by_channel_kind(usage: DataFrame, directory: DataFrame) -> DataFrame:
+    """Weekly requests by the directory kind of their channel and whether the
+    channel was already archived when the request was ingested.
+
+    Documents without a channel are left out; channels missing from the
+    directory count under kind ``unlisted``.
+    """
+    docs = usage.filter(F.col("channel").isNotNull()).select("channel", "ingested_at")
+    kinds = directory.select("channel", "kind", "archived_at")
+    joined = docs.join(kinds, "channel", "left")
+    archived = F.coalesce(F.col("archived_at") <= F.col("ingested_at"), F.lit(False))
+    return (joined.groupBy(sunday_week().alias("week"), F.coalesce("kind", F.lit("unlisted")).alias("kind"),
+                           archived.alias("archived"))
+            .agg(F.count(F.lit(1)).alias("requests")))

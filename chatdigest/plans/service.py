@@ -54,3 +54,8 @@ def deliver_replies(spark: SparkSession, folder: str, out_dir: str | None = None
 
 def dedupe_reply_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return rp.dedupe_replies(reply_records(spark, folder))
+
+
+def unroutable_reply_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Reply channels missing from the channel directory, with counts."""
+    return rp.unroutable_reply_channels(reply_records(spark, folder), channel_directory(spark, folder))

@@ -156,3 +156,8 @@ def replay_usage_to_topic(spark: SparkSession, folder: str, transport: Transport
     if transport.kind == "kafka":
         return read_topic(spark, transport, topic).select("key", "value")
     return read_topic(spark, transport, topic).select("key", "value")
+
+
+def requests_by_channel_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly requests by channel kind and archived state."""
+    return us.requests_by_channel_kind(usage_docs(spark, folder), channel_directory(spark, folder))

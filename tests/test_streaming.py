@@ -130,3 +130,13 @@ def test_assembled_requests_match_batch_when_in_order(spark, tmp_path):
     expected = {r["request_id"]: [m["content"] for m in r["chat"]]
                 for r in hist.build_requests(messages(spark, rows))[0].collect()}
     assert got == expected
+
+
+def test_model_reply_stream_one_reply_per_valid_record(spark):
+    folder = f"{data_dir()}/sf0.01"
+    replies_ = streams.summarize_request_stream(spark, folder)
+    decoded = rq.decode_request_records(spark.read.parquet(f"{folder}/request_records.parquet"))
+    valid = decoded.filter(F.col("reason").isNull()).select("partition", "offset")
+    assert replies_.count() == valid.count()
+    assert replies_.join(valid, ["partition", "offset"], "left_anti").count() == 0
+    assert {r["status"] for r in replies_.select("status").distinct().collect()} <= {"ok", "backend_error"}

@@ -30,7 +30,9 @@ def command_activity_by_channel(messages: DataFrame, command: str = cmd.DEFAULT_
         F.count(F.when(F.col("is_cmd"), 1)).alias("commands"),
         F.count("n").alias("valid"),
         F.coalesce(F.sum(F.col("n").cast("long")), F.lit(0)).alias("requested"),
-        F.coalesce(F.sum(F.least(F.col("n").cast("long"), F.col("seq"))), F.lit(0)).alias("delivered"),
+        # least() skips nulls, so rows that are not valid commands are excluded explicitly.
+        F.coalesce(F.sum(F.when(F.col("n").isNotNull(), F.least(F.col("n").cast("long"), F.col("seq")))),
+                   F.lit(0)).alias("delivered"),
     ).select("channel", "messages", "commands", "valid",
              (F.col("commands") - F.col("valid")).alias("rejected"), "requested", "delivered"))
 

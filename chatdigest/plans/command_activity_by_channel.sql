@@ -18,5 +18,5 @@ SELECT channel, count(*) AS messages,
        count(n) AS valid,
        count(*) FILTER (WHERE is_cmd) - count(n) AS rejected,
        CAST(coalesce(sum(n), 0) AS BIGINT) AS requested,
-       CAST(coalesce(sum(least(n, seq)), 0) AS BIGINT) AS delivered
+       CAST(coalesce(sum(CASE WHEN n IS NOT NULL THEN least(n, seq) END), 0) AS BIGINT) AS delivered
 FROM v GROUP BY channel

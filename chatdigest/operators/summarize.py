@@ -152,16 +152,17 @@ _RESPONSE_SCHEMA = T.StructType([
 ])
 
 
-def _call_model(backend: Backend) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_model(backend: Backend, keep: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = backend.factory()
+        names = [f.name for f in _RESPONSE_SCHEMA.fields]
         for pdf in batches:
             keys = pdf["call_key"].tolist()
             prompts = pdf["prompt"].tolist()
             skip = pdf["skip"].tolist()
             out = []
             for start in range(0, len(prompts), backend.batch_size):
-                idx = [i for i in range(start, min(start + backend.batch_size, len(prompts)))]
+                idx = list(range(start, min(start + backend.batch_size, len(prompts))))
                 todo = [i for i in idx if not skip[i]]
                 results = {i: None for i in todo}
                 errors = {i: None for i in todo}
@@ -191,47 +192,54 @@ def _call_model(backend: Backend) -> Callable[[Iterator[pd.DataFrame]], Iterator
                         out.append((keys[i], attempts[i], "called", results[i], None))
                     else:
                         out.append((keys[i], attempts[i], "failed", None, errors[i]))
-            yield pd.DataFrame(out, columns=[f.name for f in _RESPONSE_SCHEMA.fields])
+            frame = pd.DataFrame(out, columns=names)
+            for col in keep:
+                frame[col] = pdf[col].to_numpy()
+            yield frame
     return run
 
 
 def summarize(prompts: DataFrame, key: str, backend: Backend, budget: int | None = None,
-              partitions: int | None = None) -> DataFrame:
-    """One model call per prompt: (key, call_status, attempts, body, error).
-
-    ``prompts`` has a unique ``key`` column and a ``prompt`` column.  Prompts
-    longer than ``budget`` characters are not sent (call_status ``too_long``).
-    Calls run in ``mapInPandas`` with one client per task; ``partitions``
-    bounds how many tasks, and so how many clients, call the service at once.
-    Retryable failures are retried up to ``backend.max_attempts`` times.
-    Model calls are paid side effects: write the result out before using it
-    in more than one action.
+              partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
+    """One model call per prompt: (key, *keep, call_status, attempts, body, error).
+
+    ``prompts`` has a unique ``key`` column and a ``prompt`` column; ``keep``
+    columns ride along unchanged, so callers need no join back to their
+    input.  Prompts longer than ``budget`` characters are not sent
+    (call_status ``too_long``).  Calls run in ``mapInPandas`` with one client
+    per task; ``partitions`` bounds how many tasks, and so how many clients,
+    call the service at once.  Retryable failures are retried up to
+    ``backend.max_attempts`` times.  Model calls are paid side effects: write
+    the result out before using it in more than one action.
     """
+    keep = list(keep or [])
     ship_by_value()
     skip = (F.length("prompt") > F.lit(budget)) if budget is not None else F.lit(False)
-    calls = prompts.select(F.col(key).cast("string").alias("call_key"), "prompt", skip.alias("skip"))
+    calls = prompts.select(F.col(key).cast("string").alias("call_key"), "prompt", skip.alias("skip"), *keep)
     if partitions:
         calls = calls.repartition(partitions, "call_key")
-    return (calls.mapInPandas(_call_model(backend), _RESPONSE_SCHEMA)
+    schema = T.StructType(_RESPONSE_SCHEMA.fields + [calls.schema[c] for c in keep])
+    return (calls.mapInPandas(_call_model(backend, keep), schema)
             .withColumnRenamed("call_key", key))
 
 
 def summarize_with_fallback(prompts: DataFrame, key: str, backend: Backend, budget: int | None = None,
-                            fallback: str = FALLBACK_TEXT, partitions: int | None = None) -> DataFrame:
+                            fallback: str = FALLBACK_TEXT, partitions: int | None = None,
+                            keep: list[str] | None = None) -> DataFrame:
     """Model summaries with a fixed fallback text when a call does not succeed.
 
-    Returns the prompts with ``summary``, ``status`` (``ok``, ``too_long`` or
-    ``backend_error``), ``attempts``, ``body`` and ``error``.  A failure of one
-    request never affects another.
+    Returns (key, *keep, summary, status, attempts, body, error) with status
+    ``ok``, ``too_long`` or ``backend_error``.  A failure of one request never
+    affects another.
     """
-    responses = extract_completion(summarize(prompts, key, backend, budget, partitions), "body")
+    keep = list(keep or [])
+    responses = extract_completion(summarize(prompts, key, backend, budget, partitions, keep), "body")
     status = (F.when(F.col("call_status") == "too_long", F.lit("too_long"))
               .when(F.col("text").isNotNull(), F.lit("ok"))
               .otherwise(F.lit("backend_error")))
-    out = responses.select(
-        key, "attempts", "body", "error", status.alias("status"),
+    return responses.select(
+        key, *keep, "attempts", "body", "error", status.alias("status"),
         F.when(F.col("text").isNotNull(), F.col("text")).otherwise(F.lit(fallback)).alias("summary"))
-    return prompts.join(out, key)
 
 
 def ship_by_value() -> None:
@@ -247,8 +255,9 @@ def ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def prompts_of(requests: DataFrame, key: str) -> DataFrame:
-    return requests.select(key, build_prompt(F.col("chat")).alias("prompt"))
+def prompts_of(requests: DataFrame, key: str, keep: list[str] | None = None) -> DataFrame:
+    """(key, *keep, prompt) for requests with a chat column."""
+    return requests.select(key, *(keep or []), build_prompt(F.col("chat")).alias("prompt"))
 
 
 def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: int,
@@ -291,8 +300,8 @@ def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: i
         calls = chunks.join(counts, "k").withColumn(
             "call_key", F.concat_ws("#", "k", F.col("chunk").cast("string")))
         answered = materialize_to(
-            summarize_with_fallback(calls.select("call_key", "prompt"), "call_key", backend, fallback=fallback)
-            .join(calls.select("call_key", "k", "chunk", "chunks"), "call_key"),
+            summarize_with_fallback(calls.select("call_key", "prompt", "k", "chunk", "chunks"), "call_key",
+                                    backend, fallback=fallback, keep=["k", "chunk", "chunks"]),
             f"{workdir}/round-{rnd}")
         done = (answered.filter(F.col("chunks") == 1)
                 .select("k", F.lit(rnd).alias("rounds"), "status", "summary"))

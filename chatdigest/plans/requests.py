@@ -98,10 +98,10 @@ def model_summaries(spark: SparkSession, folder: str, backend: sm.Backend | None
     out = out_dir or new_run_dir(spark, "model-summaries")
     requests = rq.parse_request_lines(request_lines(spark, folder)).withColumn(
         "request_key", F.concat_ws(":", "source_path", F.col("line_no").cast("string")))
-    prompts = sm.prompts_of(requests, "request_key")
-    done = sm.summarize_with_fallback(prompts, "request_key", backend or sm.local_backend(), budget=budget)
-    keyed = requests.select("request_key", "source_path", "line_no").join(done, "request_key")
-    return materialize(keyed.select("source_path", "line_no", "status", "attempts", "summary"),
+    keep = ["source_path", "line_no"]
+    prompts = sm.prompts_of(requests, "request_key", keep)
+    done = sm.summarize_with_fallback(prompts, "request_key", backend or sm.local_backend(), budget=budget, keep=keep)
+    return materialize(done.select("source_path", "line_no", "status", "attempts", "summary"),
                        f"{out}/summaries")
 
 

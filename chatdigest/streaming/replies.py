@@ -36,10 +36,11 @@ def stream_summaries(records: DataFrame, out_dir: str, reply_transport: Transpor
         else:
             keyed = valid.withColumn("call_key", F.concat_ws(":", F.col("partition").cast("string"),
                                                              F.col("offset").cast("string")))
-            done = sm.summarize_with_fallback(sm.prompts_of(keyed, "call_key"), "call_key", backend, budget=budget)
-            replies = (keyed.join(done, "call_key")
-                       .select("partition", "offset", F.col("channel").alias("key"),
-                               F.col("summary").alias("value"), "status"))
+            keep = ["partition", "offset", "channel"]
+            done = sm.summarize_with_fallback(sm.prompts_of(keyed, "call_key", keep), "call_key", backend,
+                                              budget=budget, keep=keep)
+            replies = done.select("partition", "offset", F.col("channel").alias("key"),
+                                  F.col("summary").alias("value"), "status")
         target = batch_path(f"{out}/replies", batch_id)
         replies.write.mode("overwrite").parquet(target)
         written = batch.sparkSession.read.parquet(target)

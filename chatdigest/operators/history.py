@@ -122,15 +122,16 @@ def number_history(messages: DataFrame) -> DataFrame:
     """One row per message with ``seq``: 1 for the oldest message of its
     channel, counting up in (ts, message_id) order.
 
-    Numbering goes by (channel, UTC day) buckets (see ``number_in_buckets``),
-    so a hot channel is spread over its days.  The day counts come from a
-    distinct count over three narrow columns, so the second pass over the
-    input reads no message text.
+    Numbering goes by (channel, hour) buckets (see ``number_in_buckets``), so
+    a hot channel, even a burst within one day, is spread over many tasks.
+    The bucket counts come from a distinct count over three narrow columns,
+    so the second pass over the input reads no message text.
     """
-    days = unique_messages(messages).withColumn("day", F.to_date("ts"))
-    counts = (messages.select("channel", F.to_date("ts").alias("day"), "message_id")
-              .groupBy("channel", "day").agg(F.countDistinct("message_id").alias("bucket_count")))
-    return number_in_buckets(days, ["channel"], ["day"], ["ts", "message_id"], counts)
+    hour = F.date_trunc("hour", F.col("ts"))
+    buckets = unique_messages(messages).withColumn("bucket", hour)
+    counts = (messages.select("channel", hour.alias("bucket"), "message_id")
+              .groupBy("channel", "bucket").agg(F.countDistinct("message_id").alias("bucket_count")))
+    return number_in_buckets(buckets, ["channel"], ["bucket"], ["ts", "message_id"], counts).drop("bucket")
 
 
 def numbered_commands(numbered: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:

@@ -46,18 +46,28 @@ def kafka_transport(bootstrap_servers: str, **options) -> Transport:
     return Transport(kind="kafka", bootstrap_servers=bootstrap_servers, options=options)
 
 
+def kafka_read_options(transport: Transport, topic: str, start: str = "earliest") -> dict:
+    """Options of Spark's Kafka source for one topic.
+
+    ``startingOffsets`` (plural) is Spark's option name; a first run starts
+    at ``start``, later runs of a stream resume from its checkpoint.
+    """
+    return {"kafka.bootstrap.servers": transport.bootstrap_servers, "subscribe": topic,
+            "startingOffsets": start, **transport.options}
+
+
+def kafka_write_options(transport: Transport, topic: str) -> dict:
+    """Options of Spark's Kafka sink for one topic."""
+    return {"kafka.bootstrap.servers": transport.bootstrap_servers, "topic": topic, **transport.options}
+
+
 def read_topic(spark: SparkSession, transport: Transport, topic: str,
                start: str = "earliest", stream: bool = False) -> DataFrame:
     """Records of a topic, from the earliest offset unless told otherwise."""
     prepare(spark)
     if transport.kind == "kafka":
         reader = spark.readStream if stream else spark.read
-        reader = (reader.format("kafka")
-                  .option("kafka.bootstrap.servers", transport.bootstrap_servers)
-                  .option("subscribe", topic)
-                  .option("startingOffsets", start))
-        for k, v in transport.options.items():
-            reader = reader.option(k, v)
+        reader = reader.format("kafka").options(**kafka_read_options(transport, topic, start))
         return reader.load().select(*[f.name for f in schemas.TOPIC_RECORD.fields])
     path = transport.topic_path(topic)
     if stream:
@@ -76,12 +86,8 @@ def write_topic(records: DataFrame, transport: Transport, topic: str, batch_no:
     instead of adding to it, which makes retried micro-batches idempotent.
     """
     if transport.kind == "kafka":
-        writer = (records.select("key", "value").write.format("kafka")
-                  .option("kafka.bootstrap.servers", transport.bootstrap_servers)
-                  .option("topic", topic))
-        for k, v in transport.options.items():
-            writer = writer.option(k, v)
-        writer.save()
+        (records.select("key", "value").write.format("kafka")
+         .options(**kafka_write_options(transport, topic)).save())
         return
     n = transport.partitions
     spread = records.repartition(n, "key") if key_partitioned else records.repartition(n)

@@ -71,3 +71,14 @@ def test_reply_topic_round_trip(spark, tmp_path):
     for r in back:
         by_partition.setdefault(r["partition"], []).append(r["offset"])
     assert all(len(set(v)) == len(v) for v in by_partition.values())
+
+
+def test_kafka_options():
+    from chatdigest.sources.topics import kafka_read_options, kafka_transport, kafka_write_options
+
+    # A made-up broker address; nothing connects to it.
+    t = kafka_transport("broker-1:9092", **{"kafka.security.protocol": "PLAINTEXT"})
+    assert kafka_read_options(t, "chat-log") == {
+        "kafka.bootstrap.servers": "broker-1:9092", "subscribe": "chat-log",
+        "startingOffsets": "earliest", "kafka.security.protocol": "PLAINTEXT"}
+    assert kafka_write_options(t, "send-to-channel")["topic"] == "send-to-channel"

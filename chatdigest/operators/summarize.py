@@ -264,10 +264,11 @@ def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: i
                       workdir: str, max_rounds: int = 6, fallback: str = FALLBACK_TEXT) -> DataFrame:
     """Summaries of histories too long for one prompt.
 
-    Round 1 splits each request's transcript lines into consecutive chunks
-    whose prompts fit ``budget`` characters (a line longer than a chunk is cut
-    into chunk-sized pieces, all of which are summarized) and summarizes every
-    chunk.  Each later round treats the previous summaries as lines.  A request
+    The first round splits each request's transcript lines into consecutive
+    chunks whose prompts fit ``budget`` characters (a text longer than half a
+    chunk is cut into pieces, all of which are summarized) and summarizes
+    every chunk.  Each later round treats the previous summaries as lines,
+    cut the same way, so no prompt ever exceeds the budget.  A request
     is finished when its chunks fit into one prompt, whose summary is the
     result.  Every round is written under ``workdir`` before the next starts,
     so no model call is made twice and the plan never grows.  Returns
@@ -276,13 +277,17 @@ def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: i
     """
     from ..functions.text import SUMMARY_CUE, format_message_lines
 
-    spark = requests.sparkSession
     piece = max(1, (budget - len(SUMMARY_CUE)) // 2)
+
+    def split_long(items: DataFrame) -> DataFrame:
+        # Texts longer than a piece are cut into consecutive pieces, all kept.
+        parts = F.greatest(F.ceil(F.length("text") / F.lit(piece)).cast("int"), F.lit(1))
+        return (items.select("k", "idx", "text", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+                .select("k", (F.col("idx") * F.lit(1 << 20) + F.col("part")).cast("long").alias("idx"),
+                        F.substring("text", F.col("part") * piece + 1, piece).alias("text")))
+
     lines = requests.select(F.col(key).alias("k"), F.posexplode(format_message_lines(F.col("chat"))).alias("idx", "text"))
-    parts = F.greatest(F.ceil(F.length("text") / F.lit(piece)).cast("int"), F.lit(1))
-    items = (lines.select("k", "idx", "text", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-             .select("k", (F.col("idx") * F.lit(1 << 20) + F.col("part")).cast("long").alias("idx"),
-                     F.substring("text", F.col("part") * piece + 1, piece).alias("text")))
+    items = split_long(lines.select("k", F.col("idx").cast("long").alias("idx"), "text"))
     items = items.unionByName(  # requests with an empty chat still get one (empty) chunk
         requests.filter(F.size("chat") == 0).select(F.col(key).alias("k"), F.lit(0).cast("long").alias("idx"),
                                                     F.lit("").alias("text")))
@@ -309,9 +314,9 @@ def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: i
                   .groupBy("k").agg(F.lit(rnd).alias("rounds"))
                   .select("k", "rounds", F.lit("backend_error").alias("status"), F.lit(fallback).alias("summary")))
         finished += [done, failed]
-        items = (answered.filter(F.col("chunks") > 1)
-                 .join(failed.select("k"), "k", "left_anti")
-                 .select("k", F.col("chunk").cast("long").alias("idx"), F.col("summary").alias("text")))
+        items = split_long(answered.filter(F.col("chunks") > 1)
+                           .join(failed.select("k"), "k", "left_anti")
+                           .select("k", F.col("chunk").cast("long").alias("idx"), F.col("summary").alias("text")))
         if items.limit(1).count() == 0:
             break
     leftover = (items.select("k").distinct()

@@ -180,11 +180,16 @@ def attach_history(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND,
     return request_pairs(numbered, commands).select("request_id", "position", "message_id")
 
 
-def nest_requests(pairs: DataFrame) -> DataFrame:
-    """Collect each request's messages into one chat array in position order."""
+def nest_requests(pairs: DataFrame, oldest_first: bool = False) -> DataFrame:
+    """Collect each request's messages into one chat array.
+
+    The chat starts at the command and runs newest first, the order the chat
+    service returns history in; ``oldest_first`` reverses it so transcripts
+    read forward in time.
+    """
     item = F.struct("position", "author", "content", F.col("ts").alias("date"))
     return (pairs.groupBy("request_id", "channel", "requester", "n")
-            .agg(F.sort_array(F.collect_list(item)).alias("items"))
+            .agg(F.sort_array(F.collect_list(item), asc=not oldest_first).alias("items"))
             .select("request_id", "channel", F.col("requester").alias("author"), "n",
                     F.transform("items", lambda x: F.struct(
                         x["author"].alias("author"), x["content"].alias("content"),
@@ -192,17 +197,18 @@ def nest_requests(pairs: DataFrame) -> DataFrame:
 
 
 def build_requests(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND,
-                   numbered: DataFrame | None = None):
+                   numbered: DataFrame | None = None, oldest_first: bool = False):
     """Requests for every valid command, and replies for the invalid ones.
 
     Returns (requests, rejections).  A request holds the latest min(n, k)
     messages of its channel, newest first and starting at the command, where
     k counts the command and every older message; n = 0 gives an empty chat.
-    ``numbered`` is as in ``attach_history``.
+    ``numbered`` is as in ``attach_history``; ``oldest_first`` as in
+    ``nest_requests``.
     """
     numbered = numbered if numbered is not None else number_history(messages)
     commands = numbered_commands(numbered, command)
-    nested = nest_requests(request_pairs(numbered, commands))
+    nested = nest_requests(request_pairs(numbered, commands), oldest_first)
     empty = (commands.filter(F.col("valid") & (F.col("n") == 0))
              .select("request_id", "channel", "author", "n",
                      F.array().cast("array<struct<author:string,content:string,date:timestamp>>").alias("chat")))

@@ -38,6 +38,7 @@ def scan_messages(spark: SparkSession, folder: str, columns=None) -> DataFrame:
 def scan_usage_store(spark: SparkSession, paths) -> DataFrame:
     """Usage documents from one or more stores, read as one table.
 
+    Paths may be globs (``/stores/metrics*`` reads every matching store).
     Each path is either a single Parquet table or a store written by
     ``sinks.write_usage_store`` (partitioned by ``ingest_date``); filters on
     ``ingest_date`` prune the partitions of the latter.

@@ -35,3 +35,20 @@ def run_stream(stream: DataFrame, process_batch: Callable[[DataFrame, int], None
 def batch_path(root: str, batch_id: int) -> str:
     """Folder owned by one micro-batch; rewriting it makes retries idempotent."""
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
+
+
+def stream_resume(stream: DataFrame, process_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict | None = None, wait: bool = True):
+    """Restart a stopped streaming job on its checkpoint.
+
+    Batches committed in the checkpoint are not processed again; only data
+    that arrived since is.  Fails when the checkpoint records no progress, so
+    a mistyped path cannot silently reprocess everything from the start.
+    """
+    spark = stream.sparkSession
+    jvm = spark.sparkContext._jvm
+    offsets = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets")
+    fs = offsets.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(offsets):
+        raise FileNotFoundError(f"no streaming progress recorded under {checkpoint}")
+    return run_stream(stream, process_batch, checkpoint, trigger, wait=wait)

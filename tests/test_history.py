@@ -102,3 +102,12 @@ def test_last_n_ties_break_on_message_id(spark):
     got = [(r["position"], r["message_id"]) for r in
            hist.last_n_messages(messages(spark, rows + rows), 2).orderBy("position").collect()]
     assert got == [(1, 11), (2, 10)]
+
+
+def test_oldest_first_reverses_the_chat(spark):
+    rows = random_history(5, 150)
+    newest, _ = hist.build_requests(messages(spark, rows))
+    oldest, _ = hist.build_requests(messages(spark, rows), oldest_first=True)
+    a = {r["request_id"]: [m["date"] for m in r["chat"]] for r in newest.collect()}
+    b = {r["request_id"]: [m["date"] for m in r["chat"]][::-1] for r in oldest.collect()}
+    assert a == b

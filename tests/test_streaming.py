@@ -140,3 +140,13 @@ def test_model_reply_stream_one_reply_per_valid_record(spark):
     assert replies_.count() == valid.count()
     assert replies_.join(valid, ["partition", "offset"], "left_anti").count() == 0
     assert {r["status"] for r in replies_.select("status").distinct().collect()} <= {"ok", "backend_error"}
+
+
+def test_resume_requires_recorded_progress(spark, tmp_path):
+    import pytest
+    from chatdigest.streaming.runner import stream_resume
+    src = str(tmp_path / "lines")
+    spark.createDataFrame([("/l.jsonl", 1, "{}")], schemas.REQUEST_LINES).write.parquet(src)
+    stream = ingest.line_stream(spark, src, kind="table")
+    with pytest.raises(FileNotFoundError):
+        stream_resume(stream, lambda b, i: None, str(tmp_path / "missing"))

@@ -63,10 +63,10 @@ def stream_request_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fan_out(spark: SparkSession, folder: str, out: str, runs: int) -> None:
     transport = file_transport(f"{out}/topics")
-    for _ in range(runs):
+    for run in range(runs):
         lines = ingest.line_stream(spark, table_stream_path(folder, "request_lines"), kind="table")
         ingest.stream_fan_out(lines, f"{out}/usage-store", transport, "chat-log",
-                              f"{out}/rejects", f"{out}/checkpoint")
+                              f"{out}/rejects", f"{out}/checkpoint", resume=run > 0)
 
 
 def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,10 +95,10 @@ def resume_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reply_stream(spark: SparkSession, folder: str, runs: int, backend: sm.Backend | None) -> DataFrame:
     out = new_run_dir(spark, "reply-stream")
-    for _ in range(runs):
+    for run in range(runs):
         replies.stream_summaries(_record_stream(spark, folder, "request_records"), out,
                                  file_transport(f"{out}/topics"), "send-to-channel",
-                                 f"{out}/checkpoint", backend=backend)
+                                 f"{out}/checkpoint", backend=backend, resume=run > 0)
     return read_output(spark, f"{out}/replies", REPLY_ROWS)
 
 
@@ -124,9 +124,9 @@ def stream_deliver_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Reply records routed to channel outboxes as a stream, restarted once."""
     out = new_run_dir(spark, "stream-deliver")
     directory = channel_directory(spark, folder)
-    for _ in range(2):
+    for run in range(2):
         replies.stream_deliver(_record_stream(spark, folder, "reply_records"), directory, out,
-                               f"{out}/checkpoint")
+                               f"{out}/checkpoint", resume=run > 0)
     return replies.outbox_view(spark, out).select("partition", "offset", "channel", "text", "outcome", "position")
 
 

@@ -18,7 +18,7 @@ from ..session import prepare
 from ..sources import sinks
 from ..sources.tables import lines_of_files
 from ..sources.topics import Transport
-from .runner import batch_path, run_stream
+from .runner import batch_path, run_stream, stream_resume
 
 
 def line_stream(spark: SparkSession, path: str, kind: str = "files", source_root: str | None = None,
@@ -38,7 +38,8 @@ def line_stream(spark: SparkSession, path: str, kind: str = "files", source_root
     return lines_of_files(files, path, source_root)
 
 
-def stream_request_log(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+def stream_request_log(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                       resume: bool = False):
     """Parse every new line; typed requests and rejects go to batch folders."""
     out = out_dir.rstrip("/")
 
@@ -51,11 +52,12 @@ def stream_request_log(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
                             .select("source_path", "line_no", "reason"), f"{out}/rejects", batch_id)
         parsed.unpersist()
 
-    return run_stream(lines, process, checkpoint, trigger)
+    return (stream_resume if resume else run_stream)(lines, process, checkpoint, trigger)
 
 
 def stream_fan_out(lines: DataFrame, store_path: str, transport: Transport, topic: str,
-                   rejects_path: str, checkpoint: str, echo_rows: int = 0, trigger: dict | None = None):
+                   rejects_path: str, checkpoint: str, echo_rows: int = 0, trigger: dict | None = None,
+                   resume: bool = False):
     """Send every ingested event to the usage store and the request topic.
 
     Per micro-batch: the store write replaces the batch's own partitions
@@ -77,4 +79,4 @@ def stream_fan_out(lines: DataFrame, store_path: str, transport: Transport, topi
             docs.select("ingested_at", "channel", "author", "source_path", "line_no").show(echo_rows, truncate=False)
         docs.unpersist()
 
-    return run_stream(lines, process, checkpoint, trigger)
+    return (stream_resume if resume else run_stream)(lines, process, checkpoint, trigger)

@@ -10,12 +10,12 @@ from ..operators import requests as rq
 from ..operators import summarize as sm
 from ..sources import sinks
 from ..sources.topics import Transport
-from .runner import batch_path, run_stream
+from .runner import batch_path, run_stream, stream_resume
 
 
 def stream_summaries(records: DataFrame, out_dir: str, reply_transport: Transport, reply_topic: str,
                      checkpoint: str, backend: sm.Backend | None = None, budget: int | None = None,
-                     trigger: dict | None = None):
+                     trigger: dict | None = None, resume: bool = False):
     """Summarize every valid request record and publish one reply per record.
 
     With no ``backend`` the deterministic extractive method is used.  Each
@@ -49,11 +49,11 @@ def stream_summaries(records: DataFrame, out_dir: str, reply_transport: Transpor
                             .select("partition", "offset", "reason"), f"{out}/rejects", batch_id)
         decoded.unpersist()
 
-    return run_stream(records, process, checkpoint, trigger)
+    return (stream_resume if resume else run_stream)(records, process, checkpoint, trigger)
 
 
 def stream_deliver(records: DataFrame, directory: DataFrame, out_dir: str, checkpoint: str,
-                   trigger: dict | None = None):
+                   trigger: dict | None = None, resume: bool = False):
     """Route every reply record; delivered rows append to the outbox, the rest
     to rejects, each micro-batch in its own folder (idempotent by batch id).
 
@@ -71,7 +71,7 @@ def stream_deliver(records: DataFrame, directory: DataFrame, out_dir: str, check
                             .select("partition", "offset", "outcome"), f"{out}/rejects", batch_id)
         routed.unpersist()
 
-    return run_stream(records, process, checkpoint, trigger)
+    return (stream_resume if resume else run_stream)(records, process, checkpoint, trigger)
 
 
 def outbox_view(spark, out_dir: str) -> DataFrame:

@@ -138,15 +138,18 @@ def decode_utf8(value: Column) -> Column:
 
 
 def extract_completion(df, body_col: str = "body"):
-    """Add ``text`` and ``finish_reason`` parsed from a completion body column."""
-    b = f"`{body_col}`"
+    """Add ``text`` and ``finish_reason`` parsed from a completion body column.
+
+    ``text`` is the first choice's text, stripped as Python's strip() would,
+    when the body is one JSON object whose ``choices`` array starts with an
+    element holding a string ``text``; otherwise both are null.
+    """
     arr = "cmp_arr"
     v = "cmp_v"
     first_text = f"variant_get({v}, '$.choices[0].text')"
     staged = _single_object(df, body_col, arr, v)
     raw_text = F.expr(f"CASE WHEN {json_kind(first_text)} = 'STRING' THEN variant_get({first_text}, '$', 'string') END")
-    finish = F.expr(f"CASE WHEN {first_text} IS NOT NULL OR variant_get({v}, '$.choices[0]') IS NOT NULL "
-                    f"THEN try_variant_get({v}, '$.choices[0].finish_reason', 'string') END")
+    finish = F.expr(f"try_variant_get({v}, '$.choices[0].finish_reason', 'string')")
     fields = F.struct(strip_python_space(raw_text).alias("text"),
                       F.when(raw_text.isNotNull(), finish).alias("finish_reason"))
     return once_per_row(staged, [c for c in df.columns if c not in ("text", "finish_reason")], fields)

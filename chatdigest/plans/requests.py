@@ -10,7 +10,7 @@ from ..operators import requests as rq
 from ..operators import summarize as sm
 from ..session import materialize, new_run_dir
 from ..sources import sinks
-from ..sources.tables import request_lines, table_path
+from ..sources.tables import request_lines
 from ..sources.topics import Transport, file_transport, read_topic
 
 

@@ -8,7 +8,7 @@ from chatdigest.operators import history as hist
 from chatdigest.operators import requests as rq
 from chatdigest.plans import usage as usage_jobs
 from chatdigest.sources import sinks
-from chatdigest.sources.tables import scan_request_log, scan_usage_store, table_path, usage_docs
+from chatdigest.sources.tables import scan_request_log, scan_usage_store, usage_docs
 from chatdigest.sources.topics import file_transport, read_topic
 
 from .conftest import data_dir

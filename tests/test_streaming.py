@@ -2,16 +2,14 @@
 
 import json
 import os
-import uuid
 
 from pyspark.sql import functions as F
 
 from chatdigest import schemas
 from chatdigest.operators import requests as rq
-from chatdigest.operators import summarize as sm
 from chatdigest.plans import streams
 from chatdigest.sources.topics import file_transport, read_topic
-from chatdigest.streaming import assemble, ingest, live, replies
+from chatdigest.streaming import assemble, ingest, replies
 from chatdigest.operators import history as hist
 
 from .conftest import data_dir

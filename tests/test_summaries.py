@@ -5,8 +5,6 @@ import json
 import random
 import re
 
-import pytest
-from pyspark.sql import functions as F
 
 from chatdigest.operators import summarize as sm
 

@@ -9,6 +9,7 @@ stateful step; Python only maintains the per-channel buffer.
 
 from __future__ import annotations
 
+import bisect
 import json
 import sys
 from collections.abc import Iterator
@@ -55,14 +56,16 @@ def _buffer_step(max_buffer: int):
         new["ts_us"] = new["ts"].astype("datetime64[us]").astype("int64")
         new = new.sort_values(["ts_us", "message_id"])
         out = []
+        order = [(m[3], m[0]) for m in buffer]
         for row in new.itertuples(index=False):
             content = None if pd.isna(row.content) else row.content
-            buffer.append([int(row.message_id), row.author, content, int(row.ts_us)])
-            buffer.sort(key=lambda m: (m[3], m[0]))
+            entry = [int(row.message_id), row.author, content, int(row.ts_us)]
+            idx = bisect.bisect(order, (entry[3], entry[0]))
+            order.insert(idx, (entry[3], entry[0]))
+            buffer.insert(idx, entry)
             if not pd.isna(row.n):
                 n = int(row.n)
                 rid = f"{channel}:{int(row.message_id)}"
-                idx = next(i for i, m in enumerate(buffer) if m[0] == int(row.message_id))
                 held = buffer[max(0, idx - n + 1): idx + 1][::-1] if n > 0 else []
                 if not held:
                     out.append((rid, channel, row.author, n, 0, None, None, None, None))
@@ -70,7 +73,8 @@ def _buffer_step(max_buffer: int):
                     out.append((rid, channel, row.author, n, pos, m[0], m[1], m[2],
                                 pd.Timestamp(m[3], unit="us")))
             if len(buffer) > max_buffer:
-                buffer = buffer[-max_buffer:]
+                del buffer[: len(buffer) - max_buffer]
+                del order[: len(order) - max_buffer]
         state.update((json.dumps(buffer),))
         yield pd.DataFrame(out, columns=[f.name for f in PAIR_SCHEMA.fields])
     return step

@@ -23,26 +23,36 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and materialized tables.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a fresh folder is created and recorded in the
-    session, because a local folder is shared by every task of a local session.
-    On a cluster an unset setting is an error: a machine-local folder would be
-    invisible to other executors.
+    session runs in local mode, one fresh folder per application is created
+    and used, because a local folder is shared by every task of a local
+    session.  On a cluster an unset setting is an error: a machine-local
+    folder would be invisible to other executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage "
             "(for example an object-store or HDFS folder) before running jobs")
     root = tempfile.mkdtemp(prefix="chatdigest-")
-    spark.conf.set(CHECKPOINT_CONF, root)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, root)
+    except Exception:  # some sessions refuse changes to core settings at run time
+        pass
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    _LOCAL_ROOTS[app] = root
     return root
 
 

@@ -46,7 +46,8 @@ def scan_usage_store(spark: SparkSession, paths) -> DataFrame:
     prepare(spark)
     if isinstance(paths, str):
         paths = [paths]
-    frames = [spark.read.schema(schemas.USAGE_DOC).parquet(p) for p in paths]
+    names = schemas.USAGE_DOC.fieldNames()
+    frames = [spark.read.schema(schemas.USAGE_DOC).parquet(p).select(*names) for p in paths]
     out = frames[0]
     for other in frames[1:]:
         out = out.unionByName(other)

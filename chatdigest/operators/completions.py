@@ -79,3 +79,27 @@ def summary_success_by_channel(usage: DataFrame, responses: DataFrame) -> DataFr
         F.count(F.when(F.col("outcome") == "backend_error", 1)).alias("backend_error"),
         F.count(F.when(F.col("outcome") == "no_call", 1)).alias("no_call"))
         .withColumn("ok_rate", (F.col("ok") / F.col("requests")).cast("double")))
+
+
+def request_funnel(commands: DataFrame, usage: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per UTC day of the command: commands, valid ones, those stored as
+    requests, and stored requests that got a model summary or the fallback.
+
+    ``commands`` are validated commands (message_id, channel, ts, valid).
+    All joins are on request_id (channel and command message id), so each
+    side is shuffled on an evenly spread key.
+    """
+    rid = F.concat(F.col("channel"), F.lit(":"), F.col("message_id").cast("string"))
+    cmds = commands.select(rid.alias("request_id"), F.to_date("ts").alias("day"), "valid")
+    stored = (usage.filter(F.col("request_id").isNotNull()).select("request_id").distinct()
+              .withColumn("stored", F.lit(True)))
+    outcome = completion_outcomes(responses).select("request_id", "status")
+    joined = (cmds.join(stored, "request_id", "left").join(outcome, "request_id", "left")
+              .withColumn("stored", F.coalesce("stored", F.lit(False))))
+    kept = F.col("valid") & F.col("stored")
+    return joined.groupBy("day").agg(
+        F.count(F.lit(1)).alias("commands"),
+        F.count(F.when(F.col("valid"), 1)).alias("valid"),
+        F.count(F.when(kept, 1)).alias("stored"),
+        F.count(F.when(kept & (F.col("status") == "ok"), 1)).alias("summarized"),
+        F.count(F.when(kept & (F.col("status") == "backend_error"), 1)).alias("fallback"))

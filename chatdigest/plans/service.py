@@ -10,7 +10,8 @@ from ..operators import completions as cp
 from ..operators import replies as rp
 from ..session import new_run_dir
 from ..sources import sinks
-from ..sources.tables import channel_directory, model_responses, usage_docs
+from ..operators import history as hist
+from ..sources.tables import channel_directory, model_responses, scan_messages, usage_docs
 from ..sources.topics import file_transport, read_topic
 
 
@@ -59,3 +60,10 @@ def dedupe_reply_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def unroutable_reply_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Reply channels missing from the channel directory, with counts."""
     return rp.unroutable_reply_channels(reply_records(spark, folder), channel_directory(spark, folder))
+
+
+def request_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily funnel from summary commands to stored requests to model outcomes."""
+    commands = hist.validate_count(hist.filter_commands(scan_messages(spark, folder)))
+    usage = usage_docs(spark, folder).select("request_id")
+    return cp.request_funnel(commands, usage, model_responses(spark, folder))

@@ -82,3 +82,34 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "broker-1:9092", "subscribe": "chat-log",
         "startingOffsets": "earliest", "kafka.security.protocol": "PLAINTEXT"}
     assert kafka_write_options(t, "send-to-channel")["topic"] == "send-to-channel"
+
+
+def test_history_upsert_is_idempotent(spark, tmp_path):
+    from chatdigest.plans import history as hist_jobs
+    folder = f"{data_dir()}/sf0.01"
+    path = str(tmp_path / "history")
+    first = sorted(tuple(r) for r in hist_jobs.message_history_upsert(spark, folder, history_path=path).collect())
+    again = sorted(tuple(r) for r in hist_jobs.message_history_upsert(spark, folder, history_path=path).collect())
+    assert first == again
+    assert len(first) == len({r[0] for r in first})
+
+
+def test_later_fetch_wins_in_history_upsert(spark):
+    from chatdigest.operators.history import upsert_history
+    from .helpers import messages
+    old = messages(spark, [(1, "c", "a", "draft", ts("2024-01-01 09:00:00"), ts("2024-01-01 10:00:00"))])
+    new = messages(spark, [(1, "c", "a", "edited", ts("2024-01-01 09:00:00"), ts("2024-01-02 10:00:00"))])
+    assert [r["content"] for r in upsert_history(old, new).collect()] == ["edited"]
+    assert [r["content"] for r in upsert_history(upsert_history(old, new), old).collect()] == ["edited"]
+
+
+def test_clean_usage_store_merges_a_batch_once(spark, tmp_path):
+    from chatdigest.plans import usage as usage_jobs
+    folder = f"{data_dir()}/sf0.01"
+    path = str(tmp_path / "clean")
+    first = sorted(tuple(r) for r in usage_jobs.usage_store_dedup(spark, folder, store_path=path, batch_id="b1").collect())
+    again = sorted(tuple(r) for r in usage_jobs.usage_store_dedup(spark, folder, store_path=path, batch_id="b1").collect())
+    assert first == again
+    twice = {r["request_id"]: r["copies"] for r in
+             usage_jobs.usage_store_dedup(spark, folder, store_path=path, batch_id="b2").collect()}
+    assert all(twice[r[0]] == 2 * r[-1] for r in first)

@@ -108,20 +108,16 @@ def approx_heavy_channels(messages: DataFrame, share: float = 0.01, workdir: str
     """Channels holding more than ``share`` of all messages, with their counts.
 
     Per-channel counts come from partially aggregated counts, so the shuffle
-    carries one row per channel and task.  They are written to ``workdir``
-    (one row per channel) and the total is a global sum over them, returned
-    to the driver as a single number, so no task ever holds every channel.
-    Without a ``workdir`` the total comes from a window over the per-channel
-    counts.  The counts are exact, which is within any error the report allows.
+    carries one row per channel and task.  The total is a global sum over
+    them, returned to the driver as a single number, so no task ever holds
+    every channel.  With a ``workdir`` the counts (one row per channel) are
+    written there once; without it they are computed again for the filter.
+    The counts are exact, which is within any error the report allows.
     """
     per_channel = (unique_messages(messages, ("channel",))
                    .groupBy("channel").agg(F.count(F.lit(1)).alias("messages")))
-    if workdir is None:
-        total = Window.partitionBy(F.lit(1))
-        return (per_channel.withColumn("total", F.sum("messages").over(total))
-                .filter(F.col("messages") > F.col("total") * F.lit(share))
-                .select("channel", "messages"))
-    per_channel.write.mode("overwrite").parquet(workdir)
-    per_channel = per_channel.sparkSession.read.parquet(workdir)
+    if workdir is not None:
+        per_channel.write.mode("overwrite").parquet(workdir)
+        per_channel = per_channel.sparkSession.read.parquet(workdir)
     total = per_channel.agg(F.coalesce(F.sum("messages"), F.lit(0))).first()[0]
     return per_channel.filter(F.col("messages") > F.lit(share * total)).select("channel", "messages")

@@ -48,21 +48,23 @@ def command_argument(content: Column, command: str = DEFAULT_COMMAND) -> Column:
     return F.when(arg != "", arg)
 
 
-def is_valid_count(argument: Column) -> Column:
-    """1 to 10 ASCII digits with a value that fits a 32-bit signed int."""
+def is_valid_count(argument: Column, max_n: int | None = None) -> Column:
+    """1 to 10 ASCII digits with a value that fits a 32-bit signed int (and,
+    when ``max_n`` is given, is at most ``max_n``)."""
     digits = argument.rlike(r"^[0-9]{1,10}\z")
+    bound = MAX_COUNT if max_n is None else min(max_n, MAX_COUNT)
     value = F.when(digits, argument.try_cast("bigint"))
-    return F.coalesce(digits & (value <= F.lit(MAX_COUNT)), F.lit(False))
+    return F.coalesce(digits & (value <= F.lit(bound)), F.lit(False))
 
 
-def message_count(argument: Column) -> Column:
+def message_count(argument: Column, max_n: int | None = None) -> Column:
     """The requested count for a valid argument, else null."""
-    return F.when(is_valid_count(argument), argument.try_cast("bigint").cast("int"))
+    return F.when(is_valid_count(argument, max_n), argument.try_cast("bigint").cast("int"))
 
 
-def rejection_reason(argument: Column) -> Column:
+def rejection_reason(argument: Column, max_n: int | None = None) -> Column:
     """Why a command is invalid: missing, too_large or not_digits; null if valid."""
     return (F.when(argument.isNull(), F.lit("missing"))
-            .when(is_valid_count(argument), F.lit(None).cast("string"))
+            .when(is_valid_count(argument, max_n), F.lit(None).cast("string"))
             .when(argument.rlike(r"^[0-9]+\z"), F.lit("too_large"))
             .otherwise(F.lit("not_digits")))

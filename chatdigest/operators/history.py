@@ -61,14 +61,18 @@ def filter_commands(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND) ->
                     cmd.command_argument(F.col("content"), command).alias("argument")))
 
 
-def validate_count(commands: DataFrame) -> DataFrame:
-    """Add valid, n (the requested count) and reason to commands."""
+def validate_count(commands: DataFrame, max_n: int | None = None) -> DataFrame:
+    """Add valid, n (the requested count) and reason to commands.
+
+    ``max_n`` optionally bounds a request; larger counts are rejected as
+    ``too_large`` instead of building one very large chat.
+    """
     arg = F.col("argument")
     return commands.select(
         "*",
-        cmd.is_valid_count(arg).alias("valid"),
-        cmd.message_count(arg).alias("n"),
-        cmd.rejection_reason(arg).alias("reason"),
+        cmd.is_valid_count(arg, max_n).alias("valid"),
+        cmd.message_count(arg, max_n).alias("n"),
+        cmd.rejection_reason(arg, max_n).alias("reason"),
     )
 
 
@@ -134,11 +138,12 @@ def number_history(messages: DataFrame) -> DataFrame:
     return number_in_buckets(buckets, ["channel"], ["bucket"], ["ts", "message_id"], counts).drop("bucket")
 
 
-def numbered_commands(numbered: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:
+def numbered_commands(numbered: DataFrame, command: str = cmd.DEFAULT_COMMAND,
+                      max_n: int | None = None) -> DataFrame:
     """Commands of a numbered history, validated, with their history position."""
     commands = (numbered.filter(cmd.command_filter(F.col("content"), command))
                 .withColumn("argument", cmd.command_argument(F.col("content"), command)))
-    return validate_count(commands).withColumn(
+    return validate_count(commands, max_n).withColumn(
         "request_id", F.concat(F.col("channel"), F.lit(":"), F.col("message_id").cast("string")))
 
 
@@ -197,17 +202,18 @@ def nest_requests(pairs: DataFrame, oldest_first: bool = False) -> DataFrame:
 
 
 def build_requests(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND,
-                   numbered: DataFrame | None = None, oldest_first: bool = False):
+                   numbered: DataFrame | None = None, oldest_first: bool = False,
+                   max_n: int | None = None):
     """Requests for every valid command, and replies for the invalid ones.
 
     Returns (requests, rejections).  A request holds the latest min(n, k)
     messages of its channel, newest first and starting at the command, where
     k counts the command and every older message; n = 0 gives an empty chat.
     ``numbered`` is as in ``attach_history``; ``oldest_first`` as in
-    ``nest_requests``.
+    ``nest_requests``; ``max_n`` as in ``validate_count``.
     """
     numbered = numbered if numbered is not None else number_history(messages)
-    commands = numbered_commands(numbered, command)
+    commands = numbered_commands(numbered, command, max_n)
     nested = nest_requests(request_pairs(numbered, commands), oldest_first)
     empty = (commands.filter(F.col("valid") & (F.col("n") == 0))
              .select("request_id", "channel", "author", "n",

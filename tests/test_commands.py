@@ -67,3 +67,11 @@ def test_rejections_cover_invalid_only(spark):
     out = hist.reject_invalid(hist.validate_count(hist.filter_commands(messages(spark, rows))), "enter a number")
     assert sorted((r["channel"], r["message_id"], r["text"]) for r in out.collect()) == [
         ("c1", 2, "enter a number"), ("c2", 3, "enter a number")]
+
+
+def test_optional_bound_on_the_count(spark):
+    rows = [(1, "c", "a#1", "!summarize 10", ts("2024-01-01 09:00:00")),
+            (2, "c", "a#1", "!summarize 11", ts("2024-01-01 09:00:01"))]
+    got = {r["message_id"]: (r["valid"], r["n"], r["reason"])
+           for r in hist.validate_count(hist.filter_commands(messages(spark, rows)), max_n=10).collect()}
+    assert got == {1: (True, 10, None), 2: (False, None, "too_large")}

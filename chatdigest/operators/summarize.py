@@ -6,9 +6,9 @@ more letters; a word's weight is the number of the request's messages that
 contain it; a message with words scores floor(1000 * sum(weights) / words).
 The two best messages, ties to the later date (nulls last) and then the lower
 array position, are joined oldest first.  Everything runs as DataFrame
-operations: word weights are a partially aggregated count per (request,
-word) and the best two per request come from a row_number filter that Spark
-evaluates as a group limit before shuffling.
+operations: word weights are a window count per (request, word), scores a
+partially aggregated sum per message, and the best two per request come from
+a row_number filter that Spark evaluates as a group limit before shuffling.
 """
 
 from __future__ import annotations

@@ -116,12 +116,12 @@ class CleanUsageStore:
     def current(self) -> DataFrame | None:
         return versioned.read_current(self.spark, f"{self.path}/docs")
 
-    def merged_batches(self) -> set[str]:
+    def has_merged(self, batch_id: str) -> bool:
         done = versioned.read_current(self.spark, f"{self.path}/batches")
-        return set() if done is None else {r[0] for r in done.collect()}
+        return done is not None and done.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def merge(self, docs: DataFrame, batch_id: str) -> DataFrame:
-        if batch_id in self.merged_batches():
+        if self.has_merged(batch_id):
             return self.current()
         fresh = us.dedupe_usage(docs)
         current = self.current()
@@ -132,9 +132,9 @@ class CleanUsageStore:
                      .select("request_id", "first.channel", "first.author", "first.ingested_at",
                              "first.ingest_date", "first.raw", "copies"))
         result = versioned.commit(fresh, f"{self.path}/docs")
-        batches = sorted(self.merged_batches() | {batch_id})
-        versioned.commit(self.spark.createDataFrame([(b,) for b in batches], "batch_id string"),
-                         f"{self.path}/batches")
+        added = self.spark.createDataFrame([(batch_id,)], "batch_id string")
+        done = versioned.read_current(self.spark, f"{self.path}/batches")
+        versioned.commit(added if done is None else done.unionByName(added), f"{self.path}/batches")
         return result
 
 

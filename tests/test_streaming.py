@@ -148,3 +148,27 @@ def test_resume_requires_recorded_progress(spark, tmp_path):
     stream = ingest.line_stream(spark, src, kind="table")
     with pytest.raises(FileNotFoundError):
         stream_resume(stream, lambda b, i: None, str(tmp_path / "missing"))
+
+
+def test_live_counts_drop_events_behind_the_watermark(spark, tmp_path):
+    from chatdigest.sources import versioned
+    from chatdigest.streaming import live
+    import datetime as dt
+    src = str(tmp_path / "usage")
+
+    def publish(days):
+        rows = [(f"c:{i}", "c", "a", None, dt.datetime(2024, 1, d, 12), dt.date(2024, 1, d), "{}", "/l", "1",
+                 None, None) for i, d in enumerate(days)]
+        spark.createDataFrame(rows, schemas.USAGE_DOC).write.mode("append").parquet(src)
+
+    table, ck = str(tmp_path / "daily"), str(tmp_path / "ck")
+
+    def run():
+        counts = live.daily_counts_stream(live.usage_stream(spark, src, max_files_per_trigger=1), "2 days")
+        live.keep_daily_counts(counts, table, ck)
+        return {r["day"].day: r["requests"] for r in versioned.read_current(spark, table).collect()}
+
+    publish([10, 10, 11])
+    assert run() == {10: 2, 11: 1}
+    publish([11, 1])      # Jan 1 is nine days behind the newest event: dropped
+    assert run() == {10: 2, 11: 2}

@@ -21,14 +21,16 @@ MODULES = (history, requests, usage, service, streams)
 
 
 def jobs() -> dict:
-    """Every job: public plan functions whose first parameters are (spark, folder)."""
+    """Every job: public plan functions taking (spark, folder) and only optional parameters."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            required = [p for p in params[2:] if p.default is inspect.Parameter.empty]
+            if names[:2] == ["spark", "folder"] and not required:
                 found[name] = fn
     return found
 

@@ -172,3 +172,15 @@ def test_live_counts_drop_events_behind_the_watermark(spark, tmp_path):
     assert run() == {10: 2, 11: 1}
     publish([11, 1])      # Jan 1 is nine days behind the newest event: dropped
     assert run() == {10: 2, 11: 2}
+
+
+def test_same_request_twice_gives_two_replies(spark, tmp_path):
+    value = request_line("21", "ada#0001", ["deploy friday", "deploy ticket"]).encode()
+    src = str(tmp_path / "requests")
+    spark.createDataFrame([(None, value, "chat-log", 0, 0, None), (None, value, "chat-log", 0, 5, None)],
+                          schemas.TOPIC_RECORD).write.parquet(src)
+    out = str(tmp_path / "out")
+    replies.stream_summaries(read_topic(spark, file_transport(str(tmp_path)), "requests", stream=True),
+                             out, file_transport(str(tmp_path / "topics")), "replies", str(tmp_path / "ck"))
+    got = sorted((r["offset"], r["key"], r["value"]) for r in spark.read.parquet(f"{out}/replies").collect())
+    assert got == [(0, "21", "deploy friday\ndeploy ticket"), (5, "21", "deploy friday\ndeploy ticket")]

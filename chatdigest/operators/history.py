@@ -106,9 +106,12 @@ def number_in_buckets(df: DataFrame, group: list[str], bucket: list[str], order:
     task ever sorting a whole group.
 
     ``bucket`` columns cut each group into consecutive ranges of that order
-    (a day, a block of offsets); rows are numbered inside their bucket and
+    (an hour, a block of offsets); rows are numbered inside their bucket and
     shifted by the number of rows in the group's earlier buckets.  ``counts``
-    may supply (group, bucket, bucket_count) computed more cheaply elsewhere.
+    may supply (group, bucket, bucket_count) computed more cheaply elsewhere;
+    otherwise they are counted from ``df``.  The small table of offsets is
+    joined back on (group, bucket), which the numbered rows are already
+    partitioned by.
     """
     inside = Window.partitionBy(*group, *bucket).orderBy(*order)
     numbered = df.withColumn("_in_bucket", F.row_number().over(inside))
@@ -128,14 +131,17 @@ def number_history(messages: DataFrame) -> DataFrame:
 
     Numbering goes by (channel, hour) buckets (see ``number_in_buckets``), so
     a hot channel, even a burst within one day, is spread over many tasks.
-    The bucket counts come from a distinct count over three narrow columns,
-    so the second pass over the input reads no message text.
+    Full rows are shuffled once, hashed on (channel, hour): removing copies
+    and numbering both run on that partitioning.  Bucket sizes come from a
+    distinct count over three narrow columns, so the second pass over the
+    input reads no message text.
     """
     hour = F.date_trunc("hour", F.col("ts"))
-    buckets = unique_messages(messages).withColumn("bucket", hour)
+    rows = messages.select(*MESSAGE_COLUMNS).withColumn("bucket", hour)
+    unique = rows.repartition("channel", "bucket").distinct()
     counts = (messages.select("channel", hour.alias("bucket"), "message_id")
               .groupBy("channel", "bucket").agg(F.countDistinct("message_id").alias("bucket_count")))
-    return number_in_buckets(buckets, ["channel"], ["bucket"], ["ts", "message_id"], counts).drop("bucket")
+    return number_in_buckets(unique, ["channel"], ["bucket"], ["ts", "message_id"], counts).drop("bucket")
 
 
 def numbered_commands(numbered: DataFrame, command: str = cmd.DEFAULT_COMMAND,

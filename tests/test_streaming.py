@@ -184,3 +184,24 @@ def test_same_request_twice_gives_two_replies(spark, tmp_path):
                              out, file_transport(str(tmp_path / "topics")), "replies", str(tmp_path / "ck"))
     got = sorted((r["offset"], r["key"], r["value"]) for r in spark.read.parquet(f"{out}/replies").collect())
     assert got == [(0, "21", "deploy friday\ndeploy ticket"), (5, "21", "deploy friday\ndeploy ticket")]
+
+
+def test_assembled_requests_carry_buffers_across_batches(spark, tmp_path):
+    from .test_history import random_history
+    from .helpers import messages
+    from chatdigest.streaming.runner import run_stream
+    rows = random_history(11, 240)
+    ordered = sorted({r[0]: r for r in rows}.values(), key=lambda r: (r[4], r[0]))
+    src = str(tmp_path / "messages")
+    for i in range(4):   # four files in time order, one micro-batch each
+        part = ordered[i * 60:(i + 1) * 60]
+        messages(spark, part).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schemas.CHAT_MESSAGES).option("maxFilesPerTrigger", 1).parquet(src)
+    out = str(tmp_path / "pairs")
+    run_stream(assemble.assemble_requests(stream, max_buffer=10_000),
+               lambda b, i: b.write.mode("append").parquet(out), str(tmp_path / "ck"))
+    got = {r["request_id"]: [m["content"] for m in r["chat"]]
+           for r in assemble.nest_assembled(spark.read.parquet(out)).collect()}
+    expected = {r["request_id"]: [m["content"] for m in r["chat"]]
+                for r in hist.build_requests(messages(spark, rows))[0].collect()}
+    assert got == expected

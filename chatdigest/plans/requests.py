@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,14 +74,19 @@ def ingest_request_log(spark: SparkSession, folder: str, out_dir: str | None = N
     """
     out = out_dir or new_run_dir(spark, "ingest")
     transport = transport or file_transport(f"{out}/topics")
-    parsed = rq.parse_lines(request_lines(spark, folder))
-    usable = parsed.filter(F.col("reason").isNull())
-    docs = rq.add_ingest_envelope(usable, request_id=rq.request_id_from_line())
-    sinks.write_usage_store(docs, f"{out}/usage-store")
+    # Parsed once for both outputs; the cache is dropped once both are written
+    # (a lost executor's blocks are recomputed from the lines).
+    parsed = rq.parse_lines(request_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        usable = parsed.filter(F.col("reason").isNull())
+        docs = rq.add_ingest_envelope(usable, request_id=rq.request_id_from_line())
+        sinks.write_usage_store(docs, f"{out}/usage-store")
+        sinks.write_rejects(parsed.filter(F.col("reason").isNotNull())
+                            .select("source_path", "line_no", "reason"), f"{out}/rejects")
+    finally:
+        parsed.unpersist()
     stored = spark.read.parquet(f"{out}/usage-store")
     sinks.publish_requests(stored, transport, topic)
-    sinks.write_rejects(parsed.filter(F.col("reason").isNotNull())
-                        .select("source_path", "line_no", "reason"), f"{out}/rejects")
     if echo_rows:
         stored.select("ingested_at", "channel", "author").show(echo_rows, truncate=False)
     return rq.ingest_summary(stored)

@@ -33,6 +33,7 @@ def brute_requests(rows):
 
 
 def random_history(seed: int, n: int = 400):
+    # Made-up chat history for the test: invented channels, people and text.
     rnd = random.Random(seed)
     start = dt.datetime(2024, 1, 1)
     rows = []

@@ -33,6 +33,7 @@ VOCAB = ["release", "friday", "deploy", "Deploy", "ticket", "meeting", "merge",
 
 
 def random_chat(rnd):
+    # Made-up chat turns for the test, drawn from a small invented vocabulary.
     chat = []
     for _ in range(rnd.randrange(0, 9)):
         if rnd.random() < 0.1:
@@ -76,6 +77,7 @@ class FlakyClient(sm.CompletionClient):
 
 
 def test_fallback_affects_only_failing_rows(spark):
+    # Made-up prompts for the test; the words steer the fake client's failures.
     prompts = spark.createDataFrame([("1", "fine"), ("2", "boom"), ("3", "retry me"), ("4", "empty"), ("5", "x" * 50)],
                                     "k string, prompt string")
     backend = sm.Backend(factory=FlakyClient, retry_wait_seconds=0.0)

@@ -92,6 +92,7 @@ def test_prompt_and_lines(spark):
 
 
 def test_completion_text(spark):
+    # Made-up completion-service bodies for the test, including broken ones.
     bodies = [
         json.dumps({"choices": [{"text": "\n\nhi ", "finish_reason": "stop"}]}),
         json.dumps({"choices": [{"text": "  two 　 ", "finish_reason": "length"}, {"text": "other"}]}),

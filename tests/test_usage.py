@@ -88,3 +88,34 @@ def test_panels_sum_to_total(spark):
 def test_fixed_week_jobs_run(spark, job):
     folder = f"{data_dir()}/sf0.01"
     assert getattr(usage_jobs, job)(spark, folder, as_of=dt.date(2024, 1, 17)).count() >= 1
+
+
+def test_named_top_channels_keep_unlisted_and_other_nameless(spark):
+    # Made-up usage and directory rows for the test.
+    rows = ([("c1", "ann", ts("2024-01-15 10:00:00"))] * 3 + [("c9", "bob", ts("2024-01-15 11:00:00"))] * 2
+            + [(f"x{i}", "cy", ts("2024-01-16 11:00:00")) for i in range(5)])
+    directory = spark.createDataFrame([("c1", "general")], "channel string, name string")
+    top = us.top_channels(docs(spark, rows), 5)
+    got = sorted((r["rank"], r["channel"], r["name"], r["requests"], r["is_other"])
+                 for r in us.top_channels_named(top, directory).collect())
+    assert got == [(1, "c1", "general", 3, False), (2, "c9", None, 2, False), (3, "x0", None, 1, False),
+                   (4, "x1", None, 1, False), (5, "x2", None, 1, False), (6, "Other", None, 2, True)]
+
+
+def test_ingest_lag_and_sizes_with_missing_chats(spark):
+    schema = ("ingest_date date, ingested_at timestamp, channel string, "
+              "chat array<struct<author:string,content:string,date:timestamp>>")
+    # Made-up usage documents: a measured one, a late one, and three without a lag.
+    rows = [
+        (dt.date(2024, 1, 2), ts("2024-01-02 10:00:30"), "c", [("a", "!summarize 1", ts("2024-01-02 10:00:00"))]),
+        (dt.date(2024, 1, 2), ts("2024-01-02 12:00:00"), "c", [("a", "!summarize 2", ts("2024-01-02 10:00:00")), None]),
+        (dt.date(2024, 1, 2), ts("2024-01-02 12:00:00"), "c", None),
+        (dt.date(2024, 1, 2), ts("2024-01-02 12:00:00"), "d", []),
+        (dt.date(2024, 1, 2), ts("2024-01-02 12:00:00"), None, [("a", "x", None)]),
+    ]
+    usage = spark.createDataFrame(rows, schema)
+    lag = us.ingest_lag(usage).collect()[0]
+    assert (lag["documents"], lag["measured"], lag["late"], lag["max_lag_seconds"]) == (5, 2, 1, 7200)
+    sizes = {r["channel"]: (r["requests"], r["empty"], r["mean_size"], r["max_size"])
+             for r in us.request_size_stats(usage).collect()}
+    assert sizes == {"c": (3, 1, 1.0, 2), "d": (1, 1, 0.0, 0)}

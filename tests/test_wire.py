@@ -124,3 +124,30 @@ def test_reply_routing(spark):
         (0, 5): ("bad_value", None, None, None), (0, 6): ("unknown_channel", None, None, None),
         (1, 1): ("delivered", "7", "", 1), (1, 2): ("bad_key", None, None, None),
         (1, 3): ("bad_key", None, None, None)}
+
+
+def test_token_counts_take_integers_only(spark):
+    # Made-up completion bodies for the test.
+    bodies = [
+        json.dumps({"choices": [], "usage": {"prompt_tokens": 10, "completion_tokens": 5, "total_tokens": 15}}),
+        '{"usage": {"prompt_tokens": 12.0, "completion_tokens": "7", "total_tokens": 3}}',
+        json.dumps({"usage": "none"}),
+        json.dumps({"error": {"message": "busy"}}),
+        None,
+    ]
+    df = spark.createDataFrame([("r", i + 1, 200, b, None, None) for i, b in enumerate(bodies)],
+                               "request_id string, attempt int, status int, body string, error string, received_at timestamp")
+    df = df.withColumn("received_at", F.lit("2024-01-05 10:00:00").cast("timestamp"))
+    row = cp.token_usage_by_day(df).collect()[0]
+    assert (row["responses"], row["prompt_tokens"], row["completion_tokens"], row["total_tokens"]) == (2, 10, 5, 18)
+
+
+def test_final_attempt_decides_the_outcome(spark):
+    ok = json.dumps({"choices": [{"text": " fine "}]})
+    rows = [("a", 1, 500, json.dumps({"error": {}}), None), ("a", 2, 200, ok, None),
+            ("b", 1, 200, ok, None), ("b", 2, None, None, "timeout")]
+    df = spark.createDataFrame([r + (None,) for r in rows],
+                               "request_id string, attempt int, status int, body string, error string, received_at timestamp")
+    got = {r["request_id"]: (r["attempts"], r["final_attempt"], r["status"], r["summary"])
+           for r in cp.completion_outcomes(df, fallback="FALLBACK").collect()}
+    assert got == {"a": (2, 2, "ok", "fine"), "b": (2, 2, "backend_error", "FALLBACK")}

@@ -95,3 +95,14 @@ def test_chunked_summaries_finish(spark, tmp_path):
     out = {r["k"]: r for r in sm.chunked_summaries(df, "k", sm.local_backend(), 1500, str(tmp_path)).collect()}
     assert out["long"]["status"] == "ok" and out["long"]["rounds"] >= 2
     assert out["short"]["rounds"] == 1 and out["none"]["status"] == "ok"
+
+
+def test_local_client_answers_in_completion_shape():
+    # Made-up transcript prompt for the test.
+    prompt = ("[2024-01-01 09:00:02]ann#1: deploy friday release\n"
+              "[2024-01-01 09:00:01]bob#2: release notes ready\n"
+              "[2024-01-01 09:00:00]cy#3: ok\nTl;Dr:")
+    body = json.loads(sm.LocalExtractiveClient().complete([prompt], sm.DEFAULT_PARAMS)[0])
+    text = body["choices"][0]["text"].strip()
+    assert text.split("\n") == ["release notes ready", "deploy friday release"]
+    assert body["usage"]["total_tokens"] == body["usage"]["prompt_tokens"] + body["usage"]["completion_tokens"]

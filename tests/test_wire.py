@@ -151,3 +151,18 @@ def test_final_attempt_decides_the_outcome(spark):
     got = {r["request_id"]: (r["attempts"], r["final_attempt"], r["status"], r["summary"])
            for r in cp.completion_outcomes(df, fallback="FALLBACK").collect()}
     assert got == {"a": (2, 2, "ok", "fine"), "b": (2, 2, "backend_error", "FALLBACK")}
+
+
+def test_outbox_positions_across_offset_blocks(spark):
+    import random
+    from chatdigest.operators.replies import OUTBOX_BLOCK
+    rnd = random.Random(5)
+    # Made-up routed replies: two channels, offsets spread over many blocks and two partitions.
+    rows = [(p, rnd.randrange(0, 40 * OUTBOX_BLOCK), rnd.choice(["1", "2"]), "t", "delivered")
+            for p in (0, 1) for _ in range(300)]
+    rows = list({(r[0], r[1]): r for r in rows}.values())
+    routed = spark.createDataFrame(rows, "partition int, offset bigint, channel string, text string, outcome string")
+    got = {(r["partition"], r["offset"]): r["position"] for r in rp.number_outbox(routed).collect()}
+    for channel in ("1", "2"):
+        ordered = sorted((r[0], r[1]) for r in rows if r[2] == channel)
+        assert [got[k] for k in ordered] == list(range(1, len(ordered) + 1))

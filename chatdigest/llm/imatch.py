@@ -18,23 +18,24 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatdigest.llm.columns import blocks, split_words, texts
+from chatdigest.llm.columns import blocks, offsets, split_words, texts
 
 TERM_BUCKETS = 1 << 20
 SLICES = 64
 FAN_IN = 1024
 MIN_IDF, MAX_IDF = 3.0, 14.0
 #: (parts, subsets): the lexicon is dealt into so many parts, the first of which serve as subsets.
-LEVELS = [(4, 4), (16, 8), (64, 8), (256, 8), (1024, 8)]
+LEVELS = [(4, 4), (16, 16), (64, 32), (256, 64), (1024, 64)]
 N_SUBSETS = sum(subsets for _, subsets in LEVELS)
-DIGITS = 4
+DIGITS = 2
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +76,7 @@ class Lexicon:
             own = part < subsets
             np.add.at(sums, text[own] * N_SUBSETS + first + part[own], mixed[own])
             first += subsets
-        short = np.where(sums == 0, 0, 1 + sums % np.uint64(16 ** DIGITS - 1)).astype(">u2")
+        short = np.where(sums == 0, 0, 1 + sums % np.uint64(16 ** DIGITS - 1)).astype(np.uint8)
         digits = short.tobytes().hex()
         size = N_SUBSETS * DIGITS
         return [digits[i:i + size] for i in range(0, len(digits), size)]
@@ -143,13 +144,19 @@ def add_fingerprints(docs: DataFrame, lexicon: Lexicon, columns: dict[str, str])
     return rows.mapInArrow(run, schema).toDF(*docs.columns, *columns.values())
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of equal subset hashes, among those that either fingerprint has; 1 for equal fingerprints."""
-    piece = [(F.substring(a, 1 + DIGITS * i, DIGITS), F.substring(b, 1 + DIGITS * i, DIGITS)) for i in range(N_SUBSETS)]
-    empty = "0" * DIGITS
-    used = sum((((x != empty) | (y != empty)).cast("int") for x, y in piece), F.lit(0))
-    equal = sum((((x == y) & (x != empty)).cast("int") for x, y in piece), F.lit(0))
-    return F.when(a == b, 1.0).otherwise(equal / used)
+@F.pandas_udf("double")
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How alike two fingerprints are, from 0 to 1 (equal).
+
+    Coarse subsets tell near copies apart, fine ones still agree after large
+    edits.  The level with the greatest share of equal hashes counts, less a
+    little where few of its subsets hold any term.
+    """
+    x, y = (np.frombuffer(bytes.fromhex("".join(s)), np.uint8).reshape(len(s), N_SUBSETS) for s in (a, b))
+    used, equal = (x > 0) | (y > 0), (x == y) & (x > 0)
+    starts = offsets(np.array([subsets for _, subsets in LEVELS]))[:-1]
+    shares = np.add.reduceat(equal, starts, axis=1, dtype=float) / (np.add.reduceat(used, starts, axis=1, dtype=int) + 2)
+    return pd.Series(np.where((x == y).all(1), 1.0, shares.max(1)))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ from chatdigest.llm.columns import blocks, gather, offsets, texts
 RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the rank file: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
+MAX_STATES = 300_000
 CACHED_PARTS = 300_000
 START = -1
 

@@ -25,6 +25,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from chatdigest.llm.columns import blocks, offsets, split_words, texts
 
@@ -144,7 +145,7 @@ def add_fingerprints(docs: DataFrame, lexicon: Lexicon, columns: dict[str, str])
     return rows.mapInArrow(run, schema).toDF(*docs.columns, *columns.values())
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """How alike two fingerprints are, from 0 to 1 (equal).
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import codecs
 import functools
+import marshal
 import os
 from collections.abc import Iterable, Iterator
 
@@ -29,8 +30,8 @@ from chatdigest.llm.columns import blocks, gather, offsets, texts
 RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the rank file: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 300_000
-CACHED_PARTS = 300_000
+MAX_STATES = 250_000
+CACHED_PARTS = 250_000
 START = -1
 
 
@@ -39,6 +40,7 @@ class MergeTransducer:
 
     A state is a tuple of readings (tokens, partial): the tokens since the last
     emitted one, which stands first, and the bytes of the token under way.
+    States are kept serialized, which takes a fraction of the memory.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -49,12 +51,16 @@ class MergeTransducer:
         self._reset()
 
     def _reset(self) -> None:
-        first = (((START,), b""),)
+        first = self._packed((((START,), b""),))
         self.states = [first]
         self.numbers = {first: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.pairs.clear()
 
+    @staticmethod
+    def _packed(readings: tuple) -> bytes:
+        return marshal.dumps(readings, 2)  # this version writes equal readings alike
+
     def _merged(self, data: bytes) -> list[bytes]:
         """Tokens of a short string by merging the best-ranked neighbours until none merge."""
         parts = [data[i:i + 1] for i in range(len(data))]
@@ -77,7 +83,7 @@ class MergeTransducer:
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Work out where a state goes on a byte, and the tokens that this settles."""
         readings, ended = [], None
-        for tokens, partial in self.states[state]:
+        for tokens, partial in marshal.loads(self.states[state]):
             partial += bytes((byte,))
             if partial in self.prefixes:
                 readings.append((tokens, partial))
@@ -90,6 +96,7 @@ class MergeTransducer:
         after = tuple((tokens[keep:], partial) for tokens, partial in readings)
         if all(len(tokens) > 1 for tokens, _ in after):  # the emitted token no longer matters
             after = tuple(((START, *tokens[1:]), partial) for tokens, partial in after)
+        after = self._packed(after)
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
@@ -105,21 +112,21 @@ class MergeTransducer:
             move = moves.get(state << 8 | byte) or self._move(state, byte)
             state = move[0]
             yield from move[1]
-        yield from next(tokens[1:] for tokens, partial in self.states[state] if not partial)
+        yield from next(tokens[1:] for tokens, partial in marshal.loads(self.states[state]) if not partial)
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 class ByteEncoder:
-    """Encodes and decodes texts with one rank file."""
+    """Encodes texts with one rank file and remembers up to ``CACHED_PARTS`` parts of texts."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.transducer = MergeTransducer(ranks)
+        self.transducer = MergeTransducer(read_ranks(path))
         self.find = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
-        tokens = [self.transducer.tokens.get(i, b"") for i in range(max(ranks.values()) + 1)]
-        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.starts, self.bytes = offsets(self.sizes), np.frombuffer(b"".join(tokens), np.uint8)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; each match of the split pattern is encoded separately."""
@@ -133,6 +140,16 @@ class ByteEncoder:
             coded.append(ids)
         return np.frombuffer(b"".join(coded), np.int32)
 
+
+class ByteDecoder:
+    """Decodes token ids with one rank file."""
+
+    def __init__(self, path: str):
+        tokens = sorted(read_ranks(path).items(), key=lambda item: item[1])
+        self.sizes = np.zeros(tokens[-1][1] + 1, np.int64)
+        self.sizes[[rank for _, rank in tokens]] = [len(token) for token, _ in tokens]
+        self.starts, self.bytes = offsets(self.sizes), np.frombuffer(b"".join(t for t, _ in tokens), np.uint8)
+
     def decode(self, ids: np.ndarray, chunk: int = 1 << 16) -> Iterator[str]:
         """Text of token ids, chunk by chunk.
 
@@ -147,10 +164,21 @@ class ByteEncoder:
         yield utf8.decode(b"", final=True)
 
 
+def _ranks_path(folder: str | None) -> str:
+    """The rank file in ``folder``, by default the environment's TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
+
+
 @functools.cache
 def byte_encoder(folder: str | None = None) -> ByteEncoder:
-    """The encoder of this process; ``folder`` defaults to the environment's TOKENIZER_DIR."""
-    return ByteEncoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS))
+    """The encoder of this process."""
+    return ByteEncoder(_ranks_path(folder))
+
+
+@functools.cache
+def byte_decoder(folder: str | None = None) -> ByteDecoder:
+    """The decoder of this process."""
+    return ByteDecoder(_ranks_path(folder))
 
 
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -178,9 +206,9 @@ def decode_documents(encoded: DataFrame, ids_col: str = "ids", tokenizer_dir: st
     rows = encoded.toDF(*plain)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(tokenizer_dir)
+        decoder = byte_decoder(tokenizer_dir)
         for batch in batches:
-            out = ["".join(encoder.decode(ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)))
+            out = ["".join(decoder.decode(ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)))
                    for ids in batch.column(at)]
             yield pa.record_batch([*batch.columns, pa.array(out, pa.string())], names=[*plain, "decoded"])
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatdigest.llm.columns import blocks, offsets, split_words, texts
-from chatdigest.llm.sampling import fold, labelled_sample
+from chatdigest.llm.sampling import fit_in_task, fold, labelled_sample
 
 #: First code point of ranges in ascending order, with the script of their letters; each ends where the next begins.
 SCRIPTS = [
@@ -157,8 +157,8 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit on up to ``per_language`` documents of every non-null value of ``lang_col``."""
-    sample = labelled_sample(docs, docs.select(id_col, F.col(lang_col).alias("label")), per_language, id_col, text_col)
-    return LanguageModel.fit(sample.column("text").combine_chunks(), sample.column("label").to_pylist())
+    sample = labelled_sample(docs, docs.select(id_col, F.col(lang_col).cast("string").alias("label")), per_language, id_col, text_col)
+    return fit_in_task(sample, lambda column, languages: LanguageModel.fit(column, languages.to_pylist()))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

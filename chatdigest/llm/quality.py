@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatdigest.llm.columns import blocks, offsets, texts
-from chatdigest.llm.sampling import fold, labelled_sample
+from chatdigest.llm.sampling import fit_in_task, fold, labelled_sample
 from chatdigest.llm.training import Adam, sigmoid
 
 PER_LABEL = 1500
@@ -128,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on up to ``per_label`` documents with each value (0, 1) of the column quality of ``labels``."""
     known = labels.select(id_col, F.col("quality").cast("int").alias("label")).where("label in (0, 1)")
     sample = labelled_sample(docs, known, per_label, id_col, text_col)
-    return fit_quality(sample.column("text").combine_chunks(), sample.column("label").to_numpy() == 1)
+    return fit_in_task(sample, lambda column, good: fit_quality(column, good.to_numpy() == 1))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:

@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> pa.Table:
-    """(text, label) of up to ``per_label`` documents of every label, chosen by a hash of the id.
+                    text_col: str = "text") -> DataFrame:
+    """(place, text, label) of up to ``per_label`` documents of every label, chosen by a hash of the id.
 
-    ``labels`` has the id column and ``label``.  The rows are brought to the
-    driver, so ``per_label`` bounds what a fit can use; the ids alone are ranked
-    and only the chosen documents' texts are read on.
+    ``labels`` has the id column and ``label``.  The ids alone are ranked, and
+    only the chosen documents' texts are read on.
     """
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col))
     chosen = (labels.select(id_col, "label").dropna().distinct().withColumn("place", place)
               .where(F.col("place") <= per_label).drop("place"))
-    return (docs.select(id_col, F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    return (docs.select(id_col, F.col(text_col).cast("string").alias("text")).where(F.col("text").isNotNull())
             .join(F.broadcast(chosen), id_col)  # at most per_label ids for each label
-            .orderBy(F.xxhash64(id_col), id_col).select("text", "label").toArrow())
+            .select(F.xxhash64(id_col).alias("place"), "text", F.col("label")))
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Array, pa.Array], Any]) -> Any:
+    """``fit(texts, labels)`` in one task over a bounded sample; only the model comes to the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        model = fit(*(pa.concat_arrays([pa.array([], kind), *(b.column(name) for b in held)])
+                      for name, kind in (("text", pa.string()), ("label", label))))
+        yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    label = pa.int32() if dict(sample.dtypes)["label"] == "int" else pa.string()
+    one = sample.repartition(1).sortWithinPartitions("place", "text").mapInArrow(run, "model binary")
+    return pickle.loads(one.first()["model"])
 
 
 def fold(id_col: str, n: int):

@@ -28,7 +28,8 @@ from chatdigest.llm.columns import blocks, offsets, split_words, texts
 
 WINDOW_WORDS = 13
 BASE = np.uint64(0x9E3779B97F4A7C15)
-BUCKET_BYTES = 4 << 20
+#: Text whose windows one bucket takes, and the least number of buckets.
+BUCKET_BYTES, MIN_BUCKETS = 16 << 20, 64
 LAST_ID = 2**63 - 1
 
 
@@ -175,7 +176,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     narrow = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("owner"),
                          F.col(text_col).cast("string").alias("text"))
     total = narrow.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = 16 + total // BUCKET_BYTES
+    n_buckets = max(MIN_BUCKETS, total // BUCKET_BYTES)
     answers = (narrow.mapInArrow(_announce(n_buckets, window), MESSAGE)
                .groupBy("bucket").applyInArrow(_answer, ANSWER)
                .groupBy("owner").agg(F.collect_list("hashes").alias("hashes"), F.collect_list("starts").alias("starts")))

@@ -11,15 +11,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SPARE = 4
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(place, text, label) of up to ``per_label`` documents of every label, chosen by a hash of the id.
 
-    ``labels`` has the id column and ``label``.  The ids alone are ranked, and
-    only the chosen documents' texts are read on.
+    ``labels`` has the id column and ``label``, of few distinct values.  Labels
+    are counted first, so that only about ``SPARE`` times the wanted ids are
+    ranked; only the chosen documents' texts are read on.
     """
+    labels = labels.select(id_col, "label").dropna()
+    share = labels.groupBy("label").agg((F.lit(SPARE * per_label) / F.count("*")).alias("share"))
+    some = labels.join(F.broadcast(share), "label").where(
+        F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= F.col("share") * (1 << 30))
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col))
-    chosen = (labels.select(id_col, "label").dropna().distinct().withColumn("place", place)
+    chosen = (some.select(id_col, "label").distinct().withColumn("place", place)
               .where(F.col("place") <= per_label).drop("place"))
     return (docs.select(id_col, F.col(text_col).cast("string").alias("text")).where(F.col("text").isNotNull())
             .join(F.broadcast(chosen), id_col)  # at most per_label ids for each label

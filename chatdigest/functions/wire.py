@@ -23,21 +23,28 @@ _RAW_CHAT = "array<struct<author string, content string, date string>>"
 
 
 def _variant_of_single(text_sql: str) -> str:
-    """SQL for a one-element array holding the JSON value of ``text_sql``.
+    """SQL for an array holding the JSON value of ``text_sql`` and a hash of the text.
 
     Spark's JSON readers stop after the first value and ignore what follows.
-    Wrapping the text in brackets turns trailing values or junk into a syntax
-    error or a second element, so exactly one complete JSON value is the only
-    way to get an array of size one.
+    The text therefore stands in an array before its own hash.  Text that closes
+    the array itself never gets to the hash, so only one complete JSON value
+    gives an array of these two elements; see ``_sealed_value``.
     """
-    return f"try_variant_get(try_parse_json(concat('[', {text_sql}, ']')), '$', 'array<variant>')"
+    return (f"try_variant_get(try_parse_json(concat('[', {text_sql}, ',\"', xxhash64({text_sql}), '\"]')), "
+            "'$', 'array<variant>')")
+
+
+def _sealed_value(array_sql: str, text_sql: str) -> str:
+    """SQL for the value in an array of ``_variant_of_single``, else null."""
+    return (f"CASE WHEN size({array_sql}) = 2 AND try_variant_get({array_sql}[1], '$', 'string') "
+            f"= cast(xxhash64({text_sql}) AS string) THEN {array_sql}[0] END")
 
 
 def _single_object(df, text_col: str, arr: str, v: str):
     """Add column ``v``: the VARIANT of ``text_col`` when it is one JSON object."""
     starts_object = F.col(text_col).rlike(r"^[ \t\r\n]*\{")
     return (df.withColumn(arr, F.expr(_variant_of_single(f"`{text_col}`")))
-              .withColumn(v, F.when((F.size(F.col(arr)) == 1) & starts_object, F.col(arr)[0]))
+              .withColumn(v, F.when(starts_object, F.expr(_sealed_value(arr, f"`{text_col}`"))))
               .drop(arr))
 
 
@@ -72,7 +79,7 @@ def parse_request_json(df, text_col: str, prefix: str = "req_"):
     v = f"{prefix}v"
     staged = (df
               .withColumn(arr, F.expr(_variant_of_single(t)))
-              .withColumn(v, F.expr(f"CASE WHEN size({arr}) = 1 THEN {arr}[0] END")))
+              .withColumn(v, F.expr(_sealed_value(arr, t))))
     channel_v = f"variant_get({v}, '$.channel')"
     author_v = f"variant_get({v}, '$.author')"
     channel_text = (f"CASE WHEN {json_kind(channel_v)} = 'STRING' THEN variant_get({channel_v}, '$', 'string') "
@@ -117,10 +124,10 @@ def once_per_row(df, keep: list[str], fields: Column):
 
 
 def chat_with_text_dates(chat: Column) -> Column:
-    """Chat array with each date rendered the way request logs write it."""
-    return F.transform(chat, lambda m: F.struct(
+    """Chat array with each date rendered the way request logs write it; null elements stay null."""
+    return F.transform(chat, lambda m: F.when(m.isNotNull(), F.struct(
         m["author"].alias("author"), m["content"].alias("content"),
-        render_timestamp(m["date"]).alias("date")))
+        render_timestamp(m["date"]).alias("date"))))
 
 
 def encode_request_json(channel: Column, author: Column, chat: Column, **extra: Column) -> Column:

@@ -30,9 +30,9 @@ def week_bounds(as_of: dt.date, week_start: str = "sunday", tz: str = "UTC"):
     return start.astimezone(utc), end.astimezone(utc)
 
 
-def latest_ingest_date(usage: DataFrame) -> dt.date | None:
-    """The newest ingest date in the store: the dashboard's "now" when none is given."""
-    return usage.agg(F.max("ingest_date")).first()[0]
+def latest_ingest_date(usage: DataFrame) -> dt.date:
+    """The newest ingest date in the store: the dashboard's "now" when none is given (today for an empty store)."""
+    return usage.agg(F.max("ingest_date")).first()[0] or dt.datetime.now(dt.timezone.utc).date()
 
 
 def as_date(value) -> dt.date:
@@ -46,8 +46,7 @@ def as_date(value) -> dt.date:
 def filter_time_range(usage: DataFrame, as_of, week_start: str = "sunday", tz: str = "UTC") -> DataFrame:
     """Documents ingested in the week holding ``as_of`` (start kept, end excluded)."""
     start, end = week_bounds(as_date(as_of), week_start, tz)
-    lo = F.lit(start.replace(tzinfo=None)).cast("timestamp")
-    hi = F.lit(end.replace(tzinfo=None)).cast("timestamp")
+    lo, hi = F.lit(start), F.lit(end)  # zoned, so that the machine's own time zone plays no part
     last_day = (end - dt.timedelta(microseconds=1)).date()
     return usage.filter(
         (F.col("ingest_date") >= F.lit(start.date())) & (F.col("ingest_date") <= F.lit(last_day))
@@ -59,9 +58,14 @@ def usage_count(week: DataFrame) -> DataFrame:
     return week.agg(F.count(F.lit(1)).alias("requests"))
 
 
-def usage_by_day(week: DataFrame) -> DataFrame:
-    """Documents per UTC day of ingested_at; days without documents have no row."""
-    return week.groupBy(F.to_date("ingested_at").alias("day")).agg(F.count(F.lit(1)).alias("requests"))
+def day_in_zone(tz: str = "UTC"):
+    """The calendar day of ingested_at in a time zone (the session runs in UTC)."""
+    return F.to_date(F.from_utc_timestamp("ingested_at", tz) if tz != "UTC" else "ingested_at")
+
+
+def usage_by_day(week: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Documents per day of ingested_at in ``tz``; days without documents have no row."""
+    return week.groupBy(day_in_zone(tz).alias("day")).agg(F.count(F.lit(1)).alias("requests"))
 
 
 def _top_k(counts: DataFrame, key: str, k: int) -> DataFrame:
@@ -97,7 +101,7 @@ def top_authors(week: DataFrame, k: int = 5) -> DataFrame:
 
 
 def dashboard_by_week(usage: DataFrame, k: int = 5, week_start: str = "sunday",
-                      workdir: str | None = None) -> DataFrame:
+                      workdir: str | None = None, tz: str = "UTC") -> DataFrame:
     """The four panels for every week with documents: (week, panel, rank, key, n).
 
     One aggregation with grouping sets computes the day, channel and author
@@ -110,7 +114,7 @@ def dashboard_by_week(usage: DataFrame, k: int = 5, week_start: str = "sunday",
     first = WEEKDAYS.index(week_start.lower())
     # Spark's dayofweek is 1 for Sunday; WEEKDAYS index 6 is Sunday.
     spark_dow_of_first = (first + 1) % 7 + 1
-    day = F.to_date("ingested_at")
+    day = day_in_zone(tz)
     week = F.date_sub(day, F.pmod(F.dayofweek(day) - F.lit(spark_dow_of_first), F.lit(7)))
     base = usage.select(week.alias("week"), F.date_format(day, "yyyy-MM-dd").alias("day"),
                         "channel", "author")
@@ -159,7 +163,7 @@ def usage_dashboard(usage: DataFrame, as_of, k: int = 5, week_start: str = "sund
     """
     week = filter_time_range(usage.select("ingested_at", "ingest_date", "channel", "author"),
                              as_of, week_start, tz)
-    panels = dashboard_by_week(week, k, week_start, workdir).drop("week")
+    panels = dashboard_by_week(week, k, week_start, workdir, tz).drop("week")
     spark = usage.sparkSession
     zero = spark.createDataFrame([("total", 1, None, 0)], "panel string, rank int, key string, n bigint")
     missing_total = zero.join(panels.filter(F.col("panel") == "total").select("panel"), "panel", "left_anti")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def build_requests(spark: SparkSession, folder: str, out_dir: str | None = None)
     out = out_dir or new_run_dir(spark, "build-requests")
     requests, rejections = hist.build_requests(None, numbered=numbered_history(spark, folder, out))
     saved = materialize(requests, f"{out}/requests")
-    sinks.write_request_log(saved, f"{out}/request-log", "batch-00000001")
+    sinks.write_request_log(saved, f"{out}/request-log", f"batch-{uuid.uuid4().hex[:12]}")
     rejections.write.mode("overwrite").parquet(f"{out}/rejection-replies")
     return saved
 

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from ..operators import summarize as sm
 from ..session import materialize, new_run_dir
 from ..sources import sinks
 from ..sources.tables import request_lines
-from ..sources.topics import Transport, file_transport, read_topic
+from ..sources.topics import Transport, file_transport, next_batch, read_topic
 
 
 def parse_request_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,23 +72,25 @@ def ingest_request_log(spark: SparkSession, folder: str, out_dir: str | None = N
     (partitioned by ingest date) and published, without a key, to the request
     topic; the others go to a rejects table with their reason.  ``echo_rows``
     prints that many ingested documents to the console (none by default).
-    Returns one row per ingested line.
+    Returns one row per line ingested by this run; what earlier runs stored
+    and published in the same place stays as it is.
     """
     out = out_dir or new_run_dir(spark, "ingest")
     transport = transport or file_transport(f"{out}/topics")
+    run_no = next_batch(spark, transport, topic) if transport.kind != "kafka" else time.time_ns() // 1000
     # Parsed once for both outputs; the cache is dropped once both are written
     # (a lost executor's blocks are recomputed from the lines).
     parsed = rq.parse_lines(request_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         usable = parsed.filter(F.col("reason").isNull())
         docs = rq.add_ingest_envelope(usable, request_id=rq.request_id_from_line())
-        sinks.write_usage_store(docs, f"{out}/usage-store")
+        sinks.write_usage_store(docs, f"{out}/usage-store", run_no)
         sinks.write_rejects(parsed.filter(F.col("reason").isNotNull())
                             .select("source_path", "line_no", "reason"), f"{out}/rejects")
     finally:
         parsed.unpersist()
-    stored = spark.read.parquet(f"{out}/usage-store")
-    sinks.publish_requests(stored, transport, topic)
+    stored = spark.read.schema(docs.schema).parquet(f"{out}/usage-store/batch_id={run_no}")
+    sinks.publish_requests(stored, transport, topic, run_no)
     if echo_rows:
         stored.select("ingested_at", "channel", "author").show(echo_rows, truncate=False)
     return rq.ingest_summary(stored)

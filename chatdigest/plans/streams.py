@@ -18,7 +18,7 @@ from ..operators import requests as rq
 from ..operators import summarize as sm
 from ..session import new_run_dir
 from ..sources import versioned
-from ..sources.tables import channel_directory, table_stream_path
+from ..sources.tables import channel_directory, request_lines, table_stream_path
 from ..sources.topics import file_transport, read_topic
 from ..streaming import assemble, ingest, live, replies
 from ..streaming.runner import run_stream
@@ -70,12 +70,18 @@ def _fan_out(spark: SparkSession, folder: str, out: str, runs: int) -> None:
                               f"{out}/rejects", f"{out}/checkpoint", resume=run > 0)
 
 
+def _stored(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The usage store of a run, also when no line was accepted."""
+    events = rq.add_ingest_envelope(rq.parse_lines(request_lines(spark, folder)), request_id=rq.request_id_from_line())
+    return spark.read.schema(events.schema).parquet(f"{out}/usage-store")
+
+
 def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the request log into the usage store and the request topic; one
     row per accepted line telling whether each output holds it."""
     out = new_run_dir(spark, "stream-fan-out")
     _fan_out(spark, folder, out, runs=1)
-    store = (spark.read.parquet(f"{out}/usage-store").select("source_path", "line_no")
+    store = (_stored(spark, folder, out).select("source_path", "line_no")
              .groupBy("source_path", "line_no").agg((F.count(F.lit(1)) == 1).alias("in_store")))
     topic = (read_topic(spark, file_transport(f"{out}/topics"), "chat-log")
              .select(F.get_json_object(F.col("value").cast("string"), "$.source_path").alias("source_path"),
@@ -91,7 +97,7 @@ def resume_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     stored documents, one row per accepted line."""
     out = new_run_dir(spark, "resume-ingest")
     _fan_out(spark, folder, out, runs=2)
-    return rq.ingest_summary(spark.read.parquet(f"{out}/usage-store"))
+    return rq.ingest_summary(_stored(spark, folder, out))
 
 
 def _reply_stream(spark: SparkSession, folder: str, runs: int, backend: sm.Backend | None) -> DataFrame:

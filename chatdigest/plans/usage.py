@@ -106,7 +106,9 @@ class CleanUsageStore:
 
     Each merge keeps, per request_id, the earliest-ingested document and adds
     up the copies.  The ids of merged batches are stored with the data, so
-    merging a batch a second time changes nothing.
+    merging a batch a second time changes nothing.  Documents merged without a
+    batch id count as the whole export so far: copies are then not added to
+    those of earlier merges, and only what the export has more of changes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -120,18 +122,20 @@ class CleanUsageStore:
         done = versioned.read_current(self.spark, f"{self.path}/batches")
         return done is not None and done.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def merge(self, docs: DataFrame, batch_id: str) -> DataFrame:
-        if self.has_merged(batch_id):
+    def merge(self, docs: DataFrame, batch_id: str | None = None) -> DataFrame:
+        if batch_id and self.has_merged(batch_id):
             return self.current()
         fresh = us.dedupe_usage(docs)
         current = self.current()
         if current is not None:
             both = current.unionByName(fresh)
             fresh = (both.groupBy("request_id")
-                     .agg(us.earliest_document().alias("first"), F.sum("copies").alias("copies"))
+                     .agg(us.earliest_document().alias("first"), (F.sum if batch_id else F.max)("copies").alias("copies"))
                      .select("request_id", "first.channel", "first.author", "first.ingested_at",
                              "first.ingest_date", "first.raw", "copies"))
         result = versioned.commit(fresh, f"{self.path}/docs")
+        if not batch_id:
+            return result
         added = self.spark.createDataFrame([(batch_id,)], "batch_id string")
         done = versioned.read_current(self.spark, f"{self.path}/batches")
         versioned.commit(added if done is None else done.unionByName(added), f"{self.path}/batches")
@@ -142,7 +146,7 @@ def usage_store_dedup(spark: SparkSession, folder: str, store_path: str | None =
                       batch_id: str | None = None) -> DataFrame:
     """Collapse re-ingested documents into one per request_id in a clean store."""
     store = CleanUsageStore(spark, store_path or new_run_dir(spark, "clean-usage"))
-    return store.merge(usage_docs(spark, folder), batch_id or f"{folder.rstrip('/')}/usage_docs.parquet")
+    return store.merge(usage_docs(spark, folder), batch_id)
 
 
 def replay_usage_to_topic(spark: SparkSession, folder: str, transport: Transport | None = None,

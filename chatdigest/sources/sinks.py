@@ -30,16 +30,15 @@ def write_request_log(requests: DataFrame, path: str, batch_name: str) -> str:
 def write_usage_store(usage: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Append usage documents to the store, partitioned by ingest date.
 
-    With a ``batch_id`` the rows land in partitions (ingest_date, batch_id) and
-    the write replaces exactly those partitions, so replaying a streaming batch
-    leaves one copy of each document.
+    With a ``batch_id`` the rows form a folder of their own that the write
+    replaces whole, so repeating a batch leaves one copy of each document, even
+    when the repeat falls on another day.
     """
     if batch_id is None:
         usage.write.mode("append").partitionBy("ingest_date").parquet(path)
         return
-    (usage.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date", "batch_id").parquet(path))
+    (usage.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("ingest_date").parquet(f"{path.rstrip('/')}/batch_id={batch_id}"))
 
 
 def usage_event_json(usage: DataFrame) -> DataFrame:

@@ -47,13 +47,24 @@ def scan_usage_store(spark: SparkSession, paths) -> DataFrame:
     if isinstance(paths, str):
         paths = [paths]
     names = schemas.USAGE_DOC.fieldNames()
-    frames = [spark.read.schema(schemas.USAGE_DOC).parquet(p).select(*names) for p in paths]
+    # Each store is a table of its own, with its own partition folders.
+    frames = [spark.read.schema(schemas.USAGE_DOC).parquet(p).select(*names)
+              for path in paths for p in matching_paths(spark, path)]
     out = frames[0]
     for other in frames[1:]:
         out = out.unionByName(other)
     return out
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob, in order; the pattern itself when it holds no wildcard or matches nothing."""
+    if not any(c in pattern for c in "*?[{"):
+        return [pattern]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or []) or [pattern]
+
+
 def usage_docs(spark: SparkSession, folder: str) -> DataFrame:
     return scan_usage_store(spark, table_path(folder, "usage_docs"))
 

@@ -31,7 +31,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the rank file: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 250_000
-CACHED_PARTS = 250_000
+CACHED_PARTS = 100_000
 START = -1
 
 
@@ -47,14 +47,15 @@ class MergeTransducer:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self._reset()
 
     def _reset(self) -> None:
         first = self._packed((((START,), b""),))
         self.states = [first]
         self.numbers = {first: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        #: By state and byte: the next state, with the tokens emitted on the way if there are any.
+        self.moves: dict[int, int | tuple[int, ...]] = {}
         self.pairs.clear()
 
     @staticmethod
@@ -74,13 +75,13 @@ class MergeTransducer:
     def _follows(self, left: int, right: int) -> bool:
         if left == START:
             return True
-        known = self.pairs.get((left, right))
+        known = self.pairs.get(left << 32 | right)
         if known is None:
             a, b = self.tokens[left], self.tokens[right]
-            known = self.pairs[left, right] = self._merged(a + b) == [a, b]
+            known = self.pairs[left << 32 | right] = self._merged(a + b) == [a, b]
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _move(self, state: int, byte: int) -> int | tuple[int, ...]:
         """Work out where a state goes on a byte, and the tokens that this settles."""
         readings, ended = [], None
         for tokens, partial in marshal.loads(self.states[state]):
@@ -100,7 +101,7 @@ class MergeTransducer:
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-        move = self.moves[state << 8 | byte] = number, tuple(agreed[1:])
+        move = self.moves[state << 8 | byte] = (number, *agreed[1:]) if keep else number
         return move
 
     def stream(self, data: Iterable[int]) -> Iterator[int]:
@@ -109,9 +110,10 @@ class MergeTransducer:
             self._reset()
         state, moves = 0, self.moves
         for byte in data:
-            move = moves.get(state << 8 | byte) or self._move(state, byte)
-            state = move[0]
-            yield from move[1]
+            state = moves.get(state << 8 | byte) or self._move(state, byte)
+            if state.__class__ is tuple:
+                state, *emitted = state
+                yield from emitted
         yield from next(tokens[1:] for tokens, partial in marshal.loads(self.states[state]) if not partial)
 
 

@@ -14,6 +14,7 @@ each count at any size of the corpus.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -100,16 +101,16 @@ def fit_lexicon(docs: DataFrame, text_col: str = "text", min_idf: float = MIN_ID
         if n_docs:
             group = TaskContext.get().partitionId() // FAN_IN
             yield pa.record_batch([pa.array(range(SLICES), pa.int32()), pa.array([group] * SLICES, pa.int32()),
-                                   pa.array([c.tobytes() for c in counts.reshape(SLICES, width)], pa.binary()),
+                                   pa.array([zlib.compress(c, 1) for c in counts.reshape(SLICES, width)], pa.binary()),
                                    pa.array([n_docs] * SLICES, pa.int64())],
                                   names=["slice", "part", "counts", "n_docs"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(width, np.int64)
         for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_py(), np.int64)
+            total += np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
         return pa.table({"slice": table.column("slice")[:1], "part": table.column("part")[:1],
-                         "counts": pa.array([total.tobytes()], pa.binary()),
+                         "counts": pa.array([zlib.compress(total, 1)], pa.binary()),
                          "n_docs": [pc.sum(table.column("n_docs")).as_py()]})
 
     schema = "slice int, part int, counts binary, n_docs long"
@@ -118,7 +119,7 @@ def fit_lexicon(docs: DataFrame, text_col: str = "text", min_idf: float = MIN_ID
     rows = sorted(summed.collect())  # SLICES rows of fixed size
     if not rows:
         return Lexicon(np.ones(TERM_BUCKETS, bool))
-    counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows])
+    counts = np.concatenate([np.frombuffer(zlib.decompress(r["counts"]), np.int64) for r in rows])
     idf = np.log(rows[0]["n_docs"] / np.maximum(counts, 1))
     return Lexicon((idf >= min_idf) & (idf <= max_idf))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.wire import extract_completion, add_token_usage
+from ..session import materialize
 from .summarize import FALLBACK_TEXT
 
 
@@ -27,19 +28,25 @@ def completion_outcomes(responses: DataFrame, fallback: str = FALLBACK_TEXT) ->
         F.when(ok, F.col("final.text")).otherwise(F.lit(fallback)).alias("summary"))
 
 
-def response_retry_stats(responses: DataFrame) -> DataFrame:
-    """Daily health of the completion service."""
+def response_retry_stats(responses: DataFrame, workdir: str) -> DataFrame:
+    """Daily health of the completion service.
+
+    Each body is parsed once, into a narrow table under ``workdir`` that tells
+    only whether the call gave a text.
+    """
     parsed = extract_completion(responses.select("request_id", "attempt", "status", "body", "received_at"), "body")
+    parsed = materialize(parsed.select("request_id", "attempt", "status", "received_at",
+                                       F.col("text").isNotNull().alias("has_text")), workdir)
     day = F.to_date("received_at")
     daily = parsed.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.col("attempt") > 1, 1)).alias("retries"),
         F.count(F.when(F.col("status").isNull(), 1)).alias("timeouts"),
         F.count(F.when(F.col("status").isNotNull() & (F.col("status") != 200), 1)).alias("errors"),
-        F.count(F.when((F.col("status") == 200) & F.col("text").isNull(), 1)).alias("empty_choices"))
+        F.count(F.when((F.col("status") == 200) & ~F.col("has_text"), 1)).alias("empty_choices"))
     final = (parsed.groupBy("request_id")
-             .agg(F.max(F.struct("attempt", "received_at", "text")).alias("f"))
-             .filter(F.col("f.text").isNull())
+             .agg(F.max(F.struct("attempt", "received_at", "has_text")).alias("f"))
+             .filter(~F.col("f.has_text"))
              .groupBy(F.to_date("f.received_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("failed_requests")))
     return (daily.join(final, "day", "left")

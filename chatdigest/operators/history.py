@@ -149,8 +149,12 @@ def numbered_commands(numbered: DataFrame, command: str = cmd.DEFAULT_COMMAND,
     """Commands of a numbered history, validated, with their history position."""
     commands = (numbered.filter(cmd.command_filter(F.col("content"), command))
                 .withColumn("argument", cmd.command_argument(F.col("content"), command)))
-    return validate_count(commands, max_n).withColumn(
-        "request_id", F.concat(F.col("channel"), F.lit(":"), F.col("message_id").cast("string")))
+    return validate_count(commands, max_n).withColumn("request_id", request_id())
+
+
+def request_id():
+    """Id of the request a command starts: its channel and message id."""
+    return F.concat(F.col("channel"), F.lit(":"), F.col("message_id").cast("string"))
 
 
 def request_pairs(numbered: DataFrame, commands: DataFrame, block: int = HISTORY_BLOCK) -> DataFrame:
@@ -159,9 +163,9 @@ def request_pairs(numbered: DataFrame, commands: DataFrame, block: int = HISTORY
     A request with count n at history position hi holds positions
     max(1, hi - n + 1) to hi.  Requests are expanded to blocks of ``block``
     positions and equi-joined with messages on (channel, block), then
-    filtered to their exact range: the join is linear in its output, never
-    pairs every command with every message, and no single key holds more than
-    ``block`` messages.
+    filtered to their exact range.  The join never pairs every command with
+    every message: a request meets at most two blocks of messages beyond its
+    own, and no key holds more than ``block`` messages.
     """
     reqs = (commands.filter(F.col("valid") & (F.col("n") > 0))
             .select("request_id", "channel", F.col("author").alias("requester"), "n",
@@ -207,6 +211,15 @@ def nest_requests(pairs: DataFrame, oldest_first: bool = False) -> DataFrame:
                         x["date"].alias("date"))).alias("chat")))
 
 
+def assemble(numbered: DataFrame, commands: DataFrame, oldest_first: bool = False) -> DataFrame:
+    """Requests of the valid ones among ``commands``, with messages from the numbered history."""
+    nested = nest_requests(request_pairs(numbered, commands), oldest_first)
+    empty = (commands.filter(F.col("valid") & (F.col("n") == 0))
+             .select("request_id", "channel", "author", "n",
+                     F.array().cast("array<struct<author:string,content:string,date:timestamp>>").alias("chat")))
+    return nested.unionByName(empty)
+
+
 def build_requests(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND,
                    numbered: DataFrame | None = None, oldest_first: bool = False,
                    max_n: int | None = None):
@@ -220,9 +233,4 @@ def build_requests(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND,
     """
     numbered = numbered if numbered is not None else number_history(messages)
     commands = numbered_commands(numbered, command, max_n)
-    nested = nest_requests(request_pairs(numbered, commands), oldest_first)
-    empty = (commands.filter(F.col("valid") & (F.col("n") == 0))
-             .select("request_id", "channel", "author", "n",
-                     F.array().cast("array<struct<author:string,content:string,date:timestamp>>").alias("chat")))
-    requests = nested.unionByName(empty)
-    return requests, reject_invalid(commands)
+    return assemble(numbered, commands, oldest_first), reject_invalid(commands)

@@ -6,13 +6,13 @@ more letters; a word's weight is the number of the request's messages that
 contain it; a message with words scores floor(1000 * sum(weights) / words).
 The two best messages, ties to the later date (nulls last) and then the lower
 array position, are joined oldest first.  Everything runs as DataFrame
-operations: word weights are a window count per (request, word), scores a
-partially aggregated sum per message, and the best two per request come from
-a row_number filter that Spark evaluates as a group limit before shuffling.
+operations: word weights are a window count per (request, word), scores a sum
+per message, and the best two per request come from a row_number filter.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import time
@@ -43,13 +43,13 @@ def extractive_summaries(requests: DataFrame, keys: list[str], chat_col: str = "
                          picks: int = 2, keep: list[str] | None = None) -> DataFrame:
     """(keys..., *keep, summary) for every row of ``requests`` (keys must be unique).
 
-    Shuffles: word occurrences by (request, word) for the weights, scores by
-    (request, message), the best ``picks`` per request (a group limit keeps at
-    most that many rows per request and task before the shuffle), and the
-    requests themselves for the final join, which takes the picked contents
-    from the request's own chat so message text is never shuffled on its own.
+    The requests are shuffled by key once; word weights, scores and the best
+    ``picks`` are then all computed within that partitioning, since a request's
+    chat fits in one row.  The final join takes the picked contents from the
+    request's own chat.
     """
     keep = keep or []
+    requests = requests.select(*keys, *keep, chat_col).repartition(*keys)
     msgs = (requests.select(*keys, F.posexplode(chat_col).alias("pos", "m"))
             .select(*keys, "pos", F.col("m.date").alias("date"), F.col("m.content").alias("content")))
     occurrences = msgs.select(*keys, "pos", "date", F.explode(words(F.col("content"))).alias("word"))
@@ -71,7 +71,7 @@ def extractive_summaries(requests: DataFrame, keys: list[str], chat_col: str = "
     chat = F.col(chat_col)
     summary = F.array_join(F.transform(
         "winners", lambda w: F.element_at(chat, w["pos"] + 1)["content"]), "\n")
-    return (requests.select(*keys, *keep, chat_col).join(winners, keys, "left")
+    return (requests.join(winners, keys, "left")
             .select(*keys, *keep, F.coalesce(summary, F.lit("")).alias("summary")))
 
 
@@ -110,14 +110,15 @@ class LocalExtractiveClient(CompletionClient):
     """Offline stand-in for a hosted model: answers each prompt with its two
     transcript lines whose words are most shared, in the completion-API shape.
 
-    Deterministic, so pipelines can be run and compared without a model.
+    Deterministic, so pipelines can be run and compared without a model.  An
+    answer ends at ``max_tokens``, a token taken as four characters.
     """
 
     def complete(self, prompts: list[str], params: dict) -> list:
-        return [self._one(p) for p in prompts]
+        return [self._one(p, 4 * params["max_tokens"]) for p in prompts]
 
     @staticmethod
-    def _one(prompt: str) -> str:
+    def _one(prompt: str, max_chars: int) -> str:
         body = prompt[: -len("\nTl;Dr:")] if prompt.endswith("\nTl;Dr:") else prompt
         lines = body.split("\n") if body else []
         contents = []
@@ -133,7 +134,9 @@ class LocalExtractiveClient(CompletionClient):
                   for i, bag in enumerate(bags) if bag]
         best = sorted(scored, reverse=True)[:2]
         text = "\n".join(contents[i] for _, _, i in sorted(best, key=lambda s: -s[2]))
-        return json.dumps({"choices": [{"text": "\n\n" + text, "index": 0, "finish_reason": "stop"}],
+        finish = "length" if len(text) > max_chars else "stop"
+        text = text[:max_chars]
+        return json.dumps({"choices": [{"text": "\n\n" + text, "index": 0, "finish_reason": finish}],
                            "usage": {"prompt_tokens": len(prompt.split()),
                                      "completion_tokens": len(text.split()),
                                      "total_tokens": len(prompt.split()) + len(text.split())}})
@@ -261,7 +264,7 @@ def prompts_of(requests: DataFrame, key: str, keep: list[str] | None = None) ->
 
 
 def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: int,
-                      workdir: str, max_rounds: int = 6, fallback: str = FALLBACK_TEXT) -> DataFrame:
+                      workdir: str, fallback: str = FALLBACK_TEXT) -> DataFrame:
     """Summaries of histories too long for one prompt.
 
     The first round splits each request's transcript lines into consecutive
@@ -272,8 +275,9 @@ def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: i
     is finished when its chunks fit into one prompt, whose summary is the
     result.  Every round is written under ``workdir`` before the next starts,
     so no model call is made twice and the plan never grows.  Returns
-    (key, rounds, status, summary); status is ``ok``, ``backend_error`` or
-    ``too_long`` when ``max_rounds`` were not enough.
+    (key, rounds, status, summary); status is ``ok``, ``backend_error``, or
+    ``too_long`` when a round's summaries are together no shorter than the text
+    they summarize, so that more rounds would not help.
     """
     from ..functions.text import SUMMARY_CUE, format_message_lines
 
@@ -293,7 +297,7 @@ def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: i
                                                     F.lit("").alias("text")))
     items = materialize_to(items, f"{workdir}/round-0")
     finished = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):
         before = Window.partitionBy("k").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
         chunked = items.withColumn(
             "chunk", F.floor(F.coalesce(F.sum(F.length("text") + 1).over(before), F.lit(0)) / F.lit(piece)))
@@ -313,17 +317,20 @@ def chunked_summaries(requests: DataFrame, key: str, backend: Backend, budget: i
         failed = (answered.filter((F.col("chunks") > 1) & (F.col("status") != "ok"))
                   .groupBy("k").agg(F.lit(rnd).alias("rounds"))
                   .select("k", "rounds", F.lit("backend_error").alias("status"), F.lit(fallback).alias("summary")))
-        finished += [done, failed]
-        items = split_long(answered.filter(F.col("chunks") > 1)
-                           .join(failed.select("k"), "k", "left_anti")
+        open_ = answered.filter(F.col("chunks") > 1).join(failed.select("k"), "k", "left_anti")
+        before_size = items.groupBy("k").agg(F.sum(F.length("text")).alias("before"))
+        stuck = (open_.groupBy("k").agg(F.sum(F.length("summary")).alias("after")).join(before_size, "k")
+                 .filter(F.col("after") >= F.col("before"))
+                 .select("k", F.lit(rnd).alias("rounds"), F.lit("too_long").alias("status"),
+                         F.lit(fallback).alias("summary")))
+        finished += [done, failed, stuck]
+        items = split_long(open_.join(stuck.select("k"), "k", "left_anti")
                            .select("k", F.col("chunk").cast("long").alias("idx"), F.col("summary").alias("text")))
-        if items.limit(1).count() == 0:
+        items = materialize_to(items, f"{workdir}/items-{rnd}")
+        if items.isEmpty():
             break
-    leftover = (items.select("k").distinct()
-                .select("k", F.lit(max_rounds).alias("rounds"), F.lit("too_long").alias("status"),
-                        F.lit(fallback).alias("summary")))
     result = finished[0]
-    for part in finished[1:] + [leftover]:
+    for part in finished[1:]:
         result = result.unionByName(part)
     return result.withColumnRenamed("k", key)
 

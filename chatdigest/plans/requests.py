@@ -119,8 +119,8 @@ def chunked_summaries(spark: SparkSession, folder: str, backend: sm.Backend | No
                       budget: int = rq.DEFAULT_BUDGET, out_dir: str | None = None) -> DataFrame:
     """Summarize long histories chunk by chunk until the result fits the budget."""
     out = out_dir or new_run_dir(spark, "chunked-summaries")
-    requests = rq.parse_request_lines(request_lines(spark, folder)).withColumn(
-        "request_key", F.concat_ws(":", "source_path", F.col("line_no").cast("string")))
+    requests = materialize(rq.parse_request_lines(request_lines(spark, folder)).withColumn(
+        "request_key", F.concat_ws(":", "source_path", F.col("line_no").cast("string"))), f"{out}/requests")
     done = sm.chunked_summaries(requests, "request_key", backend or sm.local_backend(), budget, out)
     return (requests.select("request_key", "source_path", "line_no").join(done, "request_key")
             .select("source_path", "line_no", "rounds", "status", "summary"))

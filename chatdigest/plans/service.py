@@ -24,7 +24,7 @@ def completion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_retry_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return cp.response_retry_stats(model_responses(spark, folder))
+    return cp.response_retry_stats(model_responses(spark, folder), new_run_dir(spark, "retry-stats"))
 
 
 def token_usage_by_day(spark: SparkSession, folder: str) -> DataFrame:

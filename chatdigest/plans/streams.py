@@ -21,7 +21,6 @@ from ..sources import versioned
 from ..sources.tables import channel_directory, request_lines, table_stream_path
 from ..sources.topics import file_transport, read_topic
 from ..streaming import assemble, ingest, live, replies
-from ..streaming.runner import run_stream
 
 REQUEST_ROWS = T.StructType([
     T.StructField("source_path", T.StringType()),
@@ -149,14 +148,9 @@ def live_daily_usage(spark: SparkSession, folder: str, lateness: str = "2 days")
 
 
 def stream_requests_from_messages(spark: SparkSession, folder: str, max_buffer: int = 1000) -> DataFrame:
-    """Requests assembled from the message stream with a per-channel buffer."""
+    """Requests assembled from the message stream with a per-channel buffer of recent messages."""
     out = new_run_dir(spark, "assemble-requests")
     messages = (spark.readStream.schema(schemas.CHAT_MESSAGES)
                 .parquet(table_stream_path(folder, "chat_messages")))
-    pairs = assemble.assemble_requests(messages, max_buffer)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/pairs/batch={batch_id:012d}")
-
-    run_stream(pairs, process, f"{out}/checkpoint")
-    return assemble.nest_assembled(read_output(spark, f"{out}/pairs", assemble.PAIR_SCHEMA))
+    assemble.assemble_requests(messages, out, f"{out}/checkpoint", max_buffer)
+    return read_output(spark, f"{out}/requests", schemas.ASSEMBLED_REQUEST)

@@ -27,6 +27,15 @@ REQUEST = T.StructType([
     T.StructField("chat", CHAT),
 ])
 
+# A request built from the chat history, with the count its command asked for.
+ASSEMBLED_REQUEST = T.StructType([
+    T.StructField("request_id", T.StringType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("author", T.StringType()),
+    T.StructField("n", T.IntegerType()),
+    T.StructField("chat", CHAT),
+])
+
 # One line of a request log file.
 REQUEST_LINES = T.StructType([
     T.StructField("source_path", T.StringType()),

@@ -65,14 +65,14 @@ def publish_requests(usage: DataFrame, transport: Transport, topic: str, batch_n
     """Publish each usage document to the request topic as JSON, without a key."""
     records = usage_event_json(usage).select(
         F.lit(None).cast("binary").alias("key"), F.encode(F.col("json"), "UTF-8").alias("value"))
-    write_topic(records, transport, topic, batch_no, key_partitioned=False)
+    write_topic(records, transport, topic, batch_no)
 
 
 def publish_replies(replies: DataFrame, transport: Transport, topic: str, batch_no: int = 0) -> None:
     """Publish (key, value) replies to the reply topic, keyed by channel, as UTF-8."""
     records = replies.select(F.encode(F.col("key"), "UTF-8").alias("key"),
                              F.encode(F.col("value"), "UTF-8").alias("value"))
-    write_topic(records, transport, topic, batch_no, key_partitioned=True)
+    write_topic(records, transport, topic, batch_no)
 
 
 def write_rejects(rejects: DataFrame, path: str, batch_id: int | None = None) -> None:

@@ -30,7 +30,6 @@ class Transport:
     kind: str = "files"
     root: str = ""
     bootstrap_servers: str = ""
-    partitions: int = 8
     options: dict = field(default_factory=dict)
 
     def topic_path(self, topic: str) -> str:
@@ -38,8 +37,8 @@ class Transport:
         return f"{self.root.rstrip('/')}/{topic}"
 
 
-def file_transport(root: str, partitions: int = 8) -> Transport:
-    return Transport(kind="files", root=root, partitions=partitions)
+def file_transport(root: str) -> Transport:
+    return Transport(kind="files", root=root)
 
 
 def kafka_transport(bootstrap_servers: str, **options) -> Transport:
@@ -87,30 +86,27 @@ def next_batch(spark: SparkSession, transport: Transport, topic: str) -> int:
     return 1 + max((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), default=-1)
 
 
-def write_topic(records: DataFrame, transport: Transport, topic: str, batch_no: int = 0,
-                key_partitioned: bool = True) -> None:
+def write_topic(records: DataFrame, transport: Transport, topic: str, batch_no: int = 0) -> None:
     """Publish (key, value) rows to a topic.
 
-    Kafka: a batch write through the Kafka sink (at least once).  Files: rows
-    are spread over ``transport.partitions`` topic partitions, by key when the
-    records carry one so that one channel stays in one partition, and written
-    as batch ``batch_no``.  Rewriting the same batch number replaces that batch
+    Kafka: a batch write through the Kafka sink (at least once).  Files: every
+    task writes the rows it has to a topic partition of its own, so nothing is
+    shuffled and a busy channel is not gathered in one task; offsets count up
+    within the partition.  Rewriting the same batch number replaces that batch
     instead of adding to it, which makes retried micro-batches idempotent.
     """
     if transport.kind == "kafka":
         (records.select("key", "value").write.format("kafka")
          .options(**kafka_write_options(transport, topic)).save())
         return
-    n = transport.partitions
-    spread = records.repartition(n, "key") if key_partitioned else records.repartition(n)
-    row_in_partition = F.monotonically_increasing_id() - F.shiftleft(
-        F.spark_partition_id().cast("long"), 33)
-    out = spread.select(
+    task = F.spark_partition_id()
+    row = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
+    out = records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        (F.lit(batch_no * OFFSET_STRIDE).cast("long") + row_in_partition).alias("offset"),
+        task.alias("partition"),
+        (F.lit(batch_no * OFFSET_STRIDE).cast("long") + row).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
     out.write.mode("overwrite").parquet(f"{transport.topic_path(topic)}/batch={batch_no:012d}")

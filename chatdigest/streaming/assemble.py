@@ -1,107 +1,68 @@
 """Summary requests assembled straight from a message stream.
 
-Each channel keeps, as streaming state, a bounded buffer of its most recent
-messages.  When a valid summary command arrives, its request is cut from the
-buffer: the command and the older buffered messages, newest first, up to n.
-Command recognition and validation run as Spark column expressions before the
-stateful step; Python only maintains the per-channel buffer.
+The stream keeps the newest messages of every channel as a bounded buffer.  A
+command is answered from the buffer when that holds all the messages it asks
+for, and from the stored history of the stream otherwise, so no request is cut
+short.  Each command is answered once, however often it is fetched.
 """
 
 from __future__ import annotations
 
-import bisect
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from .. import schemas
 from ..functions import commands as cmd
+from ..operators import history as hist
+from .runner import batch_path, earlier_batches, run_stream
 
-PAIR_SCHEMA = T.StructType([
-    T.StructField("request_id", T.StringType()),
-    T.StructField("channel", T.StringType()),
-    T.StructField("requester", T.StringType()),
-    T.StructField("n", T.IntegerType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("message_id", T.LongType()),
-    T.StructField("author", T.StringType()),
-    T.StructField("content", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-])
-
-STATE_SCHEMA = T.StructType([T.StructField("buffer", T.StringType())])
-
-
-def flag_commands(messages: DataFrame, command: str = cmd.DEFAULT_COMMAND) -> DataFrame:
-    """Add ``n``: the requested count of valid commands, else null."""
-    arg = cmd.command_argument(F.col("content"), command)
-    n = F.when(cmd.is_command(F.col("content"), command), cmd.message_count(arg))
-    return messages.select("message_id", "channel", "author", "content", "ts", n.alias("n"))
+MESSAGES = "message_id bigint, channel string, author string, content string, ts timestamp"
 
 
-def _buffer_step(max_buffer: int):
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        channel = key[0]
-        buffer = json.loads(state.get[0]) if state.exists else []
-        seen = {m[0] for m in buffer}
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new.drop_duplicates("message_id")
-        new = new[~new["message_id"].isin(seen)]
-        new["ts_us"] = new["ts"].astype("datetime64[us]").astype("int64")
-        new = new.sort_values(["ts_us", "message_id"])
-        out = []
-        order = [(m[3], m[0]) for m in buffer]
-        for row in new.itertuples(index=False):
-            content = None if pd.isna(row.content) else row.content
-            entry = [int(row.message_id), row.author, content, int(row.ts_us)]
-            idx = bisect.bisect(order, (entry[3], entry[0]))
-            order.insert(idx, (entry[3], entry[0]))
-            buffer.insert(idx, entry)
-            if not pd.isna(row.n):
-                n = int(row.n)
-                rid = f"{channel}:{int(row.message_id)}"
-                held = buffer[max(0, idx - n + 1): idx + 1][::-1] if n > 0 else []
-                if not held:
-                    out.append((rid, channel, row.author, n, 0, None, None, None, None))
-                for pos, m in enumerate(held, start=1):
-                    out.append((rid, channel, row.author, n, pos, m[0], m[1], m[2],
-                                pd.Timestamp(m[3], unit="us")))
-            if len(buffer) > max_buffer:
-                del buffer[: len(buffer) - max_buffer]
-                del order[: len(order) - max_buffer]
-        state.update((json.dumps(buffer),))
-        yield pd.DataFrame(out, columns=[f.name for f in PAIR_SCHEMA.fields])
-    return step
+def assemble_requests(messages: DataFrame, out_dir: str, checkpoint: str, max_buffer: int = 1000,
+                      command: str = cmd.DEFAULT_COMMAND, trigger: dict | None = None):
+    """Write a request for every valid command of a message stream.
 
-
-def assemble_requests(messages: DataFrame, max_buffer: int = 1000,
-                      command: str = cmd.DEFAULT_COMMAND) -> DataFrame:
-    """(request, message) rows for every valid command in a message stream.
-
-    The buffer keeps the ``max_buffer`` newest messages of each channel, so a
-    request holds at most that many messages, and a message that arrives
-    after a command was answered is not added to that request.  Requests with
-    n = 0 produce one row with position 0 and no message.
+    Below ``out_dir`` every micro-batch has its own folders, which a retry
+    replaces: ``requests``, ``history`` (all messages so far) and ``buffer`` (the
+    newest ``max_buffer`` messages of each channel).  A request holds what had
+    arrived by its own batch; later messages are not added to it.
     """
-    # Ship this module's buffer code with the task (see summarize.ship_by_value).
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    flagged = flag_commands(messages, command)
-    return flagged.groupBy("channel").applyInPandasWithState(
-        _buffer_step(max_buffer), PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def nest_assembled(pairs: DataFrame) -> DataFrame:
-    """Requests from assembled rows: (request_id, channel, author, n, chat)."""
-    item = F.struct("position", "author", "content", F.col("ts").alias("date"))
-    return (pairs.groupBy("request_id", "channel", "requester", "n")
-            .agg(F.sort_array(F.collect_list(F.when(F.col("position") > 0, item))).alias("items"))
-            .select("request_id", "channel", F.col("requester").alias("author"), "n",
-                    F.transform("items", lambda x: F.struct(
-                        x["author"].alias("author"), x["content"].alias("content"),
-                        x["date"].alias("date"))).alias("chat")))
+    out = out_dir.rstrip("/")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = hist.unique_messages(batch).persist()
+        fresh.write.mode("overwrite").parquet(batch_path(f"{out}/history", batch_id))
+        answered = earlier_batches(spark, f"{out}/requests", schemas.ASSEMBLED_REQUEST, batch_id)
+        new_ids = (hist.filter_commands(fresh, command).withColumn("request_id", hist.request_id())
+                   .select("request_id").join(answered, "request_id", "left_anti")).persist()
+        buffer = earlier_batches(spark, f"{out}/buffer", MESSAGES, batch_id, latest=True)
+        # A full buffer may have lost older messages: what is older than its last entry is left to the history.
+        floor = (buffer.groupBy("channel").agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("ts", "message_id")).alias("first"))
+                 .filter(F.col("held") >= max_buffer).select("channel", "first"))
+        known = (buffer.unionByName(fresh).distinct().join(floor, "channel", "left")
+                 .filter(F.col("first").isNull() | (F.struct("ts", "message_id") >= F.col("first"))))
+        recent = hist.number_history(known.drop("first")).persist()
+        asked = hist.numbered_commands(recent, command).join(new_ids, "request_id", "left_semi")
+        whole = asked.join(floor, "channel", "left").filter(
+            F.col("first").isNull() | (F.col("n") <= F.col("seq"))).drop("first")
+        target = batch_path(f"{out}/requests", batch_id)
+        hist.assemble(recent, whole).write.mode("overwrite").parquet(f"{target}/from=buffer")
+
+        done = spark.read.schema(schemas.ASSEMBLED_REQUEST).parquet(f"{target}/from=buffer").select("request_id")
+        stored = earlier_batches(spark, f"{out}/history", MESSAGES, batch_id + 1)
+        valid = (hist.validate_count(hist.filter_commands(fresh, command)).filter("valid")
+                 .withColumn("request_id", hist.request_id()).join(new_ids, "request_id", "left_semi")
+                 .join(done, "request_id", "left_anti").select("request_id", "channel").persist())
+        if not valid.isEmpty():
+            past = hist.number_history(stored.join(valid.select("channel").distinct(), "channel", "left_semi")).persist()
+            rest = hist.numbered_commands(past, command).join(valid.select("request_id"), "request_id", "left_semi")
+            hist.assemble(past, rest).write.mode("overwrite").parquet(f"{target}/from=history")
+            past.unpersist()
+        hist.last_n_messages(recent, max_buffer).drop("position").write.mode("overwrite").parquet(
+            batch_path(f"{out}/buffer", batch_id))
+        for frame in (fresh, new_ids, recent, valid):
+            frame.unpersist()
+
+    return run_stream(messages, process, checkpoint, trigger)

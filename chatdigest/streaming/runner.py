@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_stream(stream: DataFrame, process_batch: Callable[[DataFrame, int], None], checkpoint: str,
@@ -37,6 +37,18 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
+def earlier_batches(spark: SparkSession, root: str, schema, batch_id: int, latest: bool = False) -> DataFrame:
+    """What the micro-batches before ``batch_id`` wrote below ``root``, or only the last of them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+    found = sorted(n for n in names if n.startswith("batch=") and int(n.removeprefix("batch=")) < batch_id)
+    if not found:
+        return spark.createDataFrame([], schema)
+    frame = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    return frame.parquet(*[f"{root}/{name}" for name in (found[-1:] if latest else found)])
+
+
 def stream_resume(stream: DataFrame, process_batch: Callable[[DataFrame, int], None], checkpoint: str,
                   trigger: dict | None = None, wait: bool = True):
     """Restart a stopped streaming job on its checkpoint.

@@ -1,8 +1,11 @@
 """Streams equal batch, survive restarts, and replace retried batches."""
 
+import datetime as dt
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from chatdigest import schemas
@@ -119,12 +122,10 @@ def test_assembled_requests_match_batch_when_in_order(spark, tmp_path):
     src = str(tmp_path / "messages")
     df = messages(spark, rows).dropDuplicates(["message_id"]).orderBy("ts", "message_id")
     df.coalesce(1).write.parquet(src)
-    pairs = assemble.assemble_requests(spark.readStream.schema(schemas.CHAT_MESSAGES).parquet(src), max_buffer=10_000)
-    out = str(tmp_path / "pairs")
-    from chatdigest.streaming.runner import run_stream
-    run_stream(pairs, lambda b, i: b.write.mode("append").parquet(out), str(tmp_path / "ck"))
+    out = str(tmp_path / "out")
+    assemble.assemble_requests(spark.readStream.schema(schemas.CHAT_MESSAGES).parquet(src), out, str(tmp_path / "ck"))
     got = {r["request_id"]: [m["content"] for m in r["chat"]]
-           for r in assemble.nest_assembled(spark.read.parquet(out)).collect()}
+           for r in spark.read.schema(schemas.ASSEMBLED_REQUEST).parquet(f"{out}/requests").collect()}
     expected = {r["request_id"]: [m["content"] for m in r["chat"]]
                 for r in hist.build_requests(messages(spark, rows))[0].collect()}
     assert got == expected
@@ -186,10 +187,10 @@ def test_same_request_twice_gives_two_replies(spark, tmp_path):
     assert got == [(0, "21", "deploy friday\ndeploy ticket"), (5, "21", "deploy friday\ndeploy ticket")]
 
 
-def test_assembled_requests_carry_buffers_across_batches(spark, tmp_path):
+@pytest.mark.parametrize("max_buffer", [10_000, 3])
+def test_assembled_requests_carry_buffers_across_batches(spark, tmp_path, max_buffer):
     from .test_history import random_history
     from .helpers import messages
-    from chatdigest.streaming.runner import run_stream
     rows = random_history(11, 240)
     ordered = sorted({r[0]: r for r in rows}.values(), key=lambda r: (r[4], r[0]))
     src = str(tmp_path / "messages")
@@ -197,11 +198,32 @@ def test_assembled_requests_carry_buffers_across_batches(spark, tmp_path):
         part = ordered[i * 60:(i + 1) * 60]
         messages(spark, part).coalesce(1).write.mode("append").parquet(src)
     stream = spark.readStream.schema(schemas.CHAT_MESSAGES).option("maxFilesPerTrigger", 1).parquet(src)
-    out = str(tmp_path / "pairs")
-    run_stream(assemble.assemble_requests(stream, max_buffer=10_000),
-               lambda b, i: b.write.mode("append").parquet(out), str(tmp_path / "ck"))
+    out = str(tmp_path / "out")
+    assemble.assemble_requests(stream, out, str(tmp_path / "ck"), max_buffer=max_buffer)
     got = {r["request_id"]: [m["content"] for m in r["chat"]]
-           for r in assemble.nest_assembled(spark.read.parquet(out)).collect()}
+           for r in spark.read.schema(schemas.ASSEMBLED_REQUEST).parquet(f"{out}/requests").collect()}
     expected = {r["request_id"]: [m["content"] for m in r["chat"]]
                 for r in hist.build_requests(messages(spark, rows))[0].collect()}
     assert got == expected
+
+
+def test_long_requests_are_whole_and_repeated_fetches_change_nothing(spark, tmp_path):
+    from .helpers import messages
+    src, out = str(tmp_path / "messages"), str(tmp_path / "out")
+    start = dt.datetime(2024, 1, 1, 9)
+    # Made-up history: 1,300 messages, then a command for 1,200 and one for 3 of them.
+    rows = [(i, "1", "ann#0001", f"message {i}", start + dt.timedelta(seconds=i)) for i in range(1300)]
+    asks = [(2000, "1", "bob#0002", "!summarize 1200", start + dt.timedelta(seconds=2000)),
+            (2001, "1", "bob#0002", "!summarize 3", start + dt.timedelta(seconds=2001))]
+
+    def fetch(part):
+        messages(spark, part).coalesce(1).write.mode("append").parquet(src)
+        assemble.assemble_requests(spark.readStream.schema(schemas.CHAT_MESSAGES).parquet(src), out,
+                                   str(tmp_path / "ck"), max_buffer=1000)
+        found = spark.read.schema(schemas.ASSEMBLED_REQUEST).parquet(f"{out}/requests").collect()
+        return sorted((r["request_id"], len(r["chat"]), r["chat"][-1]["content"]) for r in found)
+
+    assert fetch(rows) == []
+    want = [("1:2000", 1200, "message 101"), ("1:2001", 3, "message 1299")]
+    assert fetch(asks) == want
+    assert fetch(asks + rows[:5]) == want

@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import history, requests, service, streams, usage
+from .plans import history, requests, service, streams, tracking, usage
 
-MODULES = (history, requests, usage, service, streams)
+MODULES = (history, requests, usage, service, streams, tracking)
 
 
 def jobs() -> dict:

@@ -22,14 +22,14 @@ def decode_reply(records: DataFrame) -> DataFrame:
                           decode_utf8(F.col("value")).alias("text"))
 
 
-def route_replies(records: DataFrame, directory: DataFrame) -> DataFrame:
+def route_replies(records: DataFrame, directory: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every reply record with its outcome, channel, text and outbox position.
 
     Outcome, first that applies: bad_key, bad_value, unknown_channel, else
     delivered.  Delivered replies are numbered 1, 2, ... within their channel
     by (partition, offset).  The directory is joined on the channel id; Spark
     broadcasts it only when its measured size is under the broadcast
-    threshold.
+    threshold.  Columns in ``keep`` stay as they are.
     """
     decoded = decode_reply(records)
     known = directory.select(F.col("channel").alias("key_channel"), F.lit(True).alias("known"))
@@ -41,7 +41,7 @@ def route_replies(records: DataFrame, directory: DataFrame) -> DataFrame:
     routed = joined.withColumn("outcome", outcome)
     delivered = F.col("outcome") == "delivered"
     return routed.select(
-        "partition", "offset",
+        "partition", "offset", *keep,
         F.when(delivered, F.col("key_channel")).alias("channel"),
         F.when(delivered, F.col("text")).alias("text"),
         "outcome")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity
+from ..operators import activity, conversations
 from ..operators import history as hist
 from ..operators.summarize import extractive_summaries
 from ..functions.text import build_prompt
@@ -113,6 +113,17 @@ def build_requests(spark: SparkSession, folder: str, out_dir: str | None = None)
     return saved
 
 
+def trending_words(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The words that rose most in every channel, week by week."""
+    return conversations.trending_words(scan_messages(spark, folder), k)
+
+
+def conversation_digests(spark: SparkSession, folder: str, gap_seconds: int = 6 * 3600) -> DataFrame:
+    """Every channel's history split at long silences, each conversation summarized."""
+    return conversations.conversation_digests(scan_messages(spark, folder), new_run_dir(spark, "conversations"),
+                                              gap_seconds)
+
+
 def channel_digest(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Prompt and extractive summary of the latest n messages of every channel."""
     latest = hist.last_n_messages(scan_messages(spark, folder), n)

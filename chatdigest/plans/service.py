@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import completions as cp
+from ..operators import conversations
 from ..operators import replies as rp
 from ..session import new_run_dir
 from ..sources import sinks
@@ -36,6 +37,12 @@ def summary_success_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return cp.summary_success_by_channel(usage, model_responses(spark, folder))
 
 
+def summary_grounding(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each model summary's words that come from the summarized chat."""
+    usage = usage_docs(spark, folder).select("request_id", "chat")
+    return conversations.summary_grounding(usage, model_responses(spark, folder))
+
+
 def reply_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic(spark, file_transport(folder), "reply_records.parquet")
 

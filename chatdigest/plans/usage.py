@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import usage as us
 from ..session import new_run_dir
 from ..sources import sinks, versioned
-from ..sources.tables import channel_directory, usage_docs
+from ..sources.tables import channel_directory, scan_usage_store, usage_docs
 from ..sources.topics import Transport, file_transport, read_topic
 
 COUNT_COLUMNS = ["request_id", "channel", "author", "ingested_at", "ingest_date"]
@@ -60,6 +60,12 @@ def weekly_dashboard_backfill(spark: SparkSession, folder: str, k: int = 5) -> D
                                 workdir=new_run_dir(spark, "dashboard-backfill"))
 
 
+def dashboard_across_stores(spark: SparkSession, stores: str, tz: str = "UTC", k: int = 5) -> DataFrame:
+    """The four panels for every week over all usage stores whose path matches ``stores``, on calendar days in ``tz``."""
+    return us.dashboard_by_week(scan_usage_store(spark, stores).select(*COUNT_COLUMNS), k, tz=tz,
+                                workdir=new_run_dir(spark, "dashboard-stores"))
+
+
 def daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     return us.daily_request_counts(usage_docs(spark, folder))
 

@@ -89,6 +89,17 @@ MODEL_RESPONSES = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+# Documents, completion calls and replies of requests that carry the message id of their command.
+COMMAND_DOCS = T.StructType([
+    T.StructField("command_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("author", T.StringType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("ingest_date", T.DateType()),
+])
+COMMAND_RESPONSES = T.StructType([T.StructField("command_id", T.LongType()), *MODEL_RESPONSES.fields[1:]])
+COMMAND_REPLIES = T.StructType([T.StructField("command_id", T.LongType()), *TOPIC_RECORD.fields])
+
 CHANNEL_DIRECTORY = T.StructType([
     T.StructField("channel", T.StringType()),
     T.StructField("guild_id", T.LongType()),
@@ -106,4 +117,7 @@ TABLES = {
     "usage_docs": USAGE_DOC,
     "model_responses": MODEL_RESPONSES,
     "channel_directory": CHANNEL_DIRECTORY,
+    "command_docs": COMMAND_DOCS,
+    "command_responses": COMMAND_RESPONSES,
+    "command_replies": COMMAND_REPLIES,
 }

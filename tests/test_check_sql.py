@@ -5,13 +5,13 @@ import os
 import pytest
 
 from chatdigest import plans
-from chatdigest.plans import history, requests, service, streams, usage
+from chatdigest.plans import history, requests, service, streams, tracking, usage
 
 from .conftest import data_dir
 from .rows import diff, duck_connection, duck_rows, spark_rows
 
 JOBS = {}
-for module in (history, requests, usage, service, streams):
+for module in (history, requests, usage, service, streams, tracking):
     for name in plans.check_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -248,6 +248,25 @@ def reingested_requests(usage: DataFrame) -> DataFrame:
             .filter(F.col("copies") >= 2))
 
 
+def erase_people(usage: DataFrame, people: list[str]) -> DataFrame:
+    """Usage documents without the given author names.
+
+    The requester becomes null, messages by these people leave the chat, and a
+    raw line goes when its document changed or when it holds one of the names.
+    Every document stays; erasing the same people again changes nothing.
+    """
+    names = F.array(*[F.lit(name) for name in people]).cast("array<string>")
+
+    def erased(author):
+        return F.coalesce(F.array_contains(names, author), F.lit(False))
+
+    chat = F.filter("chat", lambda m: ~erased(m["author"]))
+    changed = (erased(F.col("author")) | F.coalesce(F.size(chat) != F.size("chat"), F.lit(False))
+               | F.coalesce(F.exists(names, lambda name: F.contains("raw", name)), F.lit(False)))
+    return usage.withColumns({"raw": F.when(~changed, F.col("raw")), "chat": chat,
+                              "author": F.when(~erased(F.col("author")), F.col("author"))})
+
+
 def dedupe_usage(usage: DataFrame) -> DataFrame:
     """One document per request_id: the earliest ingested, plus the copy count."""
     return (usage.filter(F.col("request_id").isNotNull())

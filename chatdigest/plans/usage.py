@@ -155,6 +155,23 @@ def usage_store_dedup(spark: SparkSession, folder: str, store_path: str | None =
     return store.merge(usage_docs(spark, folder), batch_id)
 
 
+def erase_person(spark: SparkSession, folder: str, persons: list[str] | None = None,
+                 store_path: str | None = None) -> DataFrame:
+    """Write a usage store that holds nothing of the people who asked to be erased.
+
+    The cleaned store is a new one at ``store_path`` (a fresh folder when not
+    given), so none of its files ever held the erased data; switch readers to
+    it and drop the old store.  Without ``persons`` the most frequent requester
+    is erased.
+    """
+    path = store_path or new_run_dir(spark, "erased-usage")
+    docs = usage_docs(spark, folder)
+    if persons is None:
+        persons = [row["author"] for row in us.top_authors(docs, 1).collect()]
+    us.erase_people(docs, persons).write.mode("errorifexists").partitionBy("ingest_date").parquet(path)
+    return scan_usage_store(spark, path).select("request_id", "channel", "author", "chat", "ingested_at", "raw")
+
+
 def replay_usage_to_topic(spark: SparkSession, folder: str, transport: Transport | None = None,
                           topic: str = "chat-log") -> DataFrame:
     """Republish every stored usage document to the request topic as JSON, no key.

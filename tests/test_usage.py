@@ -119,3 +119,21 @@ def test_ingest_lag_and_sizes_with_missing_chats(spark):
     sizes = {r["channel"]: (r["requests"], r["empty"], r["mean_size"], r["max_size"])
              for r in us.request_size_stats(usage).collect()}
     assert sizes == {"c": (3, 1, 1.0, 2), "d": (1, 1, 0.0, 0)}
+
+
+def test_erased_people_leave_no_trace(spark):
+    from chatdigest.operators.usage import erase_people
+    # Made-up documents: ann#1 asks to be erased; the last one names her only in its raw line.
+    schema = "author string, chat array<struct<author:string,content:string>>, raw string"
+    docs = spark.createDataFrame([
+        ("ann#1", [("bob#2", "hi")], "a"), ("bob#2", [("ann#1", "x"), None, ("bob#2", "y"), (None, "z")], "b"),
+        ("bob#2", [("ann#1", "x")], None), (None, None, "c"), ("bob#2", [], "says ann#1"), ("ann#10", [], "d")], schema)
+    want = [(None, [("bob#2", "hi")], None), ("bob#2", [None, ("bob#2", "y"), (None, "z")], None),
+            ("bob#2", [], None), (None, None, "c"), ("bob#2", [], None), ("ann#10", [], "d")]
+    once = erase_people(docs, ["ann#1"])
+
+    def rows(df):
+        return [(r["author"], r["chat"], r["raw"]) for r in df.collect()]
+
+    assert rows(once) == want == rows(erase_people(once, ["ann#1"]))
+    assert rows(erase_people(docs, [])) == rows(docs)

@@ -19,7 +19,7 @@ from ..operators import summarize as sm
 from ..session import new_run_dir
 from ..sources import versioned
 from ..sources.tables import channel_directory, request_lines, table_stream_path
-from ..sources.topics import file_transport, read_topic
+from ..sources.topics import Transport, file_transport, read_topic
 from ..streaming import assemble, ingest, live, replies
 
 REQUEST_ROWS = T.StructType([
@@ -69,6 +69,22 @@ def _fan_out(spark: SparkSession, folder: str, out: str, runs: int) -> None:
                               f"{out}/rejects", f"{out}/checkpoint", resume=run > 0)
 
 
+def ingest_log_directory(spark: SparkSession, logs: str, out_dir: str, transport: Transport | None = None,
+                         topic: str = "chat-log") -> DataFrame:
+    """Ingest the log files below ``logs`` that no earlier run into ``out_dir`` has read.
+
+    Accepted lines go to the usage store and the request topic, the others to
+    the rejects with their reason.  Returns every line ingested so far.
+    """
+    out = out_dir.rstrip("/")
+    lines = ingest.line_stream(spark, logs, kind="lines")
+    ingest.stream_fan_out(lines, f"{out}/usage-store", transport or file_transport(f"{out}/topics"), topic,
+                          f"{out}/rejects", f"{out}/checkpoint")
+    none = spark.createDataFrame([], schemas.REQUEST_LINES)
+    stored = read_output(spark, f"{out}/usage-store", rq.add_ingest_envelope(rq.parse_lines(none)).schema)
+    return rq.ingest_summary(stored).drop("line_no")
+
+
 def _stored(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """The usage store of a run, also when no line was accepted."""
     events = rq.add_ingest_envelope(rq.parse_lines(request_lines(spark, folder)), request_id=rq.request_id_from_line())

@@ -25,8 +25,9 @@ def line_stream(spark: SparkSession, path: str, kind: str = "files", source_root
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Request log lines as a stream of (source_path, line_no, line).
 
-    ``kind`` is ``files`` for a folder of JSON Lines log files or ``table``
-    for Parquet files holding collected lines.
+    ``kind`` is ``files`` for a folder of JSON Lines log files, ``lines`` for the
+    same read line by line, which takes files of any size but leaves ``line_no``
+    null, or ``table`` for Parquet files holding collected lines.
     """
     prepare(spark)
     reader = spark.readStream
@@ -34,6 +35,12 @@ def line_stream(spark: SparkSession, path: str, kind: str = "files", source_root
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if kind == "table":
         return reader.schema(schemas.REQUEST_LINES).parquet(path)
+    if kind == "lines":
+        # Files count as new whatever their age, so that late arrivals are not passed over.
+        files = (reader.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+                 .text(path, lineSep="\n"))
+        return files.select(F.col("_metadata.file_path").alias("source_path"),
+                            F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     files = reader.text(path, wholetext=True)
     return lines_of_files(files, path, source_root)
 

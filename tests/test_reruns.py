@@ -10,7 +10,7 @@ from chatdigest import schemas
 from chatdigest.functions.wire import extract_completion
 from chatdigest.operators import requests as rq
 from chatdigest.operators import usage as us
-from chatdigest.plans import requests, usage
+from chatdigest.plans import requests, streams, usage
 from chatdigest.sources import sinks
 from chatdigest.sources.tables import scan_usage_store
 from chatdigest.sources.topics import file_transport, read_topic
@@ -97,3 +97,23 @@ def test_empty_store_counts_zero(spark, tmp_path):
     docs(spark, []).write.parquet(f"{tmp_path}/usage_docs.parquet")
     assert usage.usage_total(spark, str(tmp_path)).first()[0] == 0
     assert [(r.panel, r.n) for r in usage.weekly_usage_dashboard(spark, str(tmp_path)).collect()] == [("total", 0)]
+
+
+def test_log_directory_is_ingested_once(spark, tmp_path):
+    logs, out = tmp_path / "logs", str(tmp_path / "out")
+    transport = file_transport(f"{tmp_path}/topics")
+    logs.mkdir()
+
+    def run():
+        found = streams.ingest_log_directory(spark, str(logs), out, transport).count()
+        return found, read_topic(spark, transport, "chat-log").count() if found else 0
+
+    assert run() == (0, 0)
+    (logs / "a.jsonl").write_text("junk\n")
+    assert run() == (0, 0)
+    (logs / "b.jsonl").write_text(f"{GOOD}\n\n{GOOD}\n")
+    assert run() == run() == (2, 2)
+    (logs / "c.jsonl").write_text(f"{GOOD}\n")
+    os.utime(logs / "c.jsonl", (0, 0))
+    assert run() == (3, 3)
+    assert spark.read.parquet(f"{out}/rejects").count() == 2

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from chatdigest.operators import conversations
+from chatdigest.operators.completions import request_funnel
 from chatdigest.plans import history, tracking
 from chatdigest.sources.topics import file_transport, read_topic
 
@@ -51,3 +52,31 @@ def test_lost_requests_are_the_unanswered_ones(spark, tmp_path):
     assert all(r["chat"] == built[i]["chat"] and r["n"] == built[i]["n"] for i, r in lost.items())
     assert {r["lost_at"] for r in lost.values()} == {"ingest", "summary", "delivery"}
     assert read_topic(spark, transport, "chat-log").count() == len(lost)
+
+
+def test_channel_digest_matches_a_direct_computation(spark, tmp_path):
+    rnd = random.Random(8)
+    # Made-up history of three channels, one with fewer messages than a digest holds.
+    rows = [(i, "1112"[i % 4] if i else "3", rnd.choice(["ann#1", "bob#2"]),
+             None if rnd.random() < 0.1 else " ".join(rnd.choices(VOCAB, k=4)),
+             dt.datetime(2024, 1, 1, 9, rnd.randrange(60), 0, rnd.choice([0, 89000]))) for i in range(60)]
+    messages(spark, rows + rows[-9:]).write.parquet(f"{tmp_path}/chat_messages.parquet")
+    want = {}
+    for channel in "123":
+        latest = sorted((r for r in rows if r[1] == channel), key=lambda r: (r[4], r[0]), reverse=True)[:5]
+        prompt = "\n".join(f"[{at}]{author}: {text}" for _, _, author, text, at in latest) + "\nTl;Dr:"
+        want[channel] = (len(latest), prompt, brute_summary([r[2:] for r in latest]))
+    found = history.channel_digest(spark, str(tmp_path)).collect()
+    assert {r["channel"]: (r["n_messages"], r["prompt"], r["summary"]) for r in found} == want
+
+
+def test_request_funnel_counts_matching_requests(spark):
+    at = dt.datetime(2024, 1, 1, 9)
+    # Made-up commands: summarized on a second call, given the fallback, never called, never stored, invalid.
+    commands = spark.createDataFrame([(i, "7", at, i != 5) for i in range(1, 6)],
+                                     "message_id bigint, channel string, ts timestamp, valid boolean")
+    usage = spark.createDataFrame([("7:1",), ("7:1",), ("7:2",), ("7:3",), ("7:5",), (None,)], "request_id string")
+    text = '{"choices": [{"text": "x"}]}'
+    responses = spark.createDataFrame([("7:1", 1, None), ("7:1", 2, text), ("7:2", 1, text), ("7:2", 2, "{}"), ("7:4", 1, text)],
+                                      "request_id string, attempt int, body string")
+    assert [tuple(r) for r in request_funnel(commands, usage, responses).collect()] == [(at.date(), 5, 4, 3, 1, 1)]

@@ -37,6 +37,7 @@ RANGE_SCRIPTS = np.array([-1, *(SCRIPT_NAMES.index(n) if n != "none" else -1 for
 UNKNOWN = "und"
 GRAM_BUCKETS = 1 << 16
 PER_LANGUAGE = 1000
+WORDS_AT_ONCE = 20_000
 SWITCH_PENALTY = 12.0
 OUT_OF_SCRIPT = -50.0
 MIN_SHARE = 0.01
@@ -91,8 +92,13 @@ class LanguageModel:
 
     def word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Score of each word per language, and its number of letters; words without letters score 0."""
-        if not len(words):
-            return np.zeros((0, len(self.languages)), np.float32), np.zeros(0, np.int64)
+        total, n_letters = np.zeros((len(words), len(self.languages)), np.float32), np.zeros(len(words), np.int64)
+        for at in range(0, len(words), WORDS_AT_ONCE):  # n-gram scores take many times the space of the words
+            end = at + WORDS_AT_ONCE
+            total[at:end], n_letters[at:end] = self._some_word_scores(words[at:end])
+        return total, n_letters
+
+    def _some_word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         points, starts, alpha = _letters(words)
         total = sum(np.add.reduceat(table[bucket], starts, axis=0)
                     for table, bucket in zip(self.scores, _grams(points)))

@@ -180,8 +180,6 @@ def replay_usage_to_topic(spark: SparkSession, folder: str, transport: Transport
     """
     transport = transport or file_transport(new_run_dir(spark, "replay-topics"))
     sinks.publish_requests(usage_docs(spark, folder), transport, topic)
-    if transport.kind == "kafka":
-        return read_topic(spark, transport, topic).select("key", "value")
     return read_topic(spark, transport, topic).select("key", "value")
 
 

@@ -10,6 +10,8 @@ distinct hash once, with the smallest id that has it, to the bucket of the
 hash range it falls in.  A passage shared by a third of all documents therefore
 costs one entry per task, not one per copy.  Buckets answer with the
 hashes that a smaller id elsewhere has, and the answers meet the texts in a join.
+Where rows share an id or have none, a digest of the text (the salt) tells them
+apart, and each different text asks for itself.
 Hashes have 64 bits; the chance that a window is taken for a repeat by accident
 is the number of windows divided by 2**64.
 """
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatdigest.llm.columns import blocks, offsets, split_words, texts
@@ -57,30 +59,33 @@ def _complete(per_text: np.ndarray, window: int) -> np.ndarray:
     return left >= window
 
 
-def _pack(hashes: np.ndarray, owners: np.ndarray) -> bytes:
-    """Sorted hashes as differences of six or eight bytes, owners in as few bytes as they need."""
+def _pack(hashes: np.ndarray, owners: np.ndarray, salts: np.ndarray) -> bytes:
+    """Sorted hashes as differences of six or eight bytes, owners in as few bytes as they need, any salts in full."""
     steps = np.diff(hashes, prepend=np.uint64(0))
     first, steps[0] = steps[0], 0
     width = 6 if int(steps.max()) < 1 << 48 else 8
     low = int(owners.min())
-    shift = (owners - low).astype(np.uint64)
+    shift = owners.view(np.uint64) - np.int64(low).view(np.uint64)
     size = next(s for s in (1, 2, 4, 8) if int(shift.max()) < 1 << 8 * s)
     head = np.array([len(hashes), int(first) >> 1, int(first) & 1, width, low, size], np.int64)
     return b"".join((head.tobytes(), steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes(),
-                     shift.astype(f"u{size}").tobytes()))
+                     shift.astype(f"u{size}").tobytes(), salts.tobytes() if salts.any() else b""))
 
 
-def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n, half, odd, width, low, size = np.frombuffer(data, np.int64, 6).tolist()
     steps = np.zeros((n, 8), np.uint8)
     steps[:, :width] = np.frombuffer(data, np.uint8, n * width, 48).reshape(n, width)
     steps = steps.view(np.uint64).ravel()
     steps[0] = 2 * half + odd
-    return np.cumsum(steps, dtype=np.uint64), np.frombuffer(data, f"u{size}", n, 48 + n * width).astype(np.int64) + low
+    owners = np.frombuffer(data, f"u{size}", n, 48 + n * width).astype(np.uint64) + np.int64(low).view(np.uint64)
+    end = 48 + n * (width + size)
+    salts = np.frombuffer(data, np.int64, n, end) if len(data) > end else np.zeros(n, np.int64)
+    return np.cumsum(steps, dtype=np.uint64), owners.view(np.int64), salts
 
 
-MESSAGE = "bucket int, windows binary, owner long, starts binary"
-ANSWER = "owner long, hashes binary, starts binary"
+MESSAGE = "bucket int, windows binary, owner long, salt long, starts binary"
+ANSWER = "owner long, salt long, hashes binary, starts binary"
 
 
 def _announce(n_buckets: int, window: int):
@@ -89,60 +94,80 @@ def _announce(n_buckets: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             hashes, per_text = window_hashes(texts(block, "text"), window)
-            whole = np.flatnonzero(_complete(per_text, window))
+            owner, salt = (block.column(c).to_numpy() for c in ("owner", "salt"))
+            # Texts by rank of owner and salt; of equal ones the first speaks for all.
+            by_rank = np.lexsort((salt, owner))
+            other = np.append(True, (np.diff(owner[by_rank]) != 0) | (np.diff(salt[by_rank]) != 0))
+            speaks = np.zeros(len(owner), bool)
+            speaks[by_rank[other]] = True
+            rank = np.zeros(len(owner), np.int32)
+            rank[by_rank] = np.arange(len(owner))
+            whole = np.flatnonzero(_complete(per_text, window) & np.repeat(speaks, per_text))
             if not len(whole):
                 continue
-            owner = np.repeat(block.column("owner").to_numpy(), per_text)
-            order = whole[np.argsort(hashes[whole])]
-            ranked, owned = hashes[order], owner[order]
+            ranks = np.repeat(rank, per_text)
+            order = whole[np.lexsort((ranks[whole], hashes[whole]))]
+            ranked, asks = hashes[order], by_rank[ranks[order]]
             new = np.append(True, ranked[1:] != ranked[:-1])
-            first = np.flatnonzero(new)
-            least = np.minimum.reduceat(owned, first)
-            ranked = ranked[first]
+            later = owner[asks] > owner[asks[new]][np.cumsum(new) - 1]
+            sent = ~later & (new | np.append(True, asks[1:] != asks[:-1]))
+            again = np.sort(order[later])
+            ranked, asks = ranked[sent], asks[sent]
             cuts = np.concatenate([[0], np.searchsorted(ranked, edges), [len(ranked)]])
             full = np.flatnonzero(np.diff(cuts))
             yield pa.record_batch(
                 [pa.array(full.astype(np.int32)),
-                 pa.array([_pack(ranked[a:b], least[a:b]) for a, b in zip(cuts[full], cuts[full + 1])], pa.binary()),
-                 pa.nulls(len(full), pa.int64()), pa.nulls(len(full), pa.binary())],
-                names=["bucket", "windows", "owner", "starts"])
-            again = np.sort(order[owned > least[np.cumsum(new) - 1]])
+                 pa.array([_pack(ranked[a:b], owner[asks[a:b]], salt[asks[a:b]])
+                           for a, b in zip(cuts[full], cuts[full + 1])], pa.binary()),
+                 pa.nulls(len(full), pa.int64()), pa.nulls(len(full), pa.int64()), pa.nulls(len(full), pa.binary())],
+                names=["bucket", "windows", "owner", "salt", "starts"])
             if len(again):
                 at = offsets(per_text)
                 text = np.searchsorted(at, again, "right") - 1
                 cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
                 rows = text[cuts[:-1]]
-                ids = owner[at[rows]]
                 yield pa.record_batch(
-                    [pa.array((-1 - ids % n_buckets).astype(np.int32)), pa.nulls(len(ids), pa.binary()), pa.array(ids),
+                    [pa.array((-1 - (owner[rows] ^ salt[rows]) % n_buckets).astype(np.int32)),
+                     pa.nulls(len(rows), pa.binary()), pa.array(owner[rows]), pa.array(salt[rows]),
                      pa.array([(again[a:b] - at[t]).astype(np.int32).tobytes()
                                for a, b, t in zip(cuts, cuts[1:], rows)], pa.binary())],
-                    names=["bucket", "windows", "owner", "starts"])
+                    names=["bucket", "windows", "owner", "salt", "starts"])
 
     return run
 
 
+def _told(known: pa.Table) -> pa.Table:
+    """Repeats that tasks found themselves, once for each text however many tasks have a copy of it."""
+    found: dict[tuple[int, int], list[bytes]] = {}
+    for owner, salt, starts in zip(*(known.column(c).to_pylist() for c in ("owner", "salt", "starts"))):
+        found.setdefault((owner, salt), []).append(starts)
+    merged = [s[0] if len(s) == 1 else np.unique(np.frombuffer(b"".join(s), np.int32)).tobytes()
+              for s in found.values()]
+    return pa.table({
+        "owner": pa.array([o for o, _ in found], pa.int64()), "salt": pa.array([s for _, s in found], pa.int64()),
+        "hashes": pa.nulls(len(found), pa.binary()), "starts": pa.array(merged, pa.binary())})
+
+
 def _answer(table: pa.Table) -> pa.Table:
     """What one bucket tells the owners of hashes that a smaller id has too."""
     sent = [_unpack(w) for w in table.column("windows").to_pylist() if w is not None]
-    known = table.filter(table.column("starts").is_valid())
-    told = pa.table({"owner": known.column("owner"), "hashes": pa.nulls(len(known), pa.binary()),
-                     "starts": known.column("starts")})
     if not sent:
-        return told
-    hashes, owners = (np.concatenate(x) for x in zip(*sent))
+        return _told(table)
+    hashes, owners, salts = (np.concatenate(x) for x in zip(*sent))
     order = np.argsort(hashes)
-    hashes, owners = hashes[order], owners[order]
+    hashes, owners, salts = hashes[order], owners[order], salts[order]
     new = np.append(True, hashes[1:] != hashes[:-1])
     later = owners > np.minimum.reduceat(owners, np.flatnonzero(new))[np.cumsum(new) - 1]
-    hashes, owners = hashes[later], owners[later]
-    order = np.argsort(owners, kind="stable")
-    hashes, owners = hashes[order], owners[order]
-    cuts = np.flatnonzero(np.diff(owners, prepend=-1, append=-1) != 0) if len(owners) else np.zeros(1, int)
-    found = pa.table({"owner": pa.array(owners[cuts[:-1]]), "hashes": pa.array(
+    hashes, owners, salts = hashes[later], owners[later], salts[later]
+    order = np.lexsort((hashes, salts, owners))
+    hashes, owners, salts = hashes[order], owners[order], salts[order]
+    other = np.append(True, (owners[1:] != owners[:-1]) | (salts[1:] != salts[:-1]))[:len(owners)]
+    once = other | np.append(True, hashes[1:] != hashes[:-1])[:len(owners)]
+    hashes, owners, salts, other = hashes[once], owners[once], salts[once], other[once]
+    cuts = np.append(np.flatnonzero(other), len(owners))
+    return pa.table({"owner": pa.array(owners[other]), "salt": pa.array(salts[other]), "hashes": pa.array(
         [hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
         "starts": pa.nulls(len(cuts) - 1, pa.binary())})
-    return pa.concat_tables([told, found])
 
 
 def _cover(hashes: np.ndarray, found: list[bytes], starts: list[bytes], window: int) -> np.ndarray:
@@ -175,18 +200,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.drop(*made)
     narrow = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("owner"),
                          F.col(text_col).cast("string").alias("text"))
-    total = narrow.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(MIN_BUCKETS, total // BUCKET_BYTES)
-    answers = (narrow.mapInArrow(_announce(n_buckets, window), MESSAGE)
-               .groupBy("bucket").applyInArrow(_answer, ANSWER)
-               .groupBy("owner").agg(F.collect_list("hashes").alias("hashes"), F.collect_list("starts").alias("starts")))
+    most, total = (narrow.groupBy("owner").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size"))
+                   .agg(F.max("n"), F.sum("size")).first())
+    n_buckets = max(MIN_BUCKETS, (total or 0) // BUCKET_BYTES)
+
+    def salt(text: str) -> Column:
+        return (F.xxhash64(text) if (most or 0) > 1 else F.lit(0).cast("long")).alias("salt")
+
+    answers = (narrow.select("owner", salt("text"), "text").mapInArrow(_announce(n_buckets, window), MESSAGE)
+               .groupBy("bucket").applyInArrow(_answer, ANSWER).groupBy("owner", "salt")
+               .agg(F.collect_list("hashes").alias("hashes"), F.collect_list("starts").alias("starts")))
 
     plain = [f"c{i}" for i in range(len(docs.columns))]
     at = docs.columns.index(text_col)
     rows = docs.toDF(*plain)
     rows = rows.withColumn(plain[at], F.col(plain[at]).cast("string"))
-    key = F.coalesce(F.col(plain[docs.columns.index(id_col)]).cast("long"), F.lit(LAST_ID))
-    joined = rows.withColumn("owner", key).join(answers, "owner", "left").drop("owner")
+    key = F.coalesce(F.col(plain[docs.columns.index(id_col)]).cast("long"), F.lit(LAST_ID)).alias("owner")
+    joined = rows.select("*", key, salt(plain[at])).join(answers, ["owner", "salt"], "left").drop("owner", "salt")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, plain[at]):

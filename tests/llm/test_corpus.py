@@ -52,6 +52,25 @@ def test_repeated_windows_match_brute_force(spark):
     assert repeats.remove_repeats(docs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_repeats_are_cut_from_the_text_that_has_them(spark, tasks):
+    rng = random.Random(8)
+    shared, other = words(rng, 30), words(rng, 20)
+    rows = [(-1, other), (1, shared), (None, f"{words(rng, 40)} {shared}"), (None, words(rng, 90)), (None, "short"),
+            (None, f"{shared} {words(rng, 3)}"), (7, f"{words(rng, 50)} {other}"), (7, words(rng, 80)), (7, "brief"),
+            (7, f"{other} {shared}"), *[(None, f"{words(rng, 2)} {other}")] * 3]
+    expected = []
+    for i, text in rows:
+        kept = text
+        for first, passage in ((-1, other), (1, shared)):
+            if i != first:
+                kept = kept.replace(passage, "")
+        expected.append((text, " ".join(kept.split())))
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("before", F.col("text"))
+    found = repeats.remove_repeats(table.coalesce(1) if tasks == 1 else table.repartition(tasks, "text"))
+    assert sorted((r.before, r.text) for r in found.collect()) == sorted(expected)
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(2)
     base = words(rng, 200)

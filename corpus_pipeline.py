@@ -37,10 +37,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    copies = (simhash.near_duplicate_components(docs).where(F.col("component_id") != F.col("doc_id"))
-              .select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near copies: one with the smallest id, or any if none has an id.
+
+    Rows are told apart by numbers of their own, since ids may be shared or
+    missing.  The numbers are written with the rows, so that they stay the same.
+    """
+    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), new_run_dir(spark, "copies"))
+    groups = (simhash.near_duplicate_components(rows, "row_number")
+              .join(rows.select("row_number", "doc_id"), "row_number"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_number")
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -184,6 +184,21 @@ def test_classifiers_tell_held_out_texts_apart(kind):
     assert (found[:100] == marked[300:]).mean() > 0.95 and 0 <= score[-1] <= 1
 
 
+def test_toxicity_of_a_text_does_not_depend_on_the_next_one():
+    rng = random.Random(9)
+    texts = [words(rng, 20) for _ in range(200)]
+    marked = np.arange(200) % 2 == 1
+    texts = [f"badword rudeword {t}" if mark else t for t, mark in zip(texts, marked)]
+    languages = language.LanguageModel.fit(pa.array(texts[:50]), ["aa"] * 50)
+    model = toxicity.fit_toxicity(pa.array(texts), marked, languages)
+    # The last word of a window weighs as much as the first.
+    for width in toxicity.WIDTHS[1:]:
+        model.params[f"filter{width}"][-1] = model.params[f"filter{width}"][0]
+    block = [*texts[:20], "", texts[1], "a", texts[1]]
+    alone = [model.predict(pa.array([t]))[0] for t in block]
+    assert model.predict(pa.array(block)) == pytest.approx(alone, rel=1e-4)
+
+
 def test_fingerprints_agree_for_copies_and_edits(spark):
     rng = random.Random(6)
     texts = [words(rng, 200) for _ in range(30)]

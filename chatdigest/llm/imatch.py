@@ -2,14 +2,15 @@
 
 Terms that too many documents have say little about one of them, and terms that
 hardly any other has are often noise.  Only distinct terms within a band of
-inverse document frequency count.  They are hashed once for each of several
+document frequency count.  They are hashed once for each of several
 randomised subsets of the lexicon: an edit changes the hashes of those subsets
 that hold a changed term and leaves the others alone.  The share of equal
 hashes tells how alike two documents are.
 
 Document frequencies cover all documents.  They are kept for hashed terms in a
-table of fixed size, which adds about one term in three thousand documents to
-each count at any size of the corpus.
+table of fixed size, where terms share counters.  The rare edge of the band lies
+above what most counters hold, so at any size of the corpus it leaves out at
+least nine of ten terms that only one document has.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ from chatdigest.llm.columns import blocks, offsets, split_words, texts
 TERM_BUCKETS = 1 << 20
 SLICES = 64
 FAN_IN = 1024
-MIN_IDF, MAX_IDF = 3.0, 14.0
+MIN_IDF = 3.0
+#: Share of the terms found in one document only that the band must leave out.
+RARE_SHARE = 0.9
 #: (parts, subsets): the lexicon is dealt into so many parts, the first of which serve as subsets.
 LEVELS = [(4, 4), (16, 16), (64, 32), (256, 64), (1024, 64)]
 N_SUBSETS = sum(subsets for _, subsets in LEVELS)
@@ -85,7 +88,7 @@ class Lexicon:
 
 
 def fit_lexicon(docs: DataFrame, text_col: str = "text", min_idf: float = MIN_IDF,
-                max_idf: float = MAX_IDF) -> Lexicon:
+                rare_share: float = RARE_SHARE) -> Lexicon:
     """Count the documents of every term over all of ``docs`` and choose the band.
 
     Each task adds up its own counts; slices of them are summed in two steps, so
@@ -121,7 +124,9 @@ def fit_lexicon(docs: DataFrame, text_col: str = "text", min_idf: float = MIN_ID
         return Lexicon(np.ones(TERM_BUCKETS, bool))
     counts = np.concatenate([np.frombuffer(zlib.decompress(r["counts"]), np.int64) for r in rows])
     idf = np.log(rows[0]["n_docs"] / np.maximum(counts, 1))
-    return Lexicon((idf >= min_idf) & (idf <= max_idf))
+    # A term of one document adds 1 to a counter that holds what any counter does.
+    rare = 1 + np.quantile(counts, rare_share, method="higher")
+    return Lexicon((idf >= min_idf) & (counts > rare))
 
 
 def add_fingerprints(docs: DataFrame, lexicon: Lexicon, columns: dict[str, str]) -> DataFrame:

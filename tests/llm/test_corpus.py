@@ -213,6 +213,17 @@ def test_fingerprints_agree_for_copies_and_edits(spark):
     assert prints[0] == prints[1]
 
 
+def test_words_of_one_document_stay_out_of_fingerprints(spark):
+    rng = random.Random(10)
+    stock = words(rng, 400).split()
+    texts = [" ".join(rng.sample(stock, 12)) for _ in range(200)]
+    texts += [f"{t} typo{i}" for i, t in enumerate(texts)]
+    table = docs(spark, texts)
+    rows = imatch.add_fingerprints(table, imatch.fit_lexicon(table), {"text": "fingerprint"}).toPandas()
+    prints = rows.set_index("doc_id").fingerprint
+    assert sum(prints[i] == prints[i + 200] for i in range(200)) >= 195
+
+
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     rng = random.Random(7)
     texts = [*ODD, *(words(rng, 80) for _ in range(30))]

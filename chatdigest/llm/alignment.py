@@ -35,7 +35,8 @@ SPACES = " \t\n"
 CUT = "\x01"
 #: Other characters that one of the libraries may take for white space, and the mark for cuts.
 OTHER_SPACES = r"[\x01\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}-\x{202f}\x{205f}\x{3000}\x{feff}]"
-CACHED_SECTIONS = 150_000
+CACHED_SECTIONS = 80_000
+SECTIONS_AT_ONCE = 8192
 LONGEST_CACHED = 64
 BLOCK_BYTES = 4 << 20
 BROADCAST_PAIRS = 1 << 19
@@ -135,8 +136,10 @@ class Aligner:
             self.known_before, self.known = self.known, {}
         found = [self.known.get(s) or self.known_before.get(s) for s in sections]
         new = [i for i, known in enumerate(found) if known is None]
-        for i, aligned in zip(new, self._align([sections[i] for i in new])):
-            found[i] = aligned
+        for at in range(0, len(new), SECTIONS_AT_ONCE):  # encodings take many times their sections' space
+            some = new[at:at + SECTIONS_AT_ONCE]
+            for i, aligned in zip(some, self._align([sections[i] for i in some])):
+                found[i] = aligned
         self.known.update((s, known) for s, known in zip(sections, found) if len(s) <= LONGEST_CACHED)
         return found
 

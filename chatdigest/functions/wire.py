@@ -1,9 +1,11 @@
 """JSON and byte encodings used on the wire: request lines, topic values,
 completion responses and reply records.
 
-JSON is parsed into Spark's VARIANT type, which keeps the JSON type of every
-value, so the acceptance rules (a string or integer channel, a string author,
-an array of objects as chat) are checked on types rather than on text.
+Values whose JSON type decides are parsed into Spark's VARIANT type, so the
+acceptance rules (a string or integer channel, a string author, an array of
+objects as chat) are checked on types rather than on text.  A VARIANT has a
+size limit.  Chats are therefore read message by message into plain columns,
+and a request may be as large as a text can be.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ _JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # they are tested.
 LINE_REJECT_REASONS = ("empty", "not_json", "not_object", "no_channel", "no_author", "bad_chat")
 
-_RAW_CHAT = "array<struct<author string, content string, date string>>"
+_REQUEST = ("array<struct<channel variant, author variant, "
+            "chat array<struct<author string, content string, date string>>, sealed string>>")
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def _variant_of_single(text_sql: str) -> str:
@@ -72,44 +76,48 @@ def parse_request_json(df, text_col: str, prefix: str = "req_"):
     Adds ``{prefix}reason`` (null when the text is a usable request, else the
     first failed rule of LINE_REJECT_REASONS) and, for usable texts,
     ``channel``, ``author`` and ``chat`` (array of author, content, date).
-    A date that does not parse becomes null without rejecting the text.
+    A date that does not parse becomes null without rejecting the text.  Of a
+    repeated key the last value counts.
     """
     t = f"`{text_col}`"
-    arr = f"{prefix}arr"
     v = f"{prefix}v"
-    staged = (df
-              .withColumn(arr, F.expr(_variant_of_single(t)))
-              .withColumn(v, F.expr(_sealed_value(arr, t))))
-    channel_v = f"variant_get({v}, '$.channel')"
-    author_v = f"variant_get({v}, '$.author')"
+    is_object = F.col(t).rlike(r"^[ \t\r\n]*\{")
+    # As in _variant_of_single: only one complete object leaves the seal as second element.
+    parsed = F.expr(f"from_json(concat('[', {t}, ',{{\"sealed\":\"', xxhash64({t}), '\"}}]'), '{_REQUEST}', {_STRICT_JSON})")
+    # Inside transform the array has a name without becoming a column, so a large chat is not held twice.
+    value = F.transform(F.array(parsed), lambda array: F.when(
+        (F.size(array) == 2) & (F.get(array, 1)["sealed"] == F.xxhash64(t).cast("string")), F.get(array, 0)))[0]
+    staged = df.withColumn(v, F.when(is_object, value))
+    other = F.transform(F.array(F.expr(_variant_of_single(t))), lambda array: (F.size(array) == 2) & (
+        F.try_variant_get(F.get(array, 1), "$", "string") == F.xxhash64(t).cast("string")))[0]
+    staged = staged.withColumn(f"{prefix}other", F.when(~is_object, other))
+    channel_v = f"{v}.channel"
+    author_v = f"{v}.author"
     channel_text = (f"CASE WHEN {json_kind(channel_v)} = 'STRING' THEN variant_get({channel_v}, '$', 'string') "
                     f"ELSE {integer_text_sql(channel_v, t, '$.channel')} END")
-    raw_chat = f"try_variant_get({v}, '$.chat', '{_RAW_CHAT}')"
     staged = (staged
               .withColumn(f"{prefix}channel", F.expr(f"CASE WHEN {v} IS NOT NULL THEN {channel_text} END"))
               .withColumn(f"{prefix}author", F.expr(
-                  f"CASE WHEN {json_kind(author_v)} = 'STRING' THEN variant_get({author_v}, '$', 'string') END"))
-              .withColumn(f"{prefix}raw_chat", F.expr(raw_chat)))
-    is_object = F.col(t).rlike(r"^[ \t\r\n]*\{")
-    raw_chat_col = F.col(f"{prefix}raw_chat")
-    bad_chat = raw_chat_col.isNull() | F.exists(raw_chat_col, lambda m: m.isNull())
+                  f"CASE WHEN {json_kind(author_v)} = 'STRING' THEN variant_get({author_v}, '$', 'string') END")))
+    raw_chat = F.col(f"{v}.chat")
+    bad_chat = raw_chat.isNull() | F.exists(raw_chat, lambda m: m.isNull())
     reason = (F.when(F.col(t).isNull() | is_blank(F.col(t)), F.lit("empty"))
+              .when(F.col(f"{prefix}other"), F.lit("not_object"))
               .when(F.col(v).isNull(), F.lit("not_json"))
-              .when(~is_object, F.lit("not_object"))
               .when(F.col(f"{prefix}channel").isNull(), F.lit("no_channel"))
               .when(F.col(f"{prefix}author").isNull(), F.lit("no_author"))
               .when(bad_chat, F.lit("bad_chat")))
-    chat = F.transform(raw_chat_col, lambda m: F.struct(
+    chat = F.transform(raw_chat, lambda m: F.struct(
         m["author"].alias("author"), m["content"].alias("content"),
         parse_log_timestamp(m["date"]).alias("date")))
     usable = reason.isNull()
-    parsed = F.struct(
+    fields = F.struct(
         reason.alias(f"{prefix}reason"),
         F.when(usable, F.col(f"{prefix}channel")).alias("channel"),
         F.when(usable, F.col(f"{prefix}author")).alias("author"),
         F.when(usable, chat).alias("chat"))
     keep = [c for c in df.columns if c not in ("channel", "author", "chat")]
-    return once_per_row(staged, keep, parsed)
+    return once_per_row(staged, keep, fields)
 
 
 def once_per_row(df, keep: list[str], fields: Column):

@@ -20,6 +20,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("chatdigest-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", scratch)

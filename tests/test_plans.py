@@ -55,7 +55,8 @@ def test_global_top_k_is_take_ordered(spark):
 
 def test_json_is_parsed_once_per_row(spark):
     text = plan(rq.parse_request_lines(request_lines(spark, folder())))
-    assert text.count("parseJson") == 1
+    assert text.count("from_json(") == 1
+    assert text.count("parseJson") == 1  # for what is no object
 
 
 def test_request_assembly_has_no_cartesian_product(spark):

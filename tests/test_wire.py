@@ -29,6 +29,10 @@ LINES = [
     (json.dumps(GOOD)[:40], "not_json"),
     (json.dumps(GOOD) + " {}", "not_json"),
     (json.dumps(GOOD) + "}", "not_json"),
+    (json.dumps(GOOD) + ',"x": 1', "not_json"),
+    (json.dumps(GOOD).replace('"', "'"), "not_json"),
+    ("5 6", "not_json"),
+    ("null", "not_object"),
     ("[1, 2]", "not_object"),
     ('"text"', "not_object"),
     (json.dumps({k: v for k, v in GOOD.items() if k != "channel"}), "no_channel"),
@@ -68,6 +72,15 @@ def test_fields(parsed):
     assert soon["date"] is None and soon["content"] is None
 
 
+def test_a_request_of_any_size_is_accepted(spark, tmp_path):
+    message = '{"author": "ada#0001", "content": "' + "x" * 1_000_000 + '"}'
+    request = '{"channel": "1", "author": "ada#0001", "chat": [' + ",".join([message] * 140) + "]}"
+    (tmp_path / "log").write_text(f"{request}\n{request}] junk\n")
+    found = rq.parse_lines(spark.read.text(str(tmp_path / "log")), "value").select(
+        "reason", F.size("chat"), F.length(F.col("chat")[139]["content"]))
+    assert {tuple(r) for r in found.collect()} == {(None, 140, 1_000_000), ("not_json", None, None)}
+
+
 def test_roundtrip(spark):
     texts = [t for t, reason in LINES if reason is None]
     requests = rq.parse_request_lines(lines(spark, texts))

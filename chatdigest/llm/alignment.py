@@ -24,17 +24,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from chatdigest.llm.columns import blocks, gather, offsets, texts
+from chatdigest.llm.columns import SPACES, Recent, blocks, gather, offsets, split_sections, texts
 from chatdigest.session import materialize, new_run_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-#: No token of either vocabulary reaches from a visible character into one of these after it.
-SPACES = " \t\n"
-CUT = "\x01"
-#: Other characters that one of the libraries may take for white space, and the mark for cuts.
-OTHER_SPACES = r"[\x01\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}-\x{202f}\x{205f}\x{3000}\x{feff}]"
 CACHED_SECTIONS = 80_000
 SECTIONS_AT_ONCE = 8192
 LONGEST_CACHED = 64
@@ -87,8 +82,7 @@ class Aligner:
         self.sizes_a = {i: len(token) for i, token in self.bytes_a.items()}
         self.sizes_b = list(map(len, self.bytes_b))
         self.space = self.b.piece_to_id(SPACE_MARK)
-        self.known: dict[str, tuple] = {}
-        self.known_before: dict[str, tuple] = {}
+        self.known = Recent(CACHED_SECTIONS)
 
     def _gives_back(self, ids_a: Iterable[int], ids_b: Iterable[int], text: str) -> bool:
         """Whether the bytes of both token sequences are those of the text."""
@@ -99,7 +93,7 @@ class Aligner:
         """Ids of both vocabularies for each section; none for one that they do not give back."""
         ids_a = [e.ids for e in self.a.encode_batch_fast(sections, add_special_tokens=False)]
         # The library puts a space first: it stands for the section's own, or goes again.
-        ids_b = [(ids if section[0] == " " else ids[1:]) or [self.space] for section, ids in zip(
+        ids_b = [(ids if section[:1] == " " else ids[1:]) or [self.space][:len(section)] for section, ids in zip(
             sections, self.b.encode([s.removeprefix(" ") for s in sections], num_threads=1))]
         if not self._gives_back(chain.from_iterable(ids_a), chain.from_iterable(ids_b), "".join(sections)):
             for i, section in enumerate(sections):
@@ -132,15 +126,15 @@ class Aligner:
 
     def _aligned(self, sections: list[str]) -> list[tuple[int, int, int, str, bytes]]:
         """What ``_align`` gives for some distinct sections, most of them from memory."""
-        if len(self.known) > CACHED_SECTIONS:
-            self.known_before, self.known = self.known, {}
-        found = [self.known.get(s) or self.known_before.get(s) for s in sections]
+        found = [self.known.get(s) for s in sections]
         new = [i for i, known in enumerate(found) if known is None]
         for at in range(0, len(new), SECTIONS_AT_ONCE):  # encodings take many times their sections' space
             some = new[at:at + SECTIONS_AT_ONCE]
             for i, aligned in zip(some, self._align([sections[i] for i in some])):
                 found[i] = aligned
-        self.known.update((s, known) for s, known in zip(sections, found) if len(s) <= LONGEST_CACHED)
+        for section, aligned in zip(sections, found):
+            if len(section) <= LONGEST_CACHED:
+                self.known.put(section, aligned)
         return found
 
     def align(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
@@ -148,28 +142,14 @@ class Aligner:
 
         An empty text, and one whose tokens' bytes differ from it, has no tokens.
         """
-        spaced = pc.binary_join_element_wise(" ", column, "")
-        odd = pc.match_substring_regex(spaced, OTHER_SPACES)
-        cut = spaced
-        for space in SPACES:
-            cut = pc.replace_substring(cut, space, CUT + space)
-        cut = pc.replace_substring_regex(cut, f"(^|[{SPACES}]){CUT}", r"\1")
-        cut = pc.if_else(odd, "", cut)
-        parts = pc.split_pattern(cut, CUT)
-        coded = parts.flatten().dictionary_encode()
-        whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
-        at = offsets(pc.list_value_length(parts).to_numpy(zero_copy_only=False))
-        section = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        section[at[whole]] = len(coded.dictionary) + np.arange(len(whole))
-        distinct = coded.dictionary.to_pylist() + spaced.take(pa.array(whole)).to_pylist()
-        distinct = [s or " " for s in distinct]  # what stands for an unusual text is never looked up
+        section, distinct, per_text = split_sections(pc.binary_join_element_wise(" ", column, ""))
+        at = offsets(per_text)
         n_a, n_b, n_groups, written, links = zip(*self._aligned(distinct)) if distinct else [()] * 5
         n_a, n_b, n_groups = (np.array(n, np.int64) for n in (n_a, n_b, n_groups))
         lost = np.add.reduceat(n_groups[section] == 0, at[:-1], dtype=np.int64) if len(section) else at[:-1]
         keep = (lost == 0) & (pc.binary_length(column).to_numpy(zero_copy_only=False) > 0)
-        per_text = np.diff(at) * keep
-        section = section[np.repeat(keep, np.diff(at))]
-        at = offsets(per_text)
+        section = section[np.repeat(keep, per_text)]
+        at = offsets(per_text * keep)
         groups = pc.binary_join(pa.ListArray.from_arrays(
             pa.array(at.astype(np.int32)), pa.array(written, pa.string()).take(pa.array(section))), ";")
         linked = gather(np.frombuffer(b"".join(links), np.int64), offsets(n_groups)[section], n_groups[section])

@@ -17,6 +17,7 @@ import codecs
 import functools
 import marshal
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,13 +26,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatdigest.llm.columns import blocks, gather, offsets, texts
+from chatdigest.llm.columns import Recent, blocks, gather, offsets, split_sections, texts
 
 RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the rank file: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 250_000
 CACHED_PARTS = 100_000
+CACHED_SECTIONS = 60_000
+LONGEST_CACHED = 64
 START = -1
 
 
@@ -56,6 +59,7 @@ class MergeTransducer:
         self.numbers = {first: 0}
         #: By state and byte: the next state, with the tokens emitted on the way if there are any.
         self.moves: dict[int, int | tuple[int, ...]] = {}
+        self.lasts: dict[int, tuple[int, ...]] = {}
         self.pairs.clear()
 
     @staticmethod
@@ -114,7 +118,29 @@ class MergeTransducer:
             if state.__class__ is tuple:
                 state, *emitted = state
                 yield from emitted
-        yield from next(tokens[1:] for tokens, partial in marshal.loads(self.states[state]) if not partial)
+        yield from self._last(state)
+
+    def _last(self, state: int) -> tuple[int, ...]:
+        """Tokens still to be emitted when the bytes end in a state."""
+        known = self.lasts.get(state)
+        if known is None:
+            known = self.lasts[state] = next(t[1:] for t, partial in marshal.loads(self.states[state]) if not partial)
+        return known
+
+    def encode(self, data: bytes) -> array:
+        """Token ids of a short byte string, as ``stream`` gives them."""
+        if len(self.states) > MAX_STATES:
+            self._reset()
+        state, get, ids = 0, self.moves.get, array("i")
+        for byte in data:
+            move = get(state << 8 | byte) or self._move(state, byte)
+            if move.__class__ is tuple:
+                state = move[0]
+                ids.extend(move[1:])
+            else:
+                state = move
+        ids.extend(self._last(state))
+        return ids
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -123,24 +149,43 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class ByteEncoder:
-    """Encodes texts with one rank file and remembers up to ``CACHED_PARTS`` parts of texts."""
+    """Encodes texts with one rank file and remembers what it encoded last.
+
+    Texts are cut before white space, where the split pattern always ends a
+    match, and each distinct section is encoded once.
+    """
 
     def __init__(self, path: str):
         self.transducer = MergeTransducer(read_ranks(path))
         self.find = regex.compile(PATTERN).findall
-        self.known: dict[str, bytes] = {}
+        self.parts, self.sections = Recent(CACHED_PARTS), Recent(CACHED_SECTIONS)
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text; each match of the split pattern is encoded separately."""
-        known, coded = self.known, []
-        if len(known) > CACHED_PARTS:
-            known.clear()
+    def _section(self, text: str) -> bytes:
+        """Token ids of a text as bytes; each match of the split pattern is encoded separately."""
+        known, coded = self.parts, []
         for part in self.find(text):
             ids = known.get(part)
             if ids is None:
-                ids = known[part] = np.fromiter(self.transducer.stream(part.encode()), np.int32).tobytes()
+                ids = self.transducer.encode(part.encode()).tobytes()
+                if len(part) <= LONGEST_CACHED:
+                    known.put(part, ids)
+            coded.append(ids)
+        return b"".join(coded)
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts one after the other, and ids per text."""
+        section, distinct, per_text = split_sections(column)
+        known, coded = self.sections, []
+        for text in distinct:
+            ids = known.get(text)
+            if ids is None:
+                ids = self._section(text)
+                if len(text) <= LONGEST_CACHED:
+                    known.put(text, ids)
             coded.append(ids)
-        return np.frombuffer(b"".join(coded), np.int32)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        ids = gather(np.frombuffer(b"".join(coded), np.int32), offsets(sizes)[section], sizes[section])
+        return ids, np.diff(offsets(sizes[section])[offsets(per_text)])
 
 
 class ByteDecoder:
@@ -190,9 +235,9 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(tokenizer_dir)
         for block in blocks(batches, "text"):
-            ids = [encoder.encode(t) for t in texts(block, "text").to_pylist()]
-            at = pa.array(offsets(np.fromiter(map(len, ids), np.int64, len(ids))).astype(np.int32))
-            yield pa.record_batch([block.column("id"), pa.ListArray.from_arrays(at, pa.array(np.concatenate(ids)))],
+            ids, per_text = encoder.encode(texts(block, "text"))
+            at = pa.array(offsets(per_text).astype(np.int32))
+            yield pa.record_batch([block.column("id"), pa.ListArray.from_arrays(at, pa.array(ids))],
                                   names=["id", "ids"])
 
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

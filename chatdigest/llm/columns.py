@@ -9,6 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 8 << 20
+SPACES = " \t\n"
+CUT = "\x01"
+#: Other characters that a tokenizer may take for white space, and the mark for cuts.
+OTHER_SPACES = r"[\x01\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}-\x{202f}\x{205f}\x{3000}\x{feff}]"
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text_col: str,
@@ -61,3 +65,39 @@ def split_words(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     bounds = offsets(pc.list_value_length(parts).to_numpy(zero_copy_only=False))
     per_text = np.diff(np.concatenate([[0], ends])[bounds])
     return ids[full], coded.dictionary, per_text
+
+
+def split_sections(column: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """Texts cut before white space that follows a visible character: (section number, distinct sections, sections per text).
+
+    Nothing is dropped: a text is its sections one after the other.  A text with
+    unusual white space is one section.  An empty text has one empty section.
+    """
+    odd = pc.match_substring_regex(column, OTHER_SPACES)
+    cut = column
+    for space in SPACES:
+        cut = pc.replace_substring(cut, space, CUT + space)
+    cut = pc.replace_substring_regex(cut, f"(^|[{SPACES}]){CUT}", r"\1")
+    parts = pc.split_pattern(pc.if_else(odd, "", cut), CUT)
+    coded = parts.flatten().dictionary_encode()
+    whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
+    per_text = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
+    section = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    section[offsets(per_text)[whole]] = len(coded.dictionary) + np.arange(len(whole))
+    return section, coded.dictionary.to_pylist() + column.take(pa.array(whole)).to_pylist(), per_text
+
+
+class Recent:
+    """Remembers what was put last: at least ``size`` values once there are as many, at most twice that."""
+
+    def __init__(self, size: int):
+        self.size, self.new, self.old = size, {}, {}
+
+    def get(self, key: str):
+        value = self.new.get(key)
+        return self.old.get(key) if value is None else value
+
+    def put(self, key: str, value) -> None:
+        if len(self.new) >= self.size:
+            self.new, self.old = {}, self.new
+        self.new[key] = value

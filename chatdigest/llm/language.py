@@ -70,8 +70,8 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, column: pa.Array, languages: list[str]) -> LanguageModel:
-        """Count n-grams and scripts per language over sample texts."""
-        names = sorted(set(languages))
+        """Count n-grams and scripts per language over sample texts; without any, ``und`` is the only language."""
+        names = sorted(set(languages)) or [UNKNOWN]
         counts = np.zeros((2, GRAM_BUCKETS, len(names)))
         scripts = np.zeros((len(SCRIPT_NAMES), len(names)))
         label = np.array(languages)
@@ -103,10 +103,13 @@ class LanguageModel:
         total = sum(np.add.reduceat(table[bucket], starts, axis=0)
                     for table, bucket in zip(self.scores, _grams(points)))
         n_letters = np.add.reduceat(alpha[:-1].astype(np.int64), starts)
-        script = np.where(alpha, RANGE_SCRIPTS[np.searchsorted(RANGE_STARTS, points, "right") - 1], -1)
-        script = np.maximum.reduceat(script[:-1], starts)
-        allowed = self.scripts[script] | (script < 0)[:, None]
-        allowed |= ~allowed.any(1, keepdims=True)
+        # Languages stay in question that write most of the word's letters in their scripts.
+        word = np.repeat(np.arange(len(words)), np.diff(np.append(starts, len(points) - 1)))
+        script = RANGE_SCRIPTS[np.searchsorted(RANGE_STARTS, points[:-1], "right") - 1]
+        known = alpha[:-1] & (script >= 0)
+        written = np.bincount(word[known] * len(SCRIPT_NAMES) + script[known], minlength=len(words) * len(SCRIPT_NAMES))
+        written = written.reshape(len(words), -1) @ self.scripts.astype(np.int64)
+        allowed = written == written.max(1, keepdims=True)
         total = np.where(allowed, total, total + OUT_OF_SCRIPT)
         total[n_letters == 0] = 0
         return total, n_letters

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chatdigest.llm.columns import blocks, offsets, texts
 from chatdigest.llm.sampling import fit_in_task, fold, labelled_sample
-from chatdigest.llm.training import Adam, sigmoid
+from chatdigest.llm.training import Adam, FixedScore, sigmoid
 
 PER_LABEL = 1500
 THRESHOLD = 0.7
@@ -124,11 +124,18 @@ def fit_quality(column: pa.Array, good: np.ndarray, seed: int = 0) -> QualityMod
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          per_label: int = PER_LABEL) -> QualityModel:
-    """Fit on up to ``per_label`` documents with each value (0, 1) of the column quality of ``labels``."""
+          per_label: int = PER_LABEL) -> QualityModel | FixedScore:
+    """Fit on up to ``per_label`` documents with each value (0, 1) of the column quality of ``labels``.
+
+    Without examples of both values every text counts as good, with score 1.
+    """
     known = labels.select(id_col, F.col("quality").cast("int").alias("label")).where("label in (0, 1)")
     sample = labelled_sample(docs, known, per_label, id_col, text_col)
-    return fit_in_task(sample, lambda column, good: fit_quality(column, good.to_numpy() == 1))
+
+    def fit(column: pa.Array, good: pa.Array) -> QualityModel | FixedScore:
+        return fit_quality(column, good.to_numpy() == 1) if len(good.unique()) == 2 else FixedScore(1.0)
+
+    return fit_in_task(sample, fit)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:

@@ -35,7 +35,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col:
 
 
 def fit_in_task(sample: DataFrame, fit: Callable[[pa.Array, pa.Array], Any]) -> Any:
-    """``fit(texts, labels)`` in one task over a bounded sample; only the model comes to the driver."""
+    """``fit(texts, labels)`` in one task over a bounded sample; only the model comes to the driver.
+
+    ``fit`` also has to say what an empty sample gives.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -45,7 +48,8 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pa.Array, pa.Array], Any]) ->
 
     label = pa.int32() if dict(sample.dtypes)["label"] == "int" else pa.string()
     one = sample.repartition(1).sortWithinPartitions("place", "text").mapInArrow(run, "model binary")
-    return pickle.loads(one.first()["model"])
+    found = one.first()
+    return pickle.loads(found["model"]) if found else fit(pa.array([], pa.string()), pa.array([], label))
 
 
 def fold(id_col: str, n: int):

@@ -2,7 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
+
+
+@dataclass
+class FixedScore:
+    """A classifier for which there were not examples of both labels: every text gets one score."""
+
+    score: float
+
+    def predict(self, column: pa.Array) -> np.ndarray:
+        return np.full(len(column), self.score)
 
 
 class Adam:

@@ -42,12 +42,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows are told apart by numbers of their own, since ids may be shared or
     missing.  The numbers are written with the rows, so that they stay the same.
     """
-    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), new_run_dir(spark, "copies"))
-    groups = (simhash.near_duplicate_components(rows, "row_number")
-              .join(rows.select("row_number", "doc_id"), "row_number"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_number")
-    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
+    number = "row_number" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), new_run_dir(spark, "copies"))
+    groups = simhash.near_duplicate_components(rows, number).join(rows.select(number, "doc_id"), number)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", number))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{number}")
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

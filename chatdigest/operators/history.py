@@ -36,16 +36,10 @@ def unique_messages(messages: DataFrame, columns=MESSAGE_COLUMNS) -> DataFrame:
     return messages.select(*cols).distinct()
 
 
-def upsert_history(history: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge an export into a history table keyed by message_id.
-
-    For each message_id the row with the latest fetched_at wins; merging the
-    same export (or any part of it) again leaves the table unchanged.
-    """
-    cols = ["message_id", "channel", "author", "content", "ts", "fetched_at"]
-    both = updates.select(*cols) if history is None else history.select(*cols).unionByName(updates.select(*cols))
+def latest_fetches(messages: DataFrame) -> DataFrame:
+    """One row per message_id: the one fetched last."""
     latest = F.max(F.struct("fetched_at", "channel", "author", "content", "ts")).alias("row")
-    return (both.groupBy("message_id").agg(latest)
+    return (messages.groupBy("message_id").agg(latest)
             .select("message_id", "row.channel", "row.author", "row.content", "row.ts", "row.fetched_at"))
 
 

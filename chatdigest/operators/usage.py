@@ -267,24 +267,41 @@ def erase_people(usage: DataFrame, people: list[str]) -> DataFrame:
                               "author": F.when(~erased(F.col("author")), F.col("author"))})
 
 
-def dedupe_usage(usage: DataFrame) -> DataFrame:
-    """One document per request_id: the earliest ingested, plus the copy count."""
+def dedupe_usage(usage: DataFrame, batch_id: str = "") -> DataFrame:
+    """One document per request_id: the earliest ingested, with the number of its copies by batch."""
     return (usage.filter(F.col("request_id").isNotNull())
-            .groupBy("request_id").agg(earliest_document().alias("first"), F.count(F.lit(1)).alias("copies"))
-            .select("request_id", "first.channel", "first.author", "first.ingested_at",
-                    "first.ingest_date", "first.raw", "copies"))
+            .groupBy("request_id").agg(earliest_document().alias("first"), F.count(F.lit(1)).alias("n"))
+            .select("request_id", "first.channel", "first.author", "first.ingested_at", "first.ingest_date",
+                    "first.raw", F.create_map(F.lit(batch_id), "n").alias("copies")))
+
+
+def merge_documents(docs: DataFrame) -> DataFrame:
+    """One document per request_id again, of rows from several batches."""
+    def both(a, b):
+        return F.map_zip_with(a, b, lambda _, x, y: F.greatest(x, y))
+
+    none = F.create_map().cast("map<string,bigint>")
+    return (docs.groupBy("request_id")
+            .agg(earliest_document().alias("first"), F.reduce(F.collect_list("copies"), none, both).alias("copies"))
+            .select("request_id", "first.channel", "first.author", "first.ingested_at", "first.ingest_date",
+                    "first.raw", "copies"))
+
+
+def total_copies():
+    """Copies over all batches; those under an empty id were counted over the whole export."""
+    batches = F.map_values(F.map_filter("copies", lambda batch, _: batch != ""))
+    return F.greatest(F.reduce(batches, F.lit(0).cast("bigint"), lambda a, b: a + b), F.try_element_at("copies", F.lit("")))
 
 
 def earliest_document():
     """Aggregate picking a request's earliest-ingested document.
 
-    Copies ingested at the same instant share their raw line; among them the
-    one with a channel, then with an author, is preferred, so the choice is
-    deterministic and never loses a known field to a null.
+    Of copies ingested at the same instant, one with a channel goes before one
+    without, then one with an author; the other columns settle what is still tied.
     """
     return F.min(F.struct(
-        "ingested_at", F.col("channel").isNull().alias("no_channel"), "channel",
-        F.col("author").isNull().alias("no_author"), "author", "ingest_date", "raw"))
+        "ingested_at", F.col("channel").isNull().alias("no_channel"), F.col("author").isNull().alias("no_author"),
+        "channel", "author", "raw", "ingest_date"))
 
 
 def top_chat_participants(usage: DataFrame, k: int = 10) -> DataFrame:

@@ -12,7 +12,8 @@ from ..operators import history as hist
 from ..operators.summarize import extractive_summaries
 from ..functions.text import build_prompt
 from ..session import materialize, new_run_dir
-from ..sources import sinks, versioned
+from ..sources import sinks
+from ..sources.buckets import merge_into
 from ..sources.tables import scan_messages
 
 MESSAGE_COLUMNS = ["message_id", "channel", "author", "content", "ts", "fetched_at"]
@@ -21,14 +22,12 @@ MESSAGE_COLUMNS = ["message_id", "channel", "author", "content", "ts", "fetched_
 def message_history_upsert(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
     """Merge the message export into a history table keyed by message_id.
 
-    The table lives at ``history_path`` (a fresh folder when not given); each
-    merge writes a new version, so re-running with the same export changes
-    nothing.
+    The table lives at ``history_path`` (a fresh folder when not given).  Only
+    hash buckets that the export has messages of are rewritten, and merging the
+    same export again changes nothing.
     """
-    path = history_path or new_run_dir(spark, "message-history")
-    current = versioned.read_current(spark, path)
-    merged = hist.upsert_history(current, scan_messages(spark, folder, MESSAGE_COLUMNS))
-    return versioned.commit(merged, path)
+    return merge_into(history_path or new_run_dir(spark, "message-history"),
+                      scan_messages(spark, folder, MESSAGE_COLUMNS), "message_id", hist.latest_fetches)
 
 
 def find_commands(spark: SparkSession, folder: str) -> DataFrame:

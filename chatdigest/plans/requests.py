@@ -3,8 +3,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +75,7 @@ def ingest_request_log(spark: SparkSession, folder: str, out_dir: str | None = N
     """
     out = out_dir or new_run_dir(spark, "ingest")
     transport = transport or file_transport(f"{out}/topics")
-    run_no = next_batch(spark, transport, topic) if transport.kind != "kafka" else time.time_ns() // 1000
+    run_no = sinks.next_store_batch(spark, f"{out}/usage-store")
     # Parsed once for both outputs; the cache is dropped once both are written
     # (a lost executor's blocks are recomputed from the lines).
     parsed = rq.parse_lines(request_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -90,7 +88,7 @@ def ingest_request_log(spark: SparkSession, folder: str, out_dir: str | None = N
     finally:
         parsed.unpersist()
     stored = spark.read.schema(docs.schema).parquet(f"{out}/usage-store/batch_id={run_no}")
-    sinks.publish_requests(stored, transport, topic, run_no)
+    sinks.publish_requests(stored, transport, topic, next_batch(spark, transport, topic))
     if echo_rows:
         stored.select("ingested_at", "channel", "author").show(echo_rows, truncate=False)
     return rq.ingest_summary(stored)

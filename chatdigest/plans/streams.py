@@ -17,8 +17,7 @@ from .. import schemas
 from ..operators import requests as rq
 from ..operators import summarize as sm
 from ..session import new_run_dir
-from ..sources import versioned
-from ..sources.tables import channel_directory, request_lines, table_stream_path
+from ..sources.tables import channel_directory, path_exists, request_lines, table_stream_path
 from ..sources.topics import Transport, file_transport, read_topic
 from ..streaming import assemble, ingest, live, replies
 
@@ -41,10 +40,7 @@ REPLY_ROWS = T.StructType([
 
 def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows written by a stream's batches (none yet gives an empty frame)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -157,10 +153,7 @@ def live_daily_usage(spark: SparkSession, folder: str, lateness: str = "2 days")
     out = new_run_dir(spark, "live-daily-usage")
     counts = live.daily_counts_stream(live.usage_stream(spark, table_stream_path(folder, "usage_docs")), lateness)
     live.keep_daily_counts(counts, f"{out}/daily", f"{out}/checkpoint")
-    current = versioned.read_current(spark, f"{out}/daily")
-    if current is None:
-        return spark.createDataFrame([], "day date, requests bigint")
-    return current.select("day", "requests")
+    return read_output(spark, f"{out}/daily", schemas.DAILY_REQUESTS)
 
 
 def stream_requests_from_messages(spark: SparkSession, folder: str, max_buffer: int = 1000) -> DataFrame:

@@ -7,21 +7,30 @@ week" displays.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import usage as us
 from ..session import new_run_dir
-from ..sources import sinks, versioned
-from ..sources.tables import channel_directory, scan_usage_store, usage_docs
+from ..sources import sinks
+from ..sources.buckets import merge_into
+from ..sources.tables import channel_directory, partition_values, scan_usage_store, table_path, usage_docs
 from ..sources.topics import Transport, file_transport, read_topic
 
 COUNT_COLUMNS = ["request_id", "channel", "author", "ingested_at", "ingest_date"]
 
 
+def newest_day(spark: SparkSession, folder: str) -> dt.date:
+    """The newest ingest date of the usage store, from its partition folders, or from its rows if it has none."""
+    days = partition_values(spark, table_path(folder, "usage_docs"), "ingest_date")
+    return dt.date.fromisoformat(days[-1]) if days else us.latest_ingest_date(usage_docs(spark, folder))
+
+
 def _week(spark: SparkSession, folder: str, as_of, week_start: str = "sunday", tz: str = "UTC") -> DataFrame:
     usage = usage_docs(spark, folder).select(*COUNT_COLUMNS)
-    as_of = as_of if as_of is not None else us.latest_ingest_date(usage)
+    as_of = as_of if as_of is not None else newest_day(spark, folder)
     return us.filter_time_range(usage, as_of, week_start, tz)
 
 
@@ -50,7 +59,7 @@ def top_requesters(spark: SparkSession, folder: str, as_of=None, k: int = 5) ->
 def weekly_usage_dashboard(spark: SparkSession, folder: str, as_of=None, k: int = 5) -> DataFrame:
     """The four dashboard panels for one week: (panel, rank, key, n)."""
     usage = usage_docs(spark, folder).select(*COUNT_COLUMNS)
-    as_of = as_of if as_of is not None else us.latest_ingest_date(usage)
+    as_of = as_of if as_of is not None else newest_day(spark, folder)
     return us.usage_dashboard(usage, as_of, k, workdir=new_run_dir(spark, "weekly-dashboard"))
 
 
@@ -107,52 +116,19 @@ def top_channels_named(spark: SparkSession, folder: str, as_of=None, k: int = 5)
     return us.top_channels_named(top, channel_directory(spark, folder))
 
 
-class CleanUsageStore:
-    """A de-duplicated usage store keyed by request_id, merged batch by batch.
+def usage_store_dedup(spark: SparkSession, folder: str, store_path: str | None = None,
+                      batch_id: str = "") -> DataFrame:
+    """Merge usage documents into a clean store: the earliest document of each request, and its copies.
 
-    Each merge keeps, per request_id, the earliest-ingested document and adds
-    up the copies.  The ids of merged batches are stored with the data, so
-    merging a batch a second time changes nothing.  Documents merged without a
-    batch id count as the whole export so far: copies are then not added to
-    those of earlier merges, and only what the export has more of changes.
+    The store keeps with every request how many copies each batch brought, so
+    merging a batch again, also after a failure, changes nothing.  Documents
+    without a batch id are the whole export so far: only what it has more
+    of counts.
     """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def current(self) -> DataFrame | None:
-        return versioned.read_current(self.spark, f"{self.path}/docs")
-
-    def has_merged(self, batch_id: str) -> bool:
-        done = versioned.read_current(self.spark, f"{self.path}/batches")
-        return done is not None and done.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def merge(self, docs: DataFrame, batch_id: str | None = None) -> DataFrame:
-        if batch_id and self.has_merged(batch_id):
-            return self.current()
-        fresh = us.dedupe_usage(docs)
-        current = self.current()
-        if current is not None:
-            both = current.unionByName(fresh)
-            fresh = (both.groupBy("request_id")
-                     .agg(us.earliest_document().alias("first"), (F.sum if batch_id else F.max)("copies").alias("copies"))
-                     .select("request_id", "first.channel", "first.author", "first.ingested_at",
-                             "first.ingest_date", "first.raw", "copies"))
-        result = versioned.commit(fresh, f"{self.path}/docs")
-        if not batch_id:
-            return result
-        added = self.spark.createDataFrame([(batch_id,)], "batch_id string")
-        done = versioned.read_current(self.spark, f"{self.path}/batches")
-        versioned.commit(added if done is None else done.unionByName(added), f"{self.path}/batches")
-        return result
-
-
-def usage_store_dedup(spark: SparkSession, folder: str, store_path: str | None = None,
-                      batch_id: str | None = None) -> DataFrame:
-    """Collapse re-ingested documents into one per request_id in a clean store."""
-    store = CleanUsageStore(spark, store_path or new_run_dir(spark, "clean-usage"))
-    return store.merge(usage_docs(spark, folder), batch_id)
+    stored = merge_into(store_path or new_run_dir(spark, "clean-usage"),
+                        us.dedupe_usage(usage_docs(spark, folder), batch_id), "request_id", us.merge_documents)
+    return stored.select("request_id", "channel", "author", "ingested_at", "ingest_date", "raw",
+                         us.total_copies().alias("copies"))
 
 
 def erase_person(spark: SparkSession, folder: str, persons: list[str] | None = None,

@@ -109,6 +109,11 @@ CHANNEL_DIRECTORY = T.StructType([
     T.StructField("archived_at", T.TimestampType()),
 ])
 
+DAILY_REQUESTS = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("requests", T.LongType()),
+])
+
 TABLES = {
     "chat_messages": CHAT_MESSAGES,
     "request_lines": REQUEST_LINES,

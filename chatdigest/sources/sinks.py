@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.wire import chat_with_text_dates, encode_request_json
+from .tables import partition_values
 from .topics import Transport, write_topic
 
 
@@ -41,6 +42,11 @@ def write_usage_store(usage: DataFrame, path: str, batch_id: int | None = None)
      .partitionBy("ingest_date").parquet(f"{path.rstrip('/')}/batch_id={batch_id}"))
 
 
+def next_store_batch(spark: SparkSession, path: str) -> int:
+    """The first batch number that the usage store at ``path`` has not used; for one writer at a time."""
+    return 1 + max(map(int, partition_values(spark, path, "batch_id")), default=-1)
+
+
 def usage_event_json(usage: DataFrame) -> DataFrame:
     """One JSON text per usage document, with every field and nulls kept.
 

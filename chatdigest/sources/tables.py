@@ -65,6 +65,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or []) or [pattern]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column of the store at ``path``, from its folders' names alone.
+
+    The column's folders lie in the store or one level below, in its batches.
+    """
+    folders = [p for depth in ("", "/*") for p in matching_paths(spark, f"{path.rstrip('/')}{depth}/{column}=*")]
+    return sorted({p.rsplit(f"{column}=", 1)[1] for p in folders} - {"*"})
+
+
 def usage_docs(spark: SparkSession, folder: str) -> DataFrame:
     return scan_usage_store(spark, table_path(folder, "usage_docs"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import prepare
+from .tables import partition_values
 
 # Offsets of one write start at batch_no * OFFSET_STRIDE, so offsets keep
 # increasing within a partition across writes.
@@ -78,12 +79,7 @@ def next_batch(spark: SparkSession, transport: Transport, topic: str) -> int:
     """The first batch number that a topic kept in files has not used yet (0 for Kafka)."""
     if transport.kind == "kafka":
         return 0
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(transport.topic_path(topic))
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(path):
-        return 0
-    names = [status.getPath().getName() for status in files.listStatus(path)]
-    return 1 + max((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), default=-1)
+    return 1 + max(map(int, partition_values(spark, transport.topic_path(topic), "batch")), default=-1)
 
 
 def write_topic(records: DataFrame, transport: Transport, topic: str, batch_no: int = 0) -> None:

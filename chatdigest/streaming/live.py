@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import prepare
-from ..sources import versioned
 
 
 def usage_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,19 +33,14 @@ def keep_daily_counts(counts: DataFrame, table_path: str, checkpoint: str, trigg
     """Maintain a (day, requests) table from the stream's updated rows.
 
     Runs in update mode, so each micro-batch carries only the days whose
-    counts changed; they replace those days in the next version of the table.
-    A batch that is replayed after a failure rewrites the same version.
+    counts changed; they replace the partitions of those days.  A batch that is
+    replayed after a failure writes the same counts again.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{table_path.rstrip('/')}/v={batch_id + 1:08d}"
         changed = batch.select(F.to_date(F.col("window.start")).alias("day"), "requests")
-        done = [v for v in versioned.list_versions(spark, table_path) if v <= batch_id]
-        if done:
-            previous = spark.read.parquet(f"{table_path.rstrip('/')}/v={done[-1]:08d}")
-            changed = previous.join(changed.select("day"), "day", "left_anti").unionByName(changed)
-        changed.write.mode("overwrite").parquet(target)
+        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
+         .parquet(table_path))
 
     return run_stream_update(counts, process, checkpoint, trigger)
 

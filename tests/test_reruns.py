@@ -10,12 +10,12 @@ from chatdigest import schemas
 from chatdigest.functions.wire import extract_completion
 from chatdigest.operators import requests as rq
 from chatdigest.operators import usage as us
-from chatdigest.plans import requests, streams, usage
+from chatdigest.plans import history, requests, streams, usage
 from chatdigest.sources import sinks
 from chatdigest.sources.tables import scan_usage_store
 from chatdigest.sources.topics import file_transport, read_topic
 
-from .helpers import lines
+from .helpers import lines, messages
 
 GOOD = '{"channel": "1", "author": "a#1", "chat": []}'
 
@@ -44,6 +44,15 @@ def test_second_ingest_adds_only_its_own_lines(spark, tmp_path):
         assert read_topic(spark, transport, "chat-log").count() == run
 
 
+def test_one_store_keeps_the_documents_of_two_topics(spark, tmp_path):
+    lines(spark, [GOOD]).write.parquet(f"{tmp_path}/in/request_lines.parquet")
+    transport = file_transport(f"{tmp_path}/topics")
+    for run, topic in enumerate(("first", "second", "second"), 1):
+        requests.ingest_request_log(spark, f"{tmp_path}/in", f"{tmp_path}/out", transport, topic)
+        assert scan_usage_store(spark, f"{tmp_path}/out/usage-store").count() == run
+    assert read_topic(spark, transport, "second").count() == 2
+
+
 def test_ingest_without_a_usable_line(spark, tmp_path):
     lines(spark, ["junk"]).write.parquet(f"{tmp_path}/request_lines.parquet")
     assert requests.ingest_request_log(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
@@ -69,6 +78,50 @@ def test_clean_store_takes_what_a_grown_export_adds(spark, tmp_path):
         assert {(r.request_id, r.copies) for r in found.collect()} == {("r1", 2), ("r2", 1)} if n == 3 else {("r1", 2)}
 
 
+def test_a_batch_merged_twice_counts_once(spark, tmp_path):
+    rows = [("r1", dt.datetime(2024, 1, 2)), ("r1", dt.datetime(2024, 1, 1)), ("r2", dt.datetime(2024, 1, 3))]
+
+    def merge(some, batch_id):
+        docs(spark, some).write.mode("overwrite").parquet(f"{tmp_path}/in/usage_docs.parquet")
+        found = usage.usage_store_dedup(spark, f"{tmp_path}/in", f"{tmp_path}/store", batch_id)
+        return {r.request_id: (r.copies, r.ingested_at.day) for r in found.collect()}
+
+    assert merge(rows[:1], "a") == {"r1": (1, 2)}
+    assert merge(rows[1:], "b") == merge(rows[1:], "b") == merge(rows[:1], "a") == {"r1": (2, 1), "r2": (1, 3)}
+    assert merge(rows, "") == {"r1": (2, 1), "r2": (1, 3)}
+
+
+def test_of_documents_ingested_together_one_with_an_author_stays(spark, tmp_path):
+    first = docs(spark, [("r", dt.datetime(2024, 1, 1))])
+    tied = [first.withColumns({"channel": F.lit(c).cast("string"), "author": F.lit(a).cast("string")})
+            for c, a in ((None, "z"), ("a", None), ("c", "y"), ("b", "z"))]
+    tied[0].union(tied[1]).union(tied[2]).union(tied[3]).write.parquet(f"{tmp_path}/usage_docs.parquet")
+    assert [(r.channel, r.author, r.copies) for r in usage.usage_store_dedup(spark, str(tmp_path)).collect()] == [
+        ("b", "z", 4)]
+
+
+def test_a_merge_leaves_the_files_of_other_buckets(spark, tmp_path):
+    def merge(ids):
+        rows = [(i, "1", "a#1", f"text {i}", dt.datetime(2024, 1, 1)) for i in ids]
+        messages(spark, rows).write.mode("overwrite").parquet(f"{tmp_path}/in/chat_messages.parquet")
+        found = history.message_history_upsert(spark, f"{tmp_path}/in", f"{tmp_path}/history")
+        return found.count(), {str(p) for p in (tmp_path / "history").rglob("*.parquet")}
+
+    n, before = merge(range(200))
+    again, after = merge([7])
+    assert n == again == 200 and len(before - after) == len(after - before) == 1
+
+
+def test_the_newest_day_comes_from_the_store_folders(spark, tmp_path):
+    store = f"{tmp_path}/usage_docs.parquet"
+    for batch, day in enumerate((3, 17, 9)):
+        sinks.write_usage_store(docs(spark, [(f"r{day}", dt.datetime(2024, 1, day))]), store, batch)
+    assert usage.newest_day(spark, str(tmp_path)) == dt.date(2024, 1, 17)
+    week = usage.usage_week_filter(spark, str(tmp_path))
+    assert "PartitionFilters: [isnotnull(ingest_date" in week._jdf.queryExecution().executedPlan().toString()
+    assert [r.request_id for r in week.collect()] == ["r17"]
+
+
 def test_null_chat_elements_stay_null_in_events(spark):
     event = sinks.usage_event_json(docs(spark, [("r", dt.datetime(2024, 1, 1))])).first()[0]
     assert '"chat":[null]' in event

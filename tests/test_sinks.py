@@ -95,12 +95,12 @@ def test_history_upsert_is_idempotent(spark, tmp_path):
 
 
 def test_later_fetch_wins_in_history_upsert(spark):
-    from chatdigest.operators.history import upsert_history
+    from chatdigest.operators.history import latest_fetches
     from .helpers import messages
     old = messages(spark, [(1, "c", "a", "draft", ts("2024-01-01 09:00:00"), ts("2024-01-01 10:00:00"))])
     new = messages(spark, [(1, "c", "a", "edited", ts("2024-01-01 09:00:00"), ts("2024-01-02 10:00:00"))])
-    assert [r["content"] for r in upsert_history(old, new).collect()] == ["edited"]
-    assert [r["content"] for r in upsert_history(upsert_history(old, new), old).collect()] == ["edited"]
+    assert [r["content"] for r in latest_fetches(old.unionByName(new)).collect()] == ["edited"]
+    assert [r["content"] for r in latest_fetches(latest_fetches(old.unionByName(new)).unionByName(old)).collect()] == ["edited"]
 
 
 def test_clean_usage_store_merges_a_batch_once(spark, tmp_path):

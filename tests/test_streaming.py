@@ -152,7 +152,6 @@ def test_resume_requires_recorded_progress(spark, tmp_path):
 
 
 def test_live_counts_drop_events_behind_the_watermark(spark, tmp_path):
-    from chatdigest.sources import versioned
     from chatdigest.streaming import live
     import datetime as dt
     src = str(tmp_path / "usage")
@@ -167,7 +166,7 @@ def test_live_counts_drop_events_behind_the_watermark(spark, tmp_path):
     def run():
         counts = live.daily_counts_stream(live.usage_stream(spark, src, max_files_per_trigger=1), "2 days")
         live.keep_daily_counts(counts, table, ck)
-        return {r["day"].day: r["requests"] for r in versioned.read_current(spark, table).collect()}
+        return {r["day"].day: r["requests"] for r in spark.read.schema(schemas.DAILY_REQUESTS).parquet(table).collect()}
 
     publish([10, 10, 11])
     assert run() == {10: 2, 11: 1}

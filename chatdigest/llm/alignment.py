@@ -11,6 +11,7 @@ embeddings or token probabilities from one model to another.
 from __future__ import annotations
 
 import functools
+import gc
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -30,11 +31,12 @@ from chatdigest.session import materialize, new_run_dir
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-CACHED_SECTIONS = 80_000
+CACHED_SECTIONS = 120_000
 SECTIONS_AT_ONCE = 8192
 LONGEST_CACHED = 64
 BLOCK_BYTES = 4 << 20
 BROADCAST_PAIRS = 1 << 19
+ROWS_AT_ONCE = 500
 
 
 def byte_values() -> dict[str, int]:
@@ -175,6 +177,7 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(tokenizer_dir).align
+        gc.disable()  # it would go through all remembered sections again and again, and there are no cycles
         for block in blocks(batches, "text", BLOCK_BYTES):  # the groups take several times the text's space
             n_a, n_b, n_groups, groups, links = align(texts(block, "text"))
             links = pa.ListArray.from_arrays(pa.array(offsets(n_groups).astype(np.int32)), pa.array(links))
@@ -209,7 +212,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame, row_col: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, best = shared.value
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             column = batch.column("links")
             links, at = column.flatten().to_numpy(), offsets(np.diff(column.offsets.to_numpy()))
             place = np.minimum(np.searchsorted(keys, links), max(len(keys) - 1, 0))

@@ -31,9 +31,10 @@ from chatdigest.llm.columns import Recent, blocks, gather, offsets, split_sectio
 RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the rank file: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 250_000
-CACHED_PARTS = 100_000
-CACHED_SECTIONS = 60_000
+MAX_STATES = 200_000
+CACHED_PARTS = 80_000
+CACHED_SECTIONS = 40_000
+BLOCK_BYTES = 2 << 20
 LONGEST_CACHED = 64
 START = -1
 
@@ -234,7 +235,7 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(tokenizer_dir)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             ids, per_text = encoder.encode(texts(block, "text"))
             at = pa.array(offsets(per_text).astype(np.int32))
             yield pa.record_batch([block.column("id"), pa.ListArray.from_arrays(at, pa.array(ids))],

@@ -19,7 +19,7 @@ from ..operators import summarize as sm
 from ..session import new_run_dir
 from ..sources.tables import channel_directory, path_exists, request_lines, table_stream_path
 from ..sources.topics import Transport, file_transport, read_topic
-from ..streaming import assemble, ingest, live, replies
+from ..streaming import alerts, assemble, ingest, live, replies
 
 REQUEST_ROWS = T.StructType([
     T.StructField("source_path", T.StringType()),
@@ -163,3 +163,26 @@ def stream_requests_from_messages(spark: SparkSession, folder: str, max_buffer:
                 .parquet(table_stream_path(folder, "chat_messages")))
     assemble.assemble_requests(messages, out, f"{out}/checkpoint", max_buffer)
     return read_output(spark, f"{out}/requests", schemas.ASSEMBLED_REQUEST)
+
+
+def overdue_reply_alerts(spark: SparkSession, folder: str, timeout: str = alerts.TIMEOUT) -> DataFrame:
+    """One alert for every valid command without a reply within ``timeout``, from the streams of messages and replies.
+
+    The streams stop and start again on their checkpoint.  Then rows far ahead in
+    time tell that they have ended, so that commands near the end alert too: the
+    first moves event time on, and with the second all that was waiting comes out.
+    """
+    out = new_run_dir(spark, "overdue-replies")
+    directory = channel_directory(spark, folder)
+    ends = {"chat_messages": "ts", "command_replies": "timestamp"}
+    for end in (None, "2999-01-01", "2999-01-02"):
+        streams = []
+        for name, time in ends.items():
+            schema = schemas.TABLES[name]
+            row = spark.range(1 if end else 0).select(*(
+                F.lit(end if field.name == time else None).cast(field.dataType).alias(field.name) for field in schema))
+            row.write.mode("append").parquet(f"{out}/ends/{name}")
+            table = spark.readStream.schema(schema).parquet(table_stream_path(folder, name))
+            streams.append(table.unionByName(spark.readStream.schema(schema).parquet(f"{out}/ends/{name}")))
+        alerts.alert_overdue(alerts.overdue_commands(*streams, directory, timeout), f"{out}/alerts", f"{out}/checkpoint")
+    return read_output(spark, f"{out}/alerts", schemas.OVERDUE_COMMAND)

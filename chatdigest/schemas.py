@@ -109,6 +109,14 @@ CHANNEL_DIRECTORY = T.StructType([
     T.StructField("archived_at", T.TimestampType()),
 ])
 
+# A command left without a reply.
+OVERDUE_COMMAND = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("author", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+])
+
 DAILY_REQUESTS = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("requests", T.LongType()),

@@ -226,3 +226,32 @@ def test_long_requests_are_whole_and_repeated_fetches_change_nothing(spark, tmp_
     want = [("1:2000", 1200, "message 101"), ("1:2001", 3, "message 1299")]
     assert fetch(asks) == want
     assert fetch(asks + rows[:5]) == want
+
+
+def test_overdue_commands_alert_once_across_batches_and_restarts(spark, tmp_path):
+    from chatdigest.streaming import alerts
+    from .helpers import messages
+    start = dt.datetime(2024, 1, 1, 9)
+
+    def at(seconds):
+        return start + dt.timedelta(seconds=seconds)
+
+    # Made-up commands: answered in time, too late, at the last moment, in another channel, never, and a wrong one.
+    asks = {1: 0, 2: 10, 3: 20, 4: 30, 5: 40}
+    answers = [(1, "1", 60), (2, "1", 311), (3, "1", 320), (4, "2", 50)]
+    batches = [([(i, "1", "ann#0001", "!summarize 3", at(s)) for i, s in asks.items() if i != 5]
+                + [(6, "1", "ann#0001", "!summarize x", at(5))], answers[:1]),
+               ([(5, "1", "ann#0001", "!summarize 1", at(40)), (4, "1", "ann#0001", "!summarize 3", at(30))], answers[1:]),
+               ([(90, "1", "bob#0002", "later", at(90_000))], [(None, "1", 90_000)]),
+               ([(91, "1", "bob#0002", "later", at(90_001))], [(None, "1", 90_001)]),
+               ([(2, "1", "ann#0001", "!summarize 3", at(10))], [])]
+    directory = spark.createDataFrame([(c, 1, c, "text", start, None) for c in "12"], schemas.CHANNEL_DIRECTORY)
+    for said, replied in batches:
+        messages(spark, said).write.mode("append").parquet(f"{tmp_path}/said")
+        spark.createDataFrame([(i, c.encode(), b"ok", "replies", 0, s, at(s)) for i, c, s in replied],
+                              schemas.COMMAND_REPLIES).write.mode("append").parquet(f"{tmp_path}/replied")
+        said, replied = (spark.readStream.schema(schema).parquet(f"{tmp_path}/{name}") for name, schema in (
+            ("said", schemas.CHAT_MESSAGES), ("replied", schemas.COMMAND_REPLIES)))
+        alerts.alert_overdue(alerts.overdue_commands(said, replied, directory), f"{tmp_path}/alerts", f"{tmp_path}/ck")
+    found = spark.read.schema(schemas.OVERDUE_COMMAND).parquet(f"{tmp_path}/alerts").collect()
+    assert sorted(r.message_id for r in found) == [2, 4, 5]

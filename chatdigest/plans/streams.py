@@ -17,7 +17,7 @@ from .. import schemas
 from ..operators import requests as rq
 from ..operators import summarize as sm
 from ..session import new_run_dir
-from ..sources.tables import channel_directory, path_exists, request_lines, table_stream_path
+from ..sources.tables import channel_directory, passed_over_files, path_exists, request_lines, table_stream_path
 from ..sources.topics import Transport, file_transport, read_topic
 from ..streaming import alerts, assemble, ingest, live, replies
 
@@ -70,8 +70,13 @@ def ingest_log_directory(spark: SparkSession, logs: str, out_dir: str, transport
     """Ingest the log files below ``logs`` that no earlier run into ``out_dir`` has read.
 
     Accepted lines go to the usage store and the request topic, the others to
-    the rejects with their reason.  Returns every line ingested so far.
+    the rejects with their reason.  Returns every line ingested so far.  Fails
+    when a file's name would make Spark skip it, so that no file is left out
+    unnoticed.
     """
+    skipped = passed_over_files(spark, logs)
+    if skipped:
+        raise ValueError(f"rename these log files, since names that start with _ or . are not read: {skipped}")
     out = out_dir.rstrip("/")
     lines = ingest.line_stream(spark, logs, kind="lines")
     ingest.stream_fan_out(lines, f"{out}/usage-store", transport or file_transport(f"{out}/topics"), topic,

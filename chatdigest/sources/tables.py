@@ -71,6 +71,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def passed_over_files(spark: SparkSession, path: str, depth: int = 4) -> list[str]:
+    """Files with content that Spark's readers skip because of their names: those that start with ``_`` or ``.``.
+
+    Looks at the folder and ``depth`` levels below it.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status for level in range(depth + 1) for status in files.globStatus(
+        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}{'/*' * level}/[_.]*")) or []]
+    return sorted(status.getPath().toString() for status in found if status.isFile() and status.getLen() > 0)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of a partition column of the store at ``path``, from its folders' names alone.
 
@@ -91,35 +103,44 @@ def request_lines(spark: SparkSession, folder: str) -> DataFrame:
 def scan_request_log(spark: SparkSession, path: str, source_root: str | None = None) -> DataFrame:
     """Lines of request log files (JSON Lines) as (source_path, line_no, line).
 
-    Each file is read whole so that every line keeps its 1-based number;
-    request log files are written one per day and bot host, so a file is a
-    bounded unit of work.  ``source_root``, when given, replaces the folder
-    prefix in ``source_path`` (for example the path the bots wrote to).
+    Files may be of any size: Spark reads them in splits, and a line's 1-based
+    number is its place in its split plus the lines of the file's earlier
+    splits.  ``source_root``, when given, replaces the folder prefix in
+    ``source_path`` (for example the path the bots wrote to).
     """
+    from ..operators.history import number_in_buckets
+
     prepare(spark)
-    files = spark.read.text(path, wholetext=True)
-    return lines_of_files(files, path, source_root)
+    lines = spark.read.text(path, lineSep="\n").select(
+        _source_path(path, source_root).alias("source_path"), F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"))
+    counts = lines.groupBy("source_path", "split").agg(F.count(F.lit(1)).alias("bucket_count"))
+    placed = lines.withColumn("place", F.monotonically_increasing_id())  # rises within a split
+    return (number_in_buckets(placed, ["source_path"], ["split"], ["place"], counts, "line_no")
+            .select("source_path", "line_no", "line"))
+
+
+def _source_path(root: str, source_root: str | None):
+    """The path of the file a row comes from, with another folder prefix if one is given."""
+    path = F.col("_metadata.file_path")
+    if source_root is None:
+        return path
+    known = root.startswith(("file:", "s3", "hdfs", "gs:", "abfs"))
+    prefix = root.rstrip("/") if known else "file:" + root.rstrip("/")
+    return F.concat(F.lit(source_root.rstrip("/")), F.regexp_replace(path, r"^(\Q" + prefix + r"\E|\Q"
+                    + prefix.replace("file:/", "file:///", 1) + r"\E)", ""))
 
 
 def lines_of_files(files: DataFrame, root: str, source_root: str | None) -> DataFrame:
     """Split whole-file text rows into numbered lines."""
-    path_col = F.col("_metadata.file_path")
-    if source_root is not None:
-        prefix = "file:" + root.rstrip("/") if not root.startswith(("file:", "s3", "hdfs", "gs:", "abfs")) else root.rstrip("/")
-        path_col = F.concat(F.lit(source_root.rstrip("/")),
-                            F.regexp_replace(path_col, "^" + _regex_quote(prefix), ""))
     # A trailing newline ends the last line; it does not start another one.
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (files
-            .select(path_col.alias("source_path"), body.alias("body"))
+            .select(_source_path(root, source_root).alias("source_path"), body.alias("body"))
             .select("source_path", F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "line"))
             .select("source_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
 
 
-def _regex_quote(text: str) -> str:
-    return r"\Q" + text + r"\E"
-
-
 def channel_directory(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "channel_directory")
 

@@ -9,6 +9,8 @@ existing ones.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,15 +77,15 @@ def stream_fan_out(lines: DataFrame, store_path: str, transport: Transport, topi
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = rq.parse_lines(batch)
-        docs = rq.add_ingest_envelope(parsed.filter(F.col("reason").isNull()),
-                                      request_id=rq.request_id_from_line()).persist()
+        parsed = rq.parse_lines(batch).persist()
+        now = F.lit(dt.datetime.now(dt.timezone.utc))  # the same in the store and the topic
+        docs = rq.add_ingest_envelope(parsed.filter(F.col("reason").isNull()), now, request_id=rq.request_id_from_line())
         sinks.write_usage_store(docs, store_path, batch_id)
         sinks.publish_requests(docs, transport, topic, batch_no=batch_id)
         sinks.write_rejects(parsed.filter(F.col("reason").isNotNull())
                             .select("source_path", "line_no", "reason"), rejects_path, batch_id)
         if echo_rows > 0:
             docs.select("ingested_at", "channel", "author", "source_path", "line_no").show(echo_rows, truncate=False)
-        docs.unpersist()
+        parsed.unpersist()
 
     return (stream_resume if resume else run_stream)(lines, process, checkpoint, trigger)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatdigest import schemas
@@ -12,7 +13,7 @@ from chatdigest.operators import requests as rq
 from chatdigest.operators import usage as us
 from chatdigest.plans import history, requests, streams, usage
 from chatdigest.sources import sinks
-from chatdigest.sources.tables import scan_usage_store
+from chatdigest.sources.tables import scan_request_log, scan_usage_store
 from chatdigest.sources.topics import file_transport, read_topic
 
 from .helpers import lines, messages
@@ -152,6 +153,21 @@ def test_empty_store_counts_zero(spark, tmp_path):
     assert [(r.panel, r.n) for r in usage.weekly_usage_dashboard(spark, str(tmp_path)).collect()] == [("total", 0)]
 
 
+def test_lines_of_a_file_in_many_splits_keep_their_numbers(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    texts = {name: [f"{name} {i} " + "x" * (i % 50) for i in range(n)] + ["", "last"] for name, n in (("a", 900), ("b", 3))}
+    for name, some in texts.items():
+        (tmp_path / "logs" / name).write_text("\n".join(some) + ("\n" if name == "a" else ""))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        rows = scan_request_log(spark, f"{tmp_path}/logs", "/bots")
+        assert sorted(map(tuple, rows.collect())) == sorted(
+            (f"/bots/{name}", i, text) for name, some in texts.items() for i, text in enumerate(some, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_log_directory_is_ingested_once(spark, tmp_path):
     logs, out = tmp_path / "logs", str(tmp_path / "out")
     transport = file_transport(f"{tmp_path}/topics")
@@ -170,3 +186,6 @@ def test_log_directory_is_ingested_once(spark, tmp_path):
     os.utime(logs / "c.jsonl", (0, 0))
     assert run() == (3, 3)
     assert spark.read.parquet(f"{out}/rejects").count() == 2
+    (logs / "_d.jsonl").write_text(f"{GOOD}\n")
+    with pytest.raises(ValueError, match="_d.jsonl"):
+        run()

@@ -31,10 +31,10 @@ from chatdigest.session import materialize, new_run_dir
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-CACHED_SECTIONS = 120_000
-SECTIONS_AT_ONCE = 8192
+CACHED_SECTIONS = 60_000
+SECTIONS_AT_ONCE = 4096
 LONGEST_CACHED = 64
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BROADCAST_PAIRS = 1 << 19
 ROWS_AT_ONCE = 500
 

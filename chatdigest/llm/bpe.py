@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import codecs
 import functools
+import gc
 import marshal
 import os
 from array import array
@@ -32,11 +33,12 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern published with the rank file: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 250_000
-CACHED_PARTS = 100_000
-CACHED_SECTIONS = 40_000
+CACHED_PARTS = 60_000
+CACHED_SECTIONS = 80_000
 BLOCK_BYTES = 2 << 20
 LONGEST_CACHED = 64
 START = -1
+NEVER = 1 << 31
 
 
 class MergeTransducer:
@@ -52,6 +54,7 @@ class MergeTransducer:
         self.tokens = {i: t for t, i in ranks.items()}
         self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
         self.pairs: dict[int, bool] = {}
+        self.edges: dict[tuple[int, int], tuple[tuple[bytes, int], ...]] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -67,42 +70,75 @@ class MergeTransducer:
     def _packed(readings: tuple) -> bytes:
         return marshal.dumps(readings, 2)  # this version writes equal readings alike
 
-    def _merged(self, data: bytes) -> list[bytes]:
-        """Tokens of a short string by merging the best-ranked neighbours until none merge."""
+    def _merged(self, data: bytes, below: int) -> list[bytes]:
+        """Tokens of a short string by merging the best-ranked neighbours, with ranks under ``below``, until none merge."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while True:
-            options = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
-            if not options:
-                return parts
-            at = min(options)[1]
+        while len(parts) > 1:
+            rank, at = min((self.ranks.get(a + b, below), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank >= below:
+                break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _edge(self, token: int, side: int) -> tuple[tuple[bytes, int], ...]:
+        """What stands at a token's start (side 0) or end (-1) while it is merged, each with the rank that replaces it."""
+        known = self.edges.get((token, side))
+        if known is None:
+            data = self.tokens[token]
+            inner = ()
+            if len(data) > 1:
+                *below, (piece, _) = self._edge(self.ranks[self._merged(data, token)[side]], side)
+                inner = *below, (piece, token)
+            known = self.edges[token, side] = *inner, (data, NEVER)
+        return known
 
     def _follows(self, left: int, right: int) -> bool:
+        """Whether merging leaves both tokens as they are when they stand side by side.
+
+        It does unless, at some moment, the piece at the end of the left one and
+        the piece at the start of the right one merge before either merges with
+        its other neighbour.  Of equal ranks the leftmost merges first.
+        """
         if left == START:
             return True
         known = self.pairs.get(left << 32 | right)
         if known is None:
-            a, b = self.tokens[left], self.tokens[right]
-            known = self.pairs[left << 32 | right] = self._merged(a + b) == [a, b]
+            ends, starts = iter(self._edge(left, -1)), iter(self._edge(right, 0))
+            (end, end_until), (start, start_until) = next(ends), next(starts)
+            while True:
+                across = self.ranks.get(end + start, NEVER)
+                known = across == NEVER or across >= end_until or across > start_until
+                if not known or end_until == start_until == NEVER:
+                    break
+                if end_until <= start_until:
+                    end, end_until = next(ends)
+                else:
+                    start, start_until = next(starts)
+            self.pairs[left << 32 | right] = known
         return known
 
     def _move(self, state: int, byte: int) -> int | tuple[int, ...]:
         """Work out where a state goes on a byte, and the tokens that this settles."""
-        readings, ended = [], None
+        readings, ended, byte_read = [], None, bytes((byte,))
         for tokens, partial in marshal.loads(self.states[state]):
-            partial += bytes((byte,))
+            partial += byte_read
             if partial in self.prefixes:
                 readings.append((tokens, partial))
-            token = self.ranks.get(partial)
-            if ended is None and token is not None and self._follows(tokens[-1], token):
-                ended = (*tokens, token), b""
+            if ended is None:
+                token = self.ranks.get(partial)
+                if token is not None and self._follows(tokens[-1], token):
+                    ended = (*tokens, token), b""
         readings.append(ended)
-        agreed = os.path.commonprefix([tokens for tokens, _ in readings])
+        agreed = readings[0][0]
+        for tokens, _ in readings:
+            while tokens[:len(agreed)] != agreed:
+                agreed = agreed[:-1]
         keep = len(agreed) - 1
-        after = tuple((tokens[keep:], partial) for tokens, partial in readings)
-        if all(len(tokens) > 1 for tokens, _ in after):  # the emitted token no longer matters
-            after = tuple(((START, *tokens[1:]), partial) for tokens, partial in after)
-        after = self._packed(after)
+        if keep:
+            readings = [(tokens[keep:], partial) for tokens, partial in readings]
+        if min([len(tokens) for tokens, _ in readings]) > 1:  # the emitted token no longer matters
+            readings = [((START, *tokens[1:]), partial) for tokens, partial in readings]
+        after = self._packed(tuple(readings))
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
@@ -176,12 +212,13 @@ class ByteEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts one after the other, and ids per text."""
         section, distinct, per_text = split_sections(column)
+        repeated = np.bincount(section, minlength=len(distinct)) > 1
         known, coded = self.sections, []
-        for text in distinct:
+        for text, again in zip(distinct, repeated.tolist()):
             ids = known.get(text)
             if ids is None:
                 ids = self._section(text)
-                if len(text) <= LONGEST_CACHED:
+                if again and len(text) <= LONGEST_CACHED:  # one-off sections would only drive out the others
                     known.put(text, ids)
             coded.append(ids)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
@@ -235,6 +272,7 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(tokenizer_dir)
+        gc.disable()  # it would go through all states again and again, and there are no cycles
         for block in blocks(batches, "text", BLOCK_BYTES):
             ids, per_text = encoder.encode(texts(block, "text"))
             at = pa.array(offsets(per_text).astype(np.int32))

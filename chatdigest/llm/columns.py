@@ -88,14 +88,18 @@ def split_sections(column: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]
 
 
 class Recent:
-    """Remembers what was put last: at least ``size`` values once there are as many, at most twice that."""
+    """Remembers what was put or found last: at least ``size`` values once there are as many, at most twice that."""
 
     def __init__(self, size: int):
         self.size, self.new, self.old = size, {}, {}
 
     def get(self, key: str):
         value = self.new.get(key)
-        return self.old.get(key) if value is None else value
+        if value is None:
+            value = self.old.get(key)
+            if value is not None:
+                self.put(key, value)
+        return value
 
     def put(self, key: str, value) -> None:
         if len(self.new) >= self.size:

@@ -65,8 +65,8 @@ class Aligner:
     """Aligns a byte-level BPE vocabulary (A) with a piece vocabulary (B).
 
     Texts are cut before white space, which cuts no token, and every distinct
-    section is aligned once; up to twice ``CACHED_SECTIONS`` short ones are
-    remembered.  A text with unusual white space forms one section.
+    section is aligned once; up to twice ``CACHED_SECTIONS`` short ones that came
+    more than once are remembered.  A text with unusual white space forms one section.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
@@ -126,17 +126,16 @@ class Aligner:
             yield len(some_a), len(some_b), last - first, ";".join(written[first:last]), links[first:last].tobytes()
             first = last
 
-    def _aligned(self, sections: list[str]) -> list[tuple[int, int, int, str, bytes]]:
-        """What ``_align`` gives for some distinct sections, most of them from memory."""
+    def _aligned(self, sections: list[str], repeated: np.ndarray) -> list[tuple[int, int, int, str, bytes]]:
+        """What ``_align`` gives for some distinct sections; those marked as repeated are remembered."""
         found = [self.known.get(s) for s in sections]
         new = [i for i, known in enumerate(found) if known is None]
         for at in range(0, len(new), SECTIONS_AT_ONCE):  # encodings take many times their sections' space
             some = new[at:at + SECTIONS_AT_ONCE]
             for i, aligned in zip(some, self._align([sections[i] for i in some])):
                 found[i] = aligned
-        for section, aligned in zip(sections, found):
-            if len(section) <= LONGEST_CACHED:
-                self.known.put(section, aligned)
+                if repeated[i] and len(sections[i]) <= LONGEST_CACHED:
+                    self.known.put(sections[i], aligned)
         return found
 
     def align(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
@@ -146,7 +145,8 @@ class Aligner:
         """
         section, distinct, per_text = split_sections(pc.binary_join_element_wise(" ", column, ""))
         at = offsets(per_text)
-        n_a, n_b, n_groups, written, links = zip(*self._aligned(distinct)) if distinct else [()] * 5
+        repeated = np.bincount(section, minlength=len(distinct)) > 1
+        n_a, n_b, n_groups, written, links = zip(*self._aligned(distinct, repeated)) if distinct else [()] * 5
         n_a, n_b, n_groups = (np.array(n, np.int64) for n in (n_a, n_b, n_groups))
         lost = np.add.reduceat(n_groups[section] == 0, at[:-1], dtype=np.int64) if len(section) else at[:-1]
         keep = (lost == 0) & (pc.binary_length(column).to_numpy(zero_copy_only=False) > 0)

@@ -140,6 +140,24 @@ def test_byte_ids_equal_the_library_and_decode_to_the_text(spark):
     assert "".join(cut) == "🎉é"
 
 
+def test_byte_ids_of_runs_and_ambiguous_letters_equal_the_library():
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS))
+    plain = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aehilnstr ", k=rng.randint(1, 30))) for _ in range(3000)]
+    words += [c * n for c in "a =é日" for n in range(1, 70)]
+    encode = bpe.MergeTransducer(ranks).encode
+    assert [w for w in words if encode(w.encode()).tolist() != plain.encode_ordinary(w)] == []
+
+
+def test_repeated_sections_keep_their_ids_when_remembered():
+    column = pa.array(["one two, two one", "", "two, three two,"])
+    encoder = bpe.ByteEncoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS))
+    first, again = encoder.encode(column), encoder.encode(column)
+    assert encoder.sections.get(" two,") is not None and encoder.sections.get(" three") is None
+    assert first[0].tolist() == again[0].tolist() and first[1].tolist() == again[1].tolist()
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(0, 0.3, (400, 8))

@@ -60,6 +60,24 @@ def _grams(points: np.ndarray) -> Iterator[np.ndarray]:
         yield (value * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
 
 
+def count_letters(column: pa.Array, label: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of each n-gram bucket, and letters of each script, for every language of ``names``."""
+    counts = np.zeros((2, GRAM_BUCKETS, len(names)))
+    scripts = np.zeros((len(SCRIPT_NAMES), len(names)))
+    for k, name in enumerate(names):
+        ids, distinct, _ = split_words(column.filter(pa.array(label == name)))
+        if not len(ids):
+            continue
+        times = np.sqrt(np.bincount(ids, minlength=len(distinct)))  # frequent words count less than in proportion
+        points, starts, alpha = _letters(distinct)
+        word = np.searchsorted(starts, np.arange(len(points) - 1), "right") - 1
+        for kind, bucket in enumerate(_grams(points)):
+            counts[kind, :, k] = np.bincount(bucket, times[word], GRAM_BUCKETS)
+        script = RANGE_SCRIPTS[np.searchsorted(RANGE_STARTS, points[alpha], "right") - 1]
+        scripts[:, k] = np.bincount(script[script >= 0], minlength=len(SCRIPT_NAMES))
+    return counts, scripts
+
+
 @dataclass
 class LanguageModel:
     """``scores``: log-likelihood of each n-gram bucket per language, less their mean."""
@@ -72,20 +90,11 @@ class LanguageModel:
     def fit(cls, column: pa.Array, languages: list[str]) -> LanguageModel:
         """Count n-grams and scripts per language over sample texts; without any, ``und`` is the only language."""
         names = sorted(set(languages)) or [UNKNOWN]
-        counts = np.zeros((2, GRAM_BUCKETS, len(names)))
-        scripts = np.zeros((len(SCRIPT_NAMES), len(names)))
-        label = np.array(languages)
-        for k, name in enumerate(names):
-            ids, distinct, _ = split_words(column.filter(pa.array(label == name)))
-            if not len(ids):
-                continue
-            times = np.sqrt(np.bincount(ids, minlength=len(distinct)))  # frequent words count less than in proportion
-            points, starts, alpha = _letters(distinct)
-            word = np.searchsorted(starts, np.arange(len(points) - 1), "right") - 1
-            for kind, bucket in enumerate(_grams(points)):
-                counts[kind, :, k] = np.bincount(bucket, times[word], GRAM_BUCKETS)
-            script = RANGE_SCRIPTS[np.searchsorted(RANGE_STARTS, points[alpha], "right") - 1]
-            scripts[:, k] = np.bincount(script[script >= 0], minlength=len(SCRIPT_NAMES))
+        return cls.of_counts(names, *count_letters(column, np.array(languages), names))
+
+    @classmethod
+    def of_counts(cls, names: list[str], counts: np.ndarray, scripts: np.ndarray) -> LanguageModel:
+        """The model for what ``count_letters`` found, or for the sum of several such results."""
         scores = np.log((counts + 0.5) / (counts + 0.5).sum(1, keepdims=True))
         scores -= scores.mean(2, keepdims=True)
         return cls(names, scores.astype(np.float32), scripts > MIN_SHARE * scripts.sum(0))
@@ -170,6 +179,26 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return fit_in_task(sample, lambda column, languages: LanguageModel.fit(column, languages.to_pylist()))
 
 
+def fit_all_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Fit on all documents with a text and a value of ``lang_col``, which has few distinct ones."""
+    known = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
+    names = sorted(r["lang"] for r in known.select("lang").distinct().collect()) or [UNKNOWN]
+    size = 2 * GRAM_BUCKETS * len(names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size + len(SCRIPT_NAMES) * len(names))
+        for block in blocks(batches, "text"):
+            label = np.array(block.column("lang").to_pylist())
+            total += np.concatenate([c.ravel() for c in count_letters(texts(block, "text"), label, names)])
+        place = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(place), pa.array(total[place])], names=["place", "weight"])
+
+    found = known.mapInArrow(run, "place long, weight double").groupBy("place").agg(F.sum("weight").alias("weight")).toArrow()
+    total = np.zeros(size + len(SCRIPT_NAMES) * len(names))
+    total[found["place"].to_numpy()] = found["weight"].to_numpy()
+    return LanguageModel.of_counts(names, total[:size].reshape(2, GRAM_BUCKETS, -1), total[size:].reshape(-1, len(names)))
+
+
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with lang_pred, lang_score and lang_spans; input columns of these names are replaced.
 

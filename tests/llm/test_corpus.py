@@ -202,6 +202,27 @@ def test_classifiers_tell_held_out_texts_apart(kind):
     assert (found[:100] == marked[300:]).mean() > 0.95 and 0 <= score[-1] <= 1
 
 
+def test_toxicity_is_learned_from_all_labelled_texts(spark):
+    rng = random.Random(11)
+    seldom = [f"rude{a}{b}" for a in "abcdefgh" for b in "stuvwxyz"]
+    rows = [(i, "aa", int(i % 100 > 0), words(rng, 6)) for i in range(8000)]
+    rows = [(*row, f"{text} {seldom[row[0] // 15 % len(seldom)] if row[0] < 15 * len(seldom) else 'badword'}")
+            if row[2] else (*row, text) for *row, text in rows]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, toxic int, text string")
+    model = toxicity.train(table.drop("toxic"), table.select("doc_id", "toxic"), texts_per_task=2000)
+    # Each of these words is in at most 15 texts.
+    assert np.isin(toxicity.word_hashes(pa.array(seldom))[:, 0], model.keys).all()
+    found = model.predict(pa.array([r[3] for r in rows])) >= toxicity.THRESHOLD
+    assert (found == [r[2] == 1 for r in rows]).mean() > 0.98
+
+
+def test_word_parts_that_tell_most_stay(spark):
+    texts = [f"{'badword' if i % 2 else 'kind'} w{'abcde'[i // 2 % 5] * 2}" for i in range(100)]
+    table = spark.createDataFrame([(t, i % 2 == 1) for i, t in enumerate(texts)], "text string, toxic boolean")
+    parts = toxicity.choose_parts(table, 50, 50, most=6).to_pydict()
+    assert sorted(zip(parts["bad"], parts["good"])) == [(0, 50)] * 2 + [(50, 0)] * 4
+
+
 def test_toxicity_of_a_text_does_not_depend_on_the_next_one():
     rng = random.Random(9)
     texts = [words(rng, 20) for _ in range(200)]

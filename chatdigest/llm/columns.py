@@ -15,11 +15,21 @@ CUT = "\x01"
 OTHER_SPACES = r"[\x01\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}-\x{202f}\x{205f}\x{3000}\x{feff}]"
 
 
+def give_back() -> None:
+    """Return memory that Arrow has freed to the system.
+
+    Arrow keeps it for later use, but a Python worker outlives its task, and
+    other workers and the executor itself need the space.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text_col: str,
            max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of text.
 
-    A single longer text forms a block of its own; no text is split.
+    A single longer text forms a block of its own; no text is split.  What a
+    block took is given back before the next one.
     """
     for batch in batches:
         if batch.num_rows == 0:
@@ -29,6 +39,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text_col: str,
         starts = np.flatnonzero(np.diff(block_of, prepend=-1))
         for a, b in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(a, b - a)
+            give_back()
 
 
 def texts(batch: pa.RecordBatch, text_col: str) -> pa.Array:

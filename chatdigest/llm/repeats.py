@@ -72,16 +72,45 @@ def _pack(hashes: np.ndarray, owners: np.ndarray, salts: np.ndarray) -> bytes:
                      shift.astype(f"u{size}").tobytes(), salts.tobytes() if salts.any() else b""))
 
 
-def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n, half, odd, width, low, size = np.frombuffer(data, np.int64, 6).tolist()
+def _hashes(data: bytes) -> np.ndarray:
+    """The sorted hashes of one message."""
+    n, half, odd, width = np.frombuffer(data, np.int64, 4).tolist()
     steps = np.zeros((n, 8), np.uint8)
     steps[:, :width] = np.frombuffer(data, np.uint8, n * width, 48).reshape(n, width)
     steps = steps.view(np.uint64).ravel()
     steps[0] = 2 * half + odd
-    owners = np.frombuffer(data, f"u{size}", n, 48 + n * width).astype(np.uint64) + np.int64(low).view(np.uint64)
+    return np.cumsum(steps, out=steps)
+
+
+def _senders(data: bytes, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Owners and salts of the hashes at some places of one message."""
+    n, _, _, width, low, size = np.frombuffer(data, np.int64, 6).tolist()
+    owners = np.frombuffer(data, f"u{size}", n, 48 + n * width)[at].astype(np.uint64) + np.int64(low).view(np.uint64)
     end = 48 + n * (width + size)
-    salts = np.frombuffer(data, np.int64, n, end) if len(data) > end else np.zeros(n, np.int64)
-    return np.cumsum(steps, dtype=np.uint64), owners.view(np.int64), salts
+    salts = np.frombuffer(data, np.int64, n, end)[at] if len(data) > end else np.zeros(len(at), np.int64)
+    return owners.view(np.int64), salts
+
+
+def _shared(sent: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes that the messages hold more than once, in order, with their owners and salts.
+
+    Most hashes come once; their owners and salts are never unpacked.
+    """
+    at = offsets(np.array([np.frombuffer(w, np.int64, 1)[0] for w in sent]))
+    hashes = np.empty(at[-1], np.uint64)
+    for a, b, w in zip(at, at[1:], sent):
+        hashes[a:b] = _hashes(w)
+    ranked = np.sort(hashes)
+    ranked = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    parts = []
+    for a, b, w in zip(at, at[1:], sent):
+        own = hashes[a:b]
+        place = np.searchsorted(ranked, own)
+        again = np.flatnonzero(ranked[np.minimum(place, len(ranked) - 1)] == own) if len(ranked) else place[:0]
+        parts.append((own[again], *_senders(w, again)))
+    hashes, owners, salts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(hashes)
+    return hashes[order], owners[order], salts[order]
 
 
 MESSAGE = "bucket int, windows binary, owner long, salt long, starts binary"
@@ -150,13 +179,11 @@ def _told(known: pa.Table) -> pa.Table:
 
 def _answer(table: pa.Table) -> pa.Table:
     """What one bucket tells the owners of hashes that a smaller id has too."""
-    sent = [_unpack(w) for w in table.column("windows").to_pylist() if w is not None]
+    sent = [w for w in table.column("windows").to_pylist() if w is not None]
     if not sent:
         return _told(table)
-    hashes, owners, salts = (np.concatenate(x) for x in zip(*sent))
-    order = np.argsort(hashes)
-    hashes, owners, salts = hashes[order], owners[order], salts[order]
-    new = np.append(True, hashes[1:] != hashes[:-1])
+    hashes, owners, salts = _shared(sent)
+    new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
     later = owners > np.minimum.reduceat(owners, np.flatnonzero(new))[np.cumsum(new) - 1]
     hashes, owners, salts = hashes[later], owners[later], salts[later]
     order = np.lexsort((hashes, salts, owners))

@@ -6,10 +6,12 @@ All texts are made up for the tests.
 import base64
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from chatdigest.llm import bpe, imatch, language, packing, quality, repeats, simhash, tokens, topk, toxicity, wavelet
+from chatdigest.llm.columns import blocks
 from chatdigest.llm.components import component_labels
 
 ODD = [None, "", " \n\t ", "a", "It's o'clock!?", "naïve ÉCOLE é  wide", "日本語テキスト🎉", "x " * 3000,
@@ -71,6 +74,33 @@ def test_repeats_are_cut_from_the_text_that_has_them(spark, tasks):
     assert sorted((r.before, r.text) for r in found.collect()) == sorted(expected)
 
 
+def test_buckets_unpack_owners_of_shared_windows_only():
+    rng, n = np.random.default_rng(3), 100_000
+    hashes = [np.sort(rng.integers(0, 2**63, n).astype(np.uint64)) for _ in range(5)]
+    hashes[4][7] = hashes[1][7]
+    hashes[4].sort()
+    sent = [repeats._pack(h, np.full(n, i, np.int64), np.zeros(n, np.int64)) for i, h in enumerate(hashes)]
+    table = pa.table({"windows": pa.array(sent, pa.binary())})
+    tracemalloc.start()
+    told = repeats._answer(table).to_pylist()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(row["owner"], row["hashes"]) for row in told] == [(4, hashes[1][7].tobytes())]
+    assert most < 40 * 5 * n  # bytes
+
+
+def test_blocks_give_back_their_memory():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    batches = (pa.record_batch([pa.array(["some words " * 100] * 20_000)], names=["text"]) for _ in range(3))
+    before = resident()
+    for block in blocks(batches, "text"):
+        pc.split_pattern(block.column("text"), " ").flatten().dictionary_encode()
+    assert resident() - before < 40 << 20
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(2)
     base = words(rng, 200)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from chatdigest.llm.columns import SPACES, Recent, blocks, gather, offsets, split_sections, texts
+from chatdigest.llm.columns import SPACES, Recent, blocks, gather, give_back, offsets, split_sections, texts
 from chatdigest.session import materialize, new_run_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -223,6 +223,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame, row_col: str,
             yield pa.record_batch(
                 [batch.column("row"), pa.array(np.diff(offsets(best[place])[before])),
                  pa.array(np.diff(offsets(n[place])[before])), rare], names=["row", "n_best", "count_sum", "rare"])
+            give_back()
 
     rated = aligned.select(F.col(row_col).alias("row"), "links").mapInArrow(
         run, "row long, n_best long, count_sum long, rare array<long>")

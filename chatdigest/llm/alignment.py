@@ -13,9 +13,8 @@ from __future__ import annotations
 import functools
 import gc
 import os
-from array import array
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +24,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from chatdigest.llm.columns import SPACES, Recent, blocks, gather, give_back, offsets, split_sections, texts
+from chatdigest.llm.columns import SPACES, blocks, gather, give_back, offsets, split_sections, texts
 from chatdigest.session import materialize, new_run_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-CACHED_SECTIONS = 60_000
 SECTIONS_AT_ONCE = 4096
-LONGEST_CACHED = 64
+#: Sections that the tokenizers get as one text, since each call costs time of its own.
+RUN_SECTIONS = 64
 BLOCK_BYTES = 2 << 20
 BROADCAST_PAIRS = 1 << 19
 ROWS_AT_ONCE = 500
@@ -51,22 +50,12 @@ def byte_values() -> dict[str, int]:
     return plain | dict(zip(sorted(set(letters) - set(plain)), others))
 
 
-def common_cuts(sizes_a: Iterable[int], sizes_b: Iterable[int]) -> list[tuple[int, int, int]]:
-    """(byte, tokens of A, tokens of B) before every byte where tokens of both end, in order.
-
-    ``sizes`` are the bytes of each token, none of them 0.
-    """
-    ends_a = dict(zip(accumulate(sizes_a), count(1)))
-    ends_b = dict(zip(accumulate(sizes_b), count(1)))
-    return [(end, ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
-
-
 class Aligner:
     """Aligns a byte-level BPE vocabulary (A) with a piece vocabulary (B).
 
     Texts are cut before white space, which cuts no token, and every distinct
-    section is aligned once; up to twice ``CACHED_SECTIONS`` short ones that came
-    more than once are remembered.  A text with unusual white space forms one section.
+    section of a column is aligned once.  A text with unusual white space forms
+    one section.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
@@ -81,10 +70,11 @@ class Aligner:
         if any(space in piece.lstrip(" ") for piece in pieces for space in SPACES):
             raise ValueError("a piece of the vocabulary goes on after white space inside it")
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.encode() for i, p in enumerate(pieces)]
-        self.sizes_a = {i: len(token) for i, token in self.bytes_a.items()}
-        self.sizes_b = list(map(len, self.bytes_b))
+        self.sizes_a = np.array([len(self.bytes_a.get(i, b"")) for i in range(max(self.bytes_a) + 1)])
+        self.sizes_b = np.array(list(map(len, self.bytes_b)))
         self.space = self.b.piece_to_id(SPACE_MARK)
-        self.known = Recent(CACHED_SECTIONS)
+        self.n_ids = max(len(self.sizes_a), len(self.sizes_b))
+        self.written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.n_ids)])
 
     def _gives_back(self, ids_a: Iterable[int], ids_b: Iterable[int], text: str) -> bool:
         """Whether the bytes of both token sequences are those of the text."""
@@ -103,58 +93,66 @@ class Aligner:
                     ids_a[i], ids_b[i] = [], []
         return ids_a, ids_b
 
-    def _align(self, sections: list[str]) -> Iterator[tuple[int, int, int, str, bytes]]:
-        """(tokens of A, tokens of B, groups, groups as text, linked id pairs) of each section.
+    def _encode_runs(self, sections: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both vocabularies for all sections one after the other, and the bytes of each section, 0 without ids.
 
-        The sections are aligned as one text, since tokens of both end where a section does.
+        Sections are encoded in runs.  A run ends after a section that does not
+        end visibly, because its white space and the next one's would meet.
+        """
+        runs, start = [], 0
+        for end, section in enumerate(sections, 1):
+            last = section[-1:]
+            if end - start == RUN_SECTIONS or end == len(sections) or last in SPACES or not last.isprintable():
+                runs.append(sections[start:end])
+                start = end
+        ids_a, ids_b = self._encode(list(map("".join, runs)))
+        sizes = []
+        for i, run in enumerate(runs):
+            sizes += [len(section.encode()) for section in run]
+            if not ids_a[i]:  # only some of its sections may be at fault
+                one_a, one_b = self._encode(run)
+                sizes[-len(run):] = [size if ids else 0 for size, ids in zip(sizes[-len(run):], one_a)]
+                ids_a[i], ids_b[i] = list(chain.from_iterable(one_a)), list(chain.from_iterable(one_b))
+        return (*(np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b)), np.array(sizes, np.int64))
+
+    def _align(self, sections: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+        """(tokens of A, tokens of B, groups, groups as text) of each section, and all sections' linked id pairs.
+
+        The sections are aligned as one text, since tokens of both end where a
+        section does.  Every group's text ends with a semicolon.
         """
-        ids_a, ids_b = self._encode(sections)
-        flat_a, flat_b = list(chain.from_iterable(ids_a)), list(chain.from_iterable(ids_b))
-        text_a, text_b = list(map(str, flat_a)), list(map(str, flat_b))
-        cuts = common_cuts(map(self.sizes_a.__getitem__, flat_a), map(self.sizes_b.__getitem__, flat_b))
-        written, links, to_groups, a, b = [], array("q"), {0: 0}, 0, 0
-        for _, to_a, to_b in cuts:
-            written.append(f"{','.join(text_a[a:to_a])}|{','.join(text_b[b:to_b])}")
-            # No token is empty, so exactly the last tokens of a group end together.
-            links.append(flat_a[to_a - 1] << 32 | flat_b[to_b - 1])
-            a, b = to_a, to_b
-            to_groups[a] = len(written)
-        first = end = 0
-        for some_a, some_b in zip(ids_a, ids_b):
-            end += len(some_a)
-            last = to_groups[end]
-            yield len(some_a), len(some_b), last - first, ";".join(written[first:last]), links[first:last].tobytes()
-            first = last
-
-    def _aligned(self, sections: list[str], repeated: np.ndarray) -> list[tuple[int, int, int, str, bytes]]:
-        """What ``_align`` gives for some distinct sections; those marked as repeated are remembered."""
-        found = [self.known.get(s) for s in sections]
-        new = [i for i, known in enumerate(found) if known is None]
-        for at in range(0, len(new), SECTIONS_AT_ONCE):  # encodings take many times their sections' space
-            some = new[at:at + SECTIONS_AT_ONCE]
-            for i, aligned in zip(some, self._align([sections[i] for i in some])):
-                found[i] = aligned
-                if repeated[i] and len(sections[i]) <= LONGEST_CACHED:
-                    self.known.put(sections[i], aligned)
-        return found
+        parts = [self._encode_runs(sections[at:at + SECTIONS_AT_ONCE])  # encodings take many times their sections' space
+                 for at in range(0, len(sections), SECTIONS_AT_ONCE)]
+        a, b, sizes = map(np.concatenate, zip(*parts)) if parts else np.zeros((3, 0), np.int64)
+        ends_a, ends_b, ends = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]), offsets(sizes)
+        # No token is empty, so exactly the last tokens of a group end together.
+        last_a, last_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        links = a[last_a] << 32 | b[last_b]
+        # A group's tokens of A come before its tokens of B.
+        tokens = np.empty(len(a) + len(b), np.int64)
+        before_b, before_a = offsets(last_a)[:-1], offsets(last_b)[:-1]  # groups that end before each token
+        tokens[np.arange(len(a)) + np.append(0, np.flatnonzero(last_b) + 1)[before_b]] = a + self.n_ids * last_a
+        tokens[np.arange(len(b)) + (np.flatnonzero(last_a) + 1)[before_a]] = b + 2 * self.n_ids * last_b
+        to_a, to_b, to_groups = (np.searchsorted(e, ends, "right") for e in (ends_a, ends_b, ends_a[last_a]))
+        written = pc.binary_join(pa.ListArray.from_arrays(
+            pa.array((to_a + to_b).astype(np.int32)), self.written.take(pa.array(tokens))), "")
+        return np.diff(to_a), np.diff(to_b), np.diff(to_groups), written, links
 
     def align(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-        """What ``_align`` gives for whole texts, each after one space, with all texts' links one after the other.
+        """(tokens of A, tokens of B, groups, groups as text) of whole texts, each after one space, and all texts' links.
 
         An empty text, and one whose tokens' bytes differ from it, has no tokens.
         """
         section, distinct, per_text = split_sections(pc.binary_join_element_wise(" ", column, ""))
         at = offsets(per_text)
-        repeated = np.bincount(section, minlength=len(distinct)) > 1
-        n_a, n_b, n_groups, written, links = zip(*self._aligned(distinct, repeated)) if distinct else [()] * 5
-        n_a, n_b, n_groups = (np.array(n, np.int64) for n in (n_a, n_b, n_groups))
+        n_a, n_b, n_groups, written, links = self._align(distinct)
         lost = np.add.reduceat(n_groups[section] == 0, at[:-1], dtype=np.int64) if len(section) else at[:-1]
         keep = (lost == 0) & (pc.binary_length(column).to_numpy(zero_copy_only=False) > 0)
         section = section[np.repeat(keep, per_text)]
         at = offsets(per_text * keep)
-        groups = pc.binary_join(pa.ListArray.from_arrays(
-            pa.array(at.astype(np.int32)), pa.array(written, pa.string()).take(pa.array(section))), ";")
-        linked = gather(np.frombuffer(b"".join(links), np.int64), offsets(n_groups)[section], n_groups[section])
+        groups = pc.ascii_rtrim(pc.binary_join(pa.ListArray.from_arrays(
+            pa.array(at.astype(np.int32)), written.take(pa.array(section))), ""), ";")
+        linked = gather(links, offsets(n_groups)[section], n_groups[section])
         return (*(np.diff(offsets(n[section])[at]) for n in (n_a, n_b, n_groups)), groups, linked)
 
 
@@ -177,7 +175,7 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(tokenizer_dir).align
-        gc.disable()  # it would go through all remembered sections again and again, and there are no cycles
+        gc.disable()  # it would go through all ids again and again, and there are no cycles
         for block in blocks(batches, "text", BLOCK_BYTES):  # the groups take several times the text's space
             n_a, n_b, n_groups, groups, links = align(texts(block, "text"))
             links = pa.ListArray.from_arrays(pa.array(offsets(n_groups).astype(np.int32)), pa.array(links))

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -70,6 +71,17 @@ def test_groups_and_counts_match_a_plain_search(spark, tmp_path, frequent):
     assert {r.row: (r.n_best, r.count_sum) for r in rates.collect()} == expected
 
 
+def test_sections_are_encoded_in_runs(monkeypatch):
+    rng, encoded = random.Random(4), []
+    text = " ".join("".join(rng.choices("abcdeé.", k=6)) for _ in range(2000))
+    aligner = alignment.aligner()
+    encode = aligner._encode
+    monkeypatch.setattr(aligner, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    groups = aligner.align(pa.array([text, "a▁b c"]))[3].to_pylist()
+    assert groups == [";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in plain_groups(text)), ""]
+    assert len(encoded) < 2000 / 10
+
+
 def test_query_takes_an_empty_table_and_repeated_rows(spark, tmp_path):
     for name, rows in (("none", []), ("some", [(1, "a b"), (1, "a b"), (None, "a b"), (None, None)])):
         spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")

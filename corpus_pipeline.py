@@ -39,15 +39,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of every group of near copies: one with the smallest id, or any if none has an id.
 
-    Rows are told apart by numbers of their own, since ids may be shared or
-    missing.  The numbers are written with the rows, so that they stay the same.
+    Ids may be shared or missing, so rows are told apart by a hash of id and
+    text; of rows that are equal in both, one stays.  The hash can be worked out
+    again at any time, so no texts need to be stored for this stage.  Its 64
+    bits meet by accident far more rarely than fingerprints come near each other.
     """
-    number = "row_number" + "_" * max(map(len, docs.columns))  # longer than any column's name
-    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), new_run_dir(spark, "copies"))
-    groups = simhash.near_duplicate_components(rows, number).join(rows.select(number, "doc_id"), number)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", number))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{number}")
-    return rows.join(kept, number, "left_semi").select(*docs.columns)
+    key = "row_key" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicate_components(keyed, key).select(key, "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key))
+    kept = (groups.join(keyed.select(key, "doc_id").distinct(), key)
+            .groupBy("component_id").agg(first.alias("first")).select(f"first.{key}"))
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
